@@ -208,3 +208,21 @@ def reconcile_literal_vs_exact(spark: SparkSession, tables_dir: str, exact_root:
             "date_id", "issue")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def dedupe_raw_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Rewrite each raw table with one row per id (copies of a retried insert collapse) and report
+    the row counts before and after.  No row is dropped for its date or arrival order.
+
+    The rewritten tables go to ``store_root`` (by default a new folder under the shared folder);
+    the input tables are read, never modified.
+    """
+    store = _store(spark, store_root, "dedupe")
+    out = None
+    for name in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
+        df = scan_table(spark, tables_dir, name)
+        store.replace(df.dropDuplicates(["id"]), name)
+        row = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
+                     F.count_distinct("id").alias("rows_after"))
+        out = row if out is None else out.unionByName(row)
+    return out

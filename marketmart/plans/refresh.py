@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from marketmart.functions.columns import date_key, date_lit, ts_lit, utc_date
 from marketmart.plans import models as M
 from marketmart.sources.raw import distinct_rows, scan_table
-from marketmart.sources.schemas import MODEL_SCHEMAS
+from marketmart.sources.schemas import MODEL_SCHEMAS, RAW_SCHEMAS
 from marketmart.sources.store import TableStore
 
 # Run time of the nightly build that follows the last poll day of the bundled data.
@@ -56,6 +56,16 @@ class RawTables:
         names = ["ticker_prices", "ticker_price_change", "account_snapshot", "name_mapping"]
         return cls(spark, {n: scan_table(spark, tables_dir, n) for n in names})
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store: TableStore, names: DataFrame) -> "RawTables":
+        """Raw tables kept in a store (as written by ingestion), with the given name seed."""
+        scans = {}
+        for n in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
+            cols = [f.name for f in RAW_SCHEMAS[n].fields]
+            scans[n] = store.read(n).select(*cols) if store.exists(n) else spark.createDataFrame([], RAW_SCHEMAS[n])
+        scans["name_mapping"] = names
+        return cls(spark, scans)
+
     def where(self, cond) -> "RawTables":
         """Keep raw rows (not seed rows) for which ``cond(timestamp_column)`` holds."""
         return RawTables(self.spark, self.scans, self.filters + [cond])

@@ -130,32 +130,44 @@ class TableStore:
             w = w.partitionBy(partition_by)
         w.parquet(self.path(name))
 
-    def merge_upsert(self, updates: DataFrame, name: str, key: str = "id", partition_by: str = "date_id") -> None:
-        """Upsert by ``key``: a stored row whose key is in ``updates`` is replaced, new keys are added,
-        nothing is deleted.  Only the partitions holding a matched or new key are rewritten.
+    def merge_upsert(self, updates: DataFrame, name: str, key="id", partition_by: str | None = "date_id") -> None:
+        """Upsert by ``key`` (a column or a list): a stored row whose key is in ``updates`` is replaced, new
+        keys are added, nothing is deleted.  Only the partitions holding a matched or new key are
+        rewritten; an unpartitioned table is rewritten whole.
 
         Raises ``DuplicateKeyError`` before touching the table if ``updates`` holds a key twice.
         """
+        keys = [key] if isinstance(key, str) else list(key)
         staging, staged = self._stage(updates, f"{name}-updates")
         try:
-            dup = staged.groupBy(key).count().filter(F.col("count") > 1).limit(1).count()
+            dup = staged.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).count()
             if dup:
-                raise DuplicateKeyError(f"updates for {name} hold a repeated {key}")
+                raise DuplicateKeyError(f"updates for {name} hold a repeated {', '.join(keys)}")
             if not self.exists(name):
                 self.replace(staged, name, partition_by)
                 return
             stored = self.read(name)
-            keys = staged.select(key)
-            matched = stored.select(key, partition_by).join(keys, key, "left_semi").select(partition_by)
+            update_keys = staged.select(*keys)
+            if partition_by is None:
+                kept = stored.join(update_keys, keys, "left_anti")
+                self.replace(kept.select(*staged.columns).unionByName(staged), name)
+                return
+            matched = stored.select(*keys, partition_by).join(update_keys, keys, "left_semi").select(partition_by)
             touched = [r[0] for r in matched.union(staged.select(partition_by)).distinct().collect()]
             if not touched:
                 return
-            kept = stored.filter(F.col(partition_by).isin(touched)).join(keys, key, "left_anti")
+            kept = stored.filter(F.col(partition_by).isin(touched)).join(update_keys, keys, "left_anti")
             merged = kept.select(*staged.columns).unionByName(staged)
             self.overwrite_partitions(merged, name, partition_by)
         finally:
             self._remove_own(staging)
 
+    def insert_new(self, rows: DataFrame, name: str, key: str) -> None:
+        """Add rows whose ``key`` the table does not hold yet; stored rows win."""
+        if self.exists(name):
+            rows = rows.join(self.read(name).select(key), key, "left_anti")
+        self.append(rows, name)
+
     def sync_columns(self, name: str, schema: StructType, partition_by: str | None = None) -> bool:
         """Bring a stored table's columns in line with ``schema``.
 
