@@ -169,11 +169,12 @@ def market_beta(spark: SparkSession, tables_dir: str, benchmark: str = BENCHMARK
     paired = others.join(F.broadcast(bench), "date_id")
     g = paired.groupBy("symbol_id").agg(
         F.count(F.lit(1)).alias("days"), F.covar_samp("r", "b").alias("_cov"), F.var_samp("b").alias("_vb"),
-        F.var_samp("r").alias("_vr"), F.corr("r", "b").alias("_corr"))
+        F.var_samp("r").alias("_vr"))
+    both = (F.col("_vb") != 0) & (F.col("_vr") != 0)
     return g.filter(F.col("days") >= min_days).select(
         "symbol_id", "days",
         F.when(F.col("_vb") != 0, F.col("_cov") / F.col("_vb")).alias("beta"),
-        F.when((F.col("_vb") != 0) & (F.col("_vr") != 0), F.col("_corr")).alias("correlation"))
+        F.when(both, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vb"))).alias("correlation"))
 
 
 def unpriced_holdings(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
