@@ -13,19 +13,30 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.columns import base_asset, null_default
 
-# Largest dimension, in rows, that is shipped whole to every executor.  A ticker
-# row is well under 200 bytes, so this keeps a broadcast under about 100 MB.
-BROADCAST_MAX_ROWS = 500_000
+# Largest dimension, in bytes, that is shipped whole to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def plan_size(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes.
 
-    The count is an explicit check of the size; the caller should pass a
-    cached, checkpointed or stored DataFrame so the check does not recompute
-    a large plan.
+    For a stored table it is the size of its files (after column pruning);
+    for a materialised cache, the cached size; for an unmaterialised
+    aggregate it is the size of the input, which over-states the result, so
+    the check errs on the side of not broadcasting.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``max_bytes``.
+
+    Pass a stored, cached-and-materialised or seed DataFrame so that the
+    estimate is its real size.  Above the limit the join is left to the
+    planner: a shuffle join, with skewed partitions split at run time by
+    adaptive execution.
+    """
+    return F.broadcast(df) if plan_size(df) <= max_bytes else df
 
 
 def join_names(symbols: DataFrame, names: DataFrame) -> DataFrame:

@@ -32,14 +32,14 @@ def build_dim_tickers(spark: SparkSession, tables_dir: str, store_root: str | No
                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Replace the stored ticker dimension with one built from all price rows."""
     raw, store = RawTables.load(spark, tables_dir), _store(spark, store_root, "dim-tickers")
-    store.replace(M.dim_tickers(raw.prices, raw.names, now), "dim_tickers")
+    store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     return store.read("dim_tickers", MODEL_SCHEMAS["dim_tickers"])
 
 
 def _build_upto(spark: SparkSession, tables_dir: str, store_root: str | None, now: dt.datetime,
                 last: str) -> DataFrame:
     raw, store = RawTables.load(spark, tables_dir), _store(spark, store_root, last.replace("_", "-"))
-    store.replace(M.dim_tickers(raw.prices, raw.names, now), "dim_tickers")
+    store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = store.read("dim_tickers", MODEL_SCHEMAS["dim_tickers"])
     if last in ("fact_ticker_prices", "fact_daily_account_value"):
         store.replace(M.fact_ticker_prices(raw.stats, tickers, now), "fact_ticker_prices", R.FACT_PARTITION)
@@ -129,7 +129,7 @@ def merge_upsert_fact_rows(spark: SparkSession, tables_dir: str, store_root: str
     """
     raw, store = RawTables.load(spark, tables_dir), _store(spark, store_root, "merge-upsert")
     if not store.exists("dim_tickers"):
-        store.replace(M.dim_tickers(raw.prices, raw.names, now), "dim_tickers")
+        store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = store.read("dim_tickers", MODEL_SCHEMAS["dim_tickers"])
     updates = M.fact_ticker_prices(raw.since(since).stats, tickers, now)
     store.merge_upsert(updates, "fact_ticker_prices", "id", R.FACT_PARTITION)

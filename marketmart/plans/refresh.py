@@ -83,6 +83,14 @@ class RawTables:
     def prices(self) -> DataFrame:
         return self._rows("ticker_prices")
 
+    @property
+    def price_scan(self) -> DataFrame:
+        """Filtered price rows with copies left in: enough for first sightings, and no shuffle."""
+        df = self.scans["ticker_prices"]
+        for cond in self.filters:
+            df = df.filter(cond(F.col("timestamp")))
+        return df
+
     @property
     def stats(self) -> DataFrame:
         return self._rows("ticker_price_change")
@@ -126,7 +134,7 @@ def _wallet_from_store(store: TableStore, since_id: int | None = None, until_id:
 def full_refresh(raw: RawTables, store: TableStore, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Rebuild and replace every model table from all rows of ``raw``; returns the stored wallet fact."""
     ensure_dim_date(store)
-    store.replace(M.dim_tickers(raw.prices, raw.names, now), "dim_tickers")
+    store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = _read(store, "dim_tickers")
     store.replace(M.fact_ticker_prices(raw.stats, tickers, now), "fact_ticker_prices", FACT_PARTITION)
     holdings = M.daily_holdings(raw.balances, tickers)
@@ -145,7 +153,7 @@ def _tickers_with_recent(raw_recent: RawTables, store: TableStore, now: dt.datet
     """The ticker dimension from the stored one plus recently seen symbols, and whether its keys changed."""
     stored = _read(store, "dim_tickers")
     known = stored.groupBy("symbol").agg(F.min("start_timestamp").alias("start_timestamp"))
-    seen = known.unionByName(M.first_seen(raw_recent.prices))
+    seen = known.unionByName(M.first_seen(raw_recent.price_scan))
     symbols = seen.groupBy("symbol").agg(F.min("start_timestamp").alias("start_timestamp"))
     fresh = M.dim_tickers_from_first_seen(symbols, raw_recent.names, now)
     changed = fresh.select("id").exceptAll(stored.select("id")).limit(1).count() > 0 or \
@@ -204,7 +212,7 @@ def _merge_unpartitioned(store: TableStore, name: str, updates: DataFrame, key:
 def _literal_refresh(raw: RawTables, recent: RawTables, store: TableStore, cutoff: dt.date,
                      now: dt.datetime) -> DataFrame:
     """Lookback-and-merge as originally scheduled: no seeds, merge on id, prices by open time."""
-    store.replace(M.dim_tickers(raw.prices, raw.names, now), "dim_tickers")
+    store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = _read(store, "dim_tickers")
     store.merge_upsert(M.fact_ticker_prices(recent.stats, tickers, now), "fact_ticker_prices", "id", FACT_PARTITION)
     holdings = M.daily_holdings(recent.balances, tickers)

@@ -32,7 +32,8 @@ class Mart:
     @classmethod
     def build(cls, spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> "Mart":
         raw = RawTables.load(spark, tables_dir)
-        tickers = M.dim_tickers(raw.prices, raw.names, now).cache()
+        tickers = M.dim_tickers(raw.price_scan, raw.names, now).cache()
+        tickers.count()
         return cls(tickers, M.fact_ticker_prices(raw.stats, tickers, now), M.daily_holdings(raw.balances, tickers))
 
     @property
@@ -188,10 +189,12 @@ def unpriced_holdings(spark: SparkSession, tables_dir: str, now: dt.datetime = D
 def untracked_assets(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Assets held with a positive balance whose code is no ticker's base asset."""
     raw = RawTables.load(spark, tables_dir)
-    shorts = M.dim_tickers(raw.prices, raw.names, now).select(F.col("symbol_short").alias("asset")).distinct()
+    shorts = M.dim_tickers(raw.price_scan, raw.names, now).select(F.col("symbol_short").alias("asset")).distinct()
     held = (M.positive_holdings(raw.balances).filter(F.col("asset").isNotNull())
             .withColumn("date", utc_date("timestamp")).filter(in_calendar("date")))
-    left = held.join(bounded_broadcast(shorts.cache()), "asset", "left_anti")
+    shorts = shorts.cache()
+    shorts.count()
+    left = held.join(bounded_broadcast(shorts), "asset", "left_anti")
     return left.groupBy("asset").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
                                      F.countDistinct("date").alias("days_held"))
 
@@ -209,3 +212,28 @@ def holdings_carry_forward(spark: SparkSession, tables_dir: str, end: dt.date =
     w = Window.partitionBy("asset").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     filled = joined.withColumn("_last", F.last("_obs", ignorenulls=True).over(w))
     return filled.select("asset", "date", F.col("_last.q").alias("quantity"), F.col("_obs").isNull().alias("carried"))
+
+
+def balance_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of an asset's total balance (free + locked) between consecutive snapshots.
+
+    Rows are ordered per asset by (timestamp, id).  To keep a heavily held
+    asset from landing in one task, the previous row is found within
+    (asset, UTC day), and the first row of a day takes the last total of the
+    asset's previous day from a per-day summary (one row per asset and day).
+    """
+    rows = (RawTables.load(spark, tables_dir).balances
+            .filter(F.col("asset").isNotNull() & F.col("free").isNotNull() & F.col("locked").isNotNull()
+                    & (F.col("timestamp") >= F.lit("2014-01-01 00:00:00").cast("timestamp")))
+            .withColumn("total", F.col("free") + F.col("locked")).withColumn("day", utc_date("timestamp")))
+    last = rows.groupBy("asset", "day").agg(F.max(F.struct("timestamp", "id", "total")).alias("_last"))
+    carry = last.select("asset", "day", F.lag("_last.total").over(Window.partitionBy("asset").orderBy("day"))
+                        .alias("_day_prev"))
+    w = Window.partitionBy("asset", "day").orderBy("timestamp", "id")
+    prev = F.coalesce(F.lag("total").over(w), F.col("_day_prev"))
+    first = F.row_number().over(w) == 1
+    out = rows.join(carry, ["asset", "day"]).withColumn(
+        "prev_total", F.when(first, F.col("_day_prev")).otherwise(prev))
+    return (out.filter(F.col("prev_total").isNotNull() & (F.col("total") != F.col("prev_total")))
+            .select("id", "asset", "timestamp", "prev_total", "total",
+                    (F.col("total") - F.col("prev_total")).alias("delta")))

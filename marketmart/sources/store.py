@@ -69,6 +69,15 @@ class TableStore:
         df.write.mode("error").parquet(staging)
         return staging, self.spark.read.parquet(staging).select(*df.columns)
 
+    def _by_partition(self, df: DataFrame, partition_by: str) -> DataFrame:
+        """One task per partition value, spread over the configured shuffle width.
+
+        The explicit count keeps adaptive execution from coalescing the write
+        into a few tasks that would each write many partition folders.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, partition_by)
+
     def _reads_itself(self, df: DataFrame, name: str) -> bool:
         target = self.path(name).split(":", 1)[-1].lstrip("/")
         return any(target in f for f in df.inputFiles())
@@ -83,7 +92,7 @@ class TableStore:
         if self._reads_itself(df, name):
             staging, df = self._stage(df, name)
         if partition_by:
-            (df.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (self._by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(partition_by).parquet(self.path(name)))
         else:
             df.write.mode("overwrite").parquet(self.path(name))
@@ -96,7 +105,7 @@ class TableStore:
             self.replace(df, name, partition_by)
             return
         staging, staged = self._stage(df, name)
-        (staged.repartition(partition_by).write.mode("overwrite")
+        (self._by_partition(staged, partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
         self._remove_own(staging)
 
@@ -119,7 +128,7 @@ class TableStore:
             kept = self.read(name).filter(~in_range).select(*staged.columns)
             self.replace(kept.unionByName(staged), name, partition_by)
         else:
-            (staged.repartition(partition_by).write.mode("overwrite")
+            (self._by_partition(staged, partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
         self._remove_own(staging)
 

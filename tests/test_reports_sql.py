@@ -37,6 +37,7 @@ CASES = [
     (wallet.unpriced_holdings, "unpriced_holdings"),
     (wallet.untracked_assets, "untracked_assets"),
     (wallet.holdings_carry_forward, "holdings_carry_forward"),
+    (wallet.balance_change_events, "balance_change_events"),
 ]
 
 
