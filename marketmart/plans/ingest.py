@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from marketmart.session import new_run_dir, use_utc
 from marketmart.sources.raw import raw_rows
@@ -64,6 +65,11 @@ def report(checks: dict[str, DataFrame], responses: DataFrame, loaded: DataFrame
                     .otherwise(F.lit(0)).cast("long").alias("rows_loaded"), "error"))
 
 
+def _stored_schema(table: str) -> StructType:
+    """A raw table as stored: its columns plus the ingest-date partition."""
+    return StructType(RAW_SCHEMAS[table].fields + [StructField(RAW_PARTITION, DateType())])
+
+
 def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     """Write the ``rows`` (with ``response_id``) whose ids a raw table does not hold yet to a staging folder.
 
@@ -73,7 +79,7 @@ def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     rows = rows.withColumn(RAW_PARTITION, F.to_date("timestamp"))
     if store.exists(table):
         dates = [r[0] for r in rows.select(RAW_PARTITION).distinct().collect()]
-        stored = store.read(table).filter(F.col(RAW_PARTITION).isin(dates)).select("id")
+        stored = store.read(table, _stored_schema(table)).filter(F.col(RAW_PARTITION).isin(dates)).select("id")
         rows = rows.join(stored, "id", "left_anti")
     staging = f"{store.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
     rows.write.mode("error").parquet(staging)

@@ -61,8 +61,7 @@ class RawTables:
         """Raw tables kept in a store (as written by ingestion), with the given name seed."""
         scans = {}
         for n in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
-            cols = [f.name for f in RAW_SCHEMAS[n].fields]
-            scans[n] = store.read(n).select(*cols) if store.exists(n) else spark.createDataFrame([], RAW_SCHEMAS[n])
+            scans[n] = store.read(n, RAW_SCHEMAS[n]) if store.exists(n) else spark.createDataFrame([], RAW_SCHEMAS[n])
         scans["name_mapping"] = names
         return cls(spark, scans)
 

@@ -54,11 +54,14 @@ class TableStore:
 
     # -- reads -------------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a stored table; with ``schema``, in that column order and types."""
-        df = self.spark.read.parquet(self.path(name))
+        """Read a stored table; with ``schema``, exactly those columns (missing ones as NULL).
+
+        Giving the schema skips inference from file footers and reads a table
+        that has no rows yet.
+        """
         if schema is None:
-            return df
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def stored_columns(self, name: str) -> StructType:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).schema
@@ -155,7 +158,7 @@ class TableStore:
             if not self.exists(name):
                 self.replace(staged, name, partition_by)
                 return
-            stored = self.read(name)
+            stored = self.read(name, staged.schema)
             update_keys = staged.select(*keys)
             if partition_by is None:
                 kept = stored.join(update_keys, keys, "left_anti")
@@ -174,7 +177,7 @@ class TableStore:
     def insert_new(self, rows: DataFrame, name: str, key: str) -> None:
         """Add rows whose ``key`` the table does not hold yet; stored rows win."""
         if self.exists(name):
-            rows = rows.join(self.read(name).select(key), key, "left_anti")
+            rows = rows.join(self.read(name, rows.schema).select(key), key, "left_anti")
         self.append(rows, name)
 
     def sync_columns(self, name: str, schema: StructType, partition_by: str | None = None) -> bool:

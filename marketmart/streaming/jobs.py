@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmart.functions.columns import utc_date
 from marketmart.plans import refresh as R
@@ -96,7 +97,7 @@ def stream_latest_prices(spark: SparkSession, source: str, out_root: str | None
 
     _run(latest.writeStream.outputMode("update")
          .foreachBatch(_upsert_batches(store, "latest_prices", ["symbol"], finish)), ck, trigger)
-    return store.read("latest_prices").select("symbol", "price", "timestamp")
+    return store.read("latest_prices", StructType.fromDDL("symbol string, price double, timestamp timestamp"))
 
 
 def stream_hourly_price_bars(spark: SparkSession, source: str, out_root: str | None = None,
@@ -112,7 +113,8 @@ def stream_hourly_price_bars(spark: SparkSession, source: str, out_root: str | N
 
     _run(hourly_bars(rows).writeStream.outputMode("update")
          .foreachBatch(_upsert_batches(store, "hourly_bars", ["symbol", "hour_start"], finish, "day")), ck, trigger)
-    return store.read("hourly_bars").select("symbol", "hour_start", "open", "high", "low", "close", "ticks")
+    return store.read("hourly_bars", StructType.fromDDL(
+        "symbol string, hour_start timestamp, open double, high double, low double, close double, ticks bigint"))
 
 
 def stream_daily_holdings(spark: SparkSession, source: str, out_root: str | None = None,
@@ -133,7 +135,7 @@ def stream_daily_holdings(spark: SparkSession, source: str, out_root: str | None
 
     _run(sums.writeStream.outputMode("update")
          .foreachBatch(_upsert_batches(store, "daily_holdings", ["asset", "date"], finish)), ck, trigger)
-    return store.read("daily_holdings").select("asset", "date", "quantity", "polls")
+    return store.read("daily_holdings", StructType.fromDDL("asset string, date date, quantity double, polls bigint"))
 
 
 def stream_response_status(spark: SparkSession, source: str, out_root: str | None = None,
@@ -145,8 +147,8 @@ def stream_response_status(spark: SparkSession, source: str, out_root: str | Non
     _run(status_counts(rows).writeStream.outputMode("update")
          .foreachBatch(_upsert_batches(store, "response_status", ["date", "endpoint", "status"], lambda b: b)),
          ck, trigger)
-    return store.read("response_status").select("date", "endpoint", "status", "responses", "bad_schedule",
-                                                "null_body")
+    return store.read("response_status", StructType.fromDDL(
+        "date date, endpoint string, status int, responses bigint, bad_schedule bigint, null_body bigint"))
 
 
 def stream_ingest_responses(spark: SparkSession, source: str, out_root: str | None = None,
@@ -166,7 +168,8 @@ def stream_ingest_responses(spark: SparkSession, source: str, out_root: str | No
         ingest(spark, b, store, before_commit=lambda rep: reports.insert_new(rep, "ingest_report", "response_id"))
 
     _run(responses.writeStream.foreachBatch(batch), ck, trigger)
-    return reports.read("ingest_report").select("response_id", "target_table", "outcome", "rows_loaded", "error")
+    return reports.read("ingest_report", StructType.fromDDL(
+        "response_id string, target_table string, outcome string, rows_loaded bigint, error string"))
 
 
 def stream_refresh_marts(spark: SparkSession, source: str, out_root: str | None = None,

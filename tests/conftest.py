@@ -81,12 +81,15 @@ def _same(a, b, rel=1e-9):
 
 
 def assert_same_rows(spark_df, duck_rel, columns=None, rel=1e-9):
-    """The Spark result and the DuckDB result hold the same rows (as multisets, columns by name)."""
+    """The Spark result and the expected result (DuckDB or Spark) hold the same rows, as multisets, columns by name."""
     cols = columns or spark_df.columns
     got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
-    names = [d[0] for d in duck_rel.description]
-    idx = [names.index(c) for c in cols]
-    want = [tuple(_norm(row[i]) for i in idx) for row in duck_rel.fetchall()]
+    if hasattr(duck_rel, "sparkSession"):
+        want = [tuple(_norm(r[c]) for c in cols) for r in duck_rel.select(*cols).collect()]
+    else:
+        names = [d[0] for d in duck_rel.description]
+        idx = [names.index(c) for c in cols]
+        want = [tuple(_norm(row[i]) for i in idx) for row in duck_rel.fetchall()]
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} expected"
     def key(r):
         return tuple((x is None, str(x)) for x in r)
