@@ -14,7 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark import StorageLevel
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from marketmart.session import new_run_dir, use_utc
 from marketmart.sources.raw import raw_rows
@@ -30,6 +31,10 @@ from marketmart.sources.schemas import RAW_SCHEMAS
 from marketmart.sources.store import TableStore
 
 RAW_PARTITION = "ingest_date"
+REPORT_SCHEMA = StructType([
+    StructField("response_id", StringType()), StructField("target_table", StringType()),
+    StructField("outcome", StringType()), StructField("rows_loaded", LongType()), StructField("error", StringType()),
+])
 ENDPOINT_OF = {table: ep for ep, (_, table) in ROUTES.items()}
 
 
@@ -97,23 +102,33 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
     """Load the accepted responses into the raw tables; returns (report, appended rows per table).
 
     ``symbols``, when non-empty, keeps only those symbols in the price and
-    statistics tables.  ``before_commit(report)`` runs after the new rows are
-    staged and before they are appended (a stream records its report there,
-    so a retried batch finds it).
+    statistics tables.  ``before_commit(report)`` runs after the new rows and
+    the report are staged and before the rows are appended (a stream records
+    its report there, so a retried batch finds it).  Bodies are parsed once:
+    the checked responses are persisted while the rows and the report are
+    staged.
     """
     use_utc(spark)
-    checks = checked(responses)
-    staged = {}
-    for table in tables or list(checks):
-        rows = element_rows(checks[table], table)
-        if symbols and table != "account_snapshot":
-            rows = rows.filter(F.col("symbol").isin(*symbols))
-        staged[table] = stage_new_rows(store, table, rows)
-    loaded = None
-    for df in staged.values():
-        part = df.select("response_id")
-        loaded = part if loaded is None else loaded.unionByName(part)
-    out = report(checks, responses, loaded)
+    responses = responses.persist(StorageLevel.MEMORY_AND_DISK)
+    checks = {t: c.persist(StorageLevel.MEMORY_AND_DISK) for t, c in checked(responses).items()}
+    try:
+        staged = {}
+        for table in tables or list(checks):
+            rows = element_rows(checks[table], table)
+            if symbols and table != "account_snapshot":
+                rows = rows.filter(F.col("symbol").isin(*symbols))
+            staged[table] = stage_new_rows(store, table, rows)
+        loaded = None
+        for df in staged.values():
+            part = df.select("response_id")
+            loaded = part if loaded is None else loaded.unionByName(part)
+        path = f"{store.root}/_staging/report-{uuid.uuid4().hex[:12]}"
+        report(checks, responses, loaded).write.mode("error").parquet(path)
+        out = spark.read.schema(REPORT_SCHEMA).parquet(path)
+    finally:
+        for c in checks.values():
+            c.unpersist()
+        responses.unpersist()
     if before_commit is not None:
         before_commit(out)
     for table, df in staged.items():

@@ -155,8 +155,8 @@ def _tickers_with_recent(raw_recent: RawTables, store: TableStore, now: dt.datet
     seen = known.unionByName(M.first_seen(raw_recent.price_scan))
     symbols = seen.groupBy("symbol").agg(F.min("start_timestamp").alias("start_timestamp"))
     fresh = M.dim_tickers_from_first_seen(symbols, raw_recent.names, now)
-    changed = fresh.select("id").exceptAll(stored.select("id")).limit(1).count() > 0 or \
-        stored.select("id").exceptAll(fresh.select("id")).limit(1).count() > 0
+    a, b = fresh.select("id"), stored.select("id")
+    changed = a.exceptAll(b).unionByName(b.exceptAll(a)).limit(1).count() > 0
     return fresh, changed
 
 

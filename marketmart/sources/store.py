@@ -125,10 +125,10 @@ class TableStore:
         col = F.col(partition_by)
         in_range = (col >= first) if last is None else col.between(first, last)
         staging, staged = self._stage(df, name)
-        stored = self.read(name).select(partition_by).filter(in_range).distinct()
+        stored = self.read(name, staged.schema).select(partition_by).filter(in_range).distinct()
         emptied = stored.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
         if emptied.limit(1).count() > 0:
-            kept = self.read(name).filter(~in_range).select(*staged.columns)
+            kept = self.read(name, staged.schema).filter(~in_range)
             self.replace(kept.unionByName(staged), name, partition_by)
         else:
             (self._by_partition(staged, partition_by).write.mode("overwrite")
