@@ -42,9 +42,9 @@ def _build_upto(spark: SparkSession, tables_dir: str, store_root: str | None, no
     store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = store.read("dim_tickers", MODEL_SCHEMAS["dim_tickers"])
     if last in ("fact_ticker_prices", "fact_daily_account_value"):
-        store.replace(M.fact_ticker_prices(raw.stats, tickers, now), "fact_ticker_prices", R.FACT_PARTITION)
+        store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), "fact_ticker_prices", R.FACT_PARTITION)
     if last in ("fact_daily_tickers_quantity", "fact_daily_account_value"):
-        holdings = M.daily_holdings(raw.balances, tickers)
+        holdings = M.daily_holdings(raw.balance_scan, tickers)
         store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity",
                       R.FACT_PARTITION)
     if last == "fact_daily_account_value":
@@ -86,7 +86,7 @@ def incremental_refresh_exact(spark: SparkSession, tables_dir: str, store_root:
 def incremental_refresh_literal(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                                 as_of: dt.date = dt.date(2024, 3, 30),
                                 now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """The original lookback-and-merge refresh, stale rows and restarted changes included."""
+    """Plain lookback-and-merge refresh on id, stale rows and restarted changes included."""
     raw, store = RawTables.load(spark, tables_dir), _store(spark, store_root, "incremental-literal")
     return R.incremental_refresh(raw, store, as_of, now, mode="literal")
 
@@ -131,7 +131,7 @@ def merge_upsert_fact_rows(spark: SparkSession, tables_dir: str, store_root: str
     if not store.exists("dim_tickers"):
         store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = store.read("dim_tickers", MODEL_SCHEMAS["dim_tickers"])
-    updates = M.fact_ticker_prices(raw.since(since).stats, tickers, now)
+    updates = M.fact_ticker_prices(raw.since(since).stats_scan, tickers, now)
     store.merge_upsert(updates, "fact_ticker_prices", "id", R.FACT_PARTITION)
     return store.read("fact_ticker_prices", MODEL_SCHEMAS["fact_ticker_prices"])
 

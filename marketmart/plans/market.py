@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.columns import CALENDAR_START, date_lit, in_calendar, ts_lit, utc_date
-from marketmart.sources.raw import raw_rows
+from marketmart.sources.raw import raw_rows, scan_table
 
 
 def _prices(spark: SparkSession, tables_dir: str, need_price: bool = True) -> DataFrame:
@@ -28,6 +28,17 @@ def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_rows(spark, tables_dir, "ticker_price_change").filter(F.col("symbol").isNotNull())
 
 
+def _stats_by_symbol_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics rows with a symbol, shuffled once on (symbol, UTC day) with copies dropped inside it.
+
+    Copies share the symbol and the day, so later work grouped or windowed by
+    (symbol, day) reuses this partitioning instead of a separate shuffle on id.
+    """
+    rows = (scan_table(spark, tables_dir, "ticker_price_change").filter(F.col("symbol").isNotNull())
+            .withColumn("date", utc_date("timestamp")))
+    return rows.repartition("symbol", "date").dropDuplicates(["symbol", "date", "id"])
+
+
 def latest_price_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest known price of every symbol: the row with the greatest timestamp, then the greatest price."""
     rows = spark.read.schema("symbol string, price double, timestamp timestamp").parquet(
@@ -44,8 +55,9 @@ def hourly_bars(rows: DataFrame) -> DataFrame:
     row's (greatest on ties).  Every aggregate merges partial results, so a
     hot symbol is reduced on the map side before the shuffle.
     """
-    return (rows.withColumn("hour_start", F.date_trunc("hour", "timestamp"))
-            .groupBy("symbol", "hour_start")
+    if "hour_start" not in rows.columns:
+        rows = rows.withColumn("hour_start", F.date_trunc("hour", "timestamp"))
+    return (rows.groupBy("symbol", "hour_start")
             .agg(F.min(F.struct("timestamp", "price")).alias("o"), F.max(F.struct("timestamp", "price")).alias("c"),
                  F.max("price").alias("high"), F.min("price").alias("low"), F.count(F.lit(1)).alias("ticks"))
             .select("symbol", "hour_start", F.col("o.price").alias("open"), "high", "low",
@@ -53,8 +65,16 @@ def hourly_bars(rows: DataFrame) -> DataFrame:
 
 
 def hourly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly OHLC bars per symbol; copies of one insert count once."""
-    return hourly_bars(_prices(spark, tables_dir))
+    """Hourly OHLC bars per symbol; copies of one insert count once.
+
+    Rows are shuffled once, on (symbol, hour): copies share both keys, so they
+    are dropped inside that partitioning and the bars reuse it.
+    """
+    rows = (scan_table(spark, tables_dir, "ticker_prices")
+            .filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
+            .withColumn("hour_start", F.date_trunc("hour", "timestamp")))
+    rows = rows.repartition("symbol", "hour_start").dropDuplicates(["symbol", "hour_start", "id"])
+    return hourly_bars(rows)
 
 
 def price_feed_gaps(spark: SparkSession, tables_dir: str, max_gap_hours: float = 24.0) -> DataFrame:
@@ -89,7 +109,10 @@ def stale_symbols(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date
 
 
 def _latest_per_symbol_day(stats: DataFrame, measure: str) -> DataFrame:
-    """Per symbol and UTC date, the latest statistics row's ``measure`` (greatest on ties)."""
+    """Per symbol and UTC date, the latest statistics row's ``measure`` (greatest on ties).
+
+    A maximum is unchanged by copies of a row, so none need dropping first.
+    """
     return (stats.filter(F.col(measure).isNotNull())
             .groupBy("symbol", utc_date("timestamp").alias("date"))
             .agg(F.max(F.struct("timestamp", measure)).alias("m"))
@@ -98,7 +121,8 @@ def _latest_per_symbol_day(stats: DataFrame, measure: str) -> DataFrame:
 
 def top_movers_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each day's ``k`` largest 24-hour percent changes, rank 1 the largest, ties by symbol."""
-    daily = _latest_per_symbol_day(_stats(spark, tables_dir), "priceChangePercent")
+    stats = scan_table(spark, tables_dir, "ticker_price_change").filter(F.col("symbol").isNotNull())
+    daily = _latest_per_symbol_day(stats, "priceChangePercent")
     w = Window.partitionBy("date").orderBy(F.col("priceChangePercent").desc(), F.col("symbol"))
     return (daily.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("date", F.col("rank").cast("int"), "symbol",
@@ -107,7 +131,8 @@ def top_movers_daily(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
 
 def top_volume_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each day's ``k`` most traded symbols by quote volume, with their share of the day's volume."""
-    daily = _latest_per_symbol_day(_stats(spark, tables_dir), "quoteVolume")
+    stats = scan_table(spark, tables_dir, "ticker_price_change").filter(F.col("symbol").isNotNull())
+    daily = _latest_per_symbol_day(stats, "quoteVolume")
     w = Window.partitionBy("date").orderBy(F.col("quoteVolume").desc(), F.col("symbol"))
     total = F.sum("quoteVolume").over(Window.partitionBy("date"))
     return (daily.withColumn("rank", F.row_number().over(w)).withColumn("share", F.col("quoteVolume") / total)
@@ -118,9 +143,9 @@ def top_volume_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 def bid_ask_spread_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and largest relative bid-ask spread per symbol and day; crossed books are kept."""
-    s = _stats(spark, tables_dir).filter((F.col("bidPrice") > 0) & (F.col("askPrice") > 0))
+    s = _stats_by_symbol_day(spark, tables_dir).filter((F.col("bidPrice") > 0) & (F.col("askPrice") > 0))
     spread = (F.col("askPrice") - F.col("bidPrice")) / ((F.col("askPrice") + F.col("bidPrice")) / 2)
-    return (s.withColumn("spread", spread).groupBy("symbol", utc_date("timestamp").alias("date"))
+    return (s.withColumn("spread", spread).groupBy("symbol", "date")
             .agg(F.avg("spread").alias("mean_spread"), F.max("spread").alias("max_spread"),
                  F.count(F.lit(1)).alias("samples")))
 
@@ -173,9 +198,9 @@ def trade_id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     (symbol, UTC day) in parallel and the resulting runs, few per day, are
     merged per symbol.
     """
-    s = (_stats(spark, tables_dir)
+    s = (_stats_by_symbol_day(spark, tables_dir)
          .filter((F.col("firstId") >= 0) & (F.col("lastId") >= 0) & (F.col("lastId") >= F.col("firstId")))
-         .select("symbol", utc_date("timestamp").alias("day"), F.col("firstId").alias("lo"),
+         .select("symbol", F.col("date").alias("day"), F.col("firstId").alias("lo"),
                  F.col("lastId").alias("hi"), F.lit(1).cast("long").alias("n")))
     daily = _merge_intervals(s, ["symbol", "day"]).drop("_run")
     merged = _merge_intervals(daily, ["symbol"])

@@ -2,7 +2,7 @@
 
 Each model is a function from DataFrames to a DataFrame.  Time is always an
 argument (``now``), so a rebuild with the same inputs gives the same rows.
-Raw inputs are expected to hold one row per id (see ``sources.raw.raw_rows``).
+Raw inputs may hold copies of a row (same id); each fact drops them where it is cheapest.
 """
 
 from __future__ import annotations
@@ -114,10 +114,13 @@ def dim_tickers(prices: DataFrame, names: DataFrame, now: dt.datetime) -> DataFr
 def fact_ticker_prices(stats: DataFrame, tickers: DataFrame, now: dt.datetime) -> DataFrame:
     """Each 24-hour statistics row keyed to its ticker and date, with mid price and rounded measures.
 
-    Two broadcast joins (ticker, calendar-as-filter) and one projection: no shuffle.
+    ``stats`` may hold copies of a row (same id).  The ticker join (broadcast)
+    and the calendar filter run first, map-side; copies are dropped after
+    them, so the one shuffle carries only rows that reach the fact.
     """
     joined = dated(join_ticker_by_symbol(stats, tickers))
     out = joined.select(
+        F.col("id").alias("_stats_id"),
         "symbol_id",
         "date_id",
         mid_price("highPrice", "lowPrice").alias("price"),
@@ -129,6 +132,7 @@ def fact_ticker_prices(stats: DataFrame, tickers: DataFrame, now: dt.datetime) -
         millis_to_timestamp("closeTime").alias("close_time"),
         ts_lit(now).alias("updated_timestamp"),
     )
+    out = out.dropDuplicates(["_stats_id", "symbol_id"]).drop("_stats_id")
     key = surrogate_key(("symbol_id", "string"), ("date_id", "long"), ("price", "double"),
                         ("open_time", "timestamp"))
     return out.select(key.alias("id"), *out.columns)
@@ -142,10 +146,14 @@ def positive_holdings(balances: DataFrame) -> DataFrame:
 def daily_holdings(balances: DataFrame, tickers: DataFrame) -> DataFrame:
     """Quantity held per (ticker, day): mean(free) + mean(locked), exact means.
 
-    The group-by runs partial aggregation before its shuffle, so a hot asset
-    contributes one partial row per map task and day rather than all its rows.
+    ``balances`` may hold copies of a row (same id).  Rows are filtered and
+    joined map-side, then shuffled once on (ticker, day): copies share both,
+    so they are dropped inside that partitioning and the aggregation reuses
+    it.  A group is one ticker's snapshots of one day, so a heavily held
+    asset spreads over its days.
     """
     rows = dated(join_ticker_by_asset(positive_holdings(balances), tickers))
+    rows = rows.repartition("symbol_id", "date_id").dropDuplicates(["symbol_id", "date_id", "id"])
     return rows.groupBy("symbol_id", "date_id").agg(
         (exact_mean("free") + exact_mean("locked")).alias("quantity"))
 

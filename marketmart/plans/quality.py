@@ -135,12 +135,15 @@ def stats_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_spike_rows(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
     """Price polls more than ``factor`` times above or below their symbol's lower median of the day.
 
-    The median is exact (``percentile_disc``) per (symbol, day); it is joined
-    back on both keys, so a hot symbol spreads over its days.
+    The median is exact (``percentile_disc``) per (symbol, day).  Rows are
+    shuffled once on (symbol, day), copies dropped inside that partitioning,
+    and the median is joined back on the same keys, so a hot symbol spreads
+    over its days and no further shuffle is needed.
     """
-    p = (raw_rows(spark, tables_dir, "ticker_prices")
+    p = (scan_table(spark, tables_dir, "ticker_prices")
          .filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
          .withColumn("date", utc_date("timestamp")))
+    p = p.repartition("symbol", "date").dropDuplicates(["symbol", "date", "id"])
     med = p.groupBy("symbol", "date").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("day_median"))
     j = p.join(med, ["symbol", "date"]).filter(

@@ -6,7 +6,7 @@
   stored row before the cutoff, and replaces whole dates, so the store always
   equals a full rebuild.  When the ticker keys change it falls back to a full
   refresh, because stored facts point at those keys.
-* ``mode='literal'`` reproduces the original lookback-and-merge behaviour:
+* ``mode='literal'`` is plain lookback-and-merge on ``id``:
   change series restart inside the window, keys that contain a measure leave
   stale rows behind, and the wallet reads prices by their open time.
 * ``backfill`` rebuilds a closed date range plus the rows whose change figures
@@ -73,23 +73,31 @@ class RawTables:
         return self.where(lambda ts: ts >= ts_lit(day))
 
     def _rows(self, name: str) -> DataFrame:
-        df = self.scans[name]
-        for cond in self.filters:
-            df = df.filter(cond(F.col("timestamp")))
-        return distinct_rows(df)
+        return distinct_rows(self.scan(name))
 
     @property
     def prices(self) -> DataFrame:
         return self._rows("ticker_prices")
 
-    @property
-    def price_scan(self) -> DataFrame:
-        """Filtered price rows with copies left in: enough for first sightings, and no shuffle."""
-        df = self.scans["ticker_prices"]
+    def scan(self, name: str) -> DataFrame:
+        """Filtered rows with copies left in, for jobs that drop copies themselves (or need not)."""
+        df = self.scans[name]
         for cond in self.filters:
             df = df.filter(cond(F.col("timestamp")))
         return df
 
+    @property
+    def price_scan(self) -> DataFrame:
+        return self.scan("ticker_prices")
+
+    @property
+    def stats_scan(self) -> DataFrame:
+        return self.scan("ticker_price_change")
+
+    @property
+    def balance_scan(self) -> DataFrame:
+        return self.scan("account_snapshot")
+
     @property
     def stats(self) -> DataFrame:
         return self._rows("ticker_price_change")
@@ -135,8 +143,8 @@ def full_refresh(raw: RawTables, store: TableStore, now: dt.datetime = DEFAULT_N
     ensure_dim_date(store)
     store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = _read(store, "dim_tickers")
-    store.replace(M.fact_ticker_prices(raw.stats, tickers, now), "fact_ticker_prices", FACT_PARTITION)
-    holdings = M.daily_holdings(raw.balances, tickers)
+    store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION)
+    holdings = M.daily_holdings(raw.balance_scan, tickers)
     store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity", FACT_PARTITION)
     wallet = _wallet_from_store(store)
     store.replace(M.fact_daily_account_value(wallet, now), "fact_daily_account_value")
@@ -189,10 +197,10 @@ def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now:
     tickers = _read(store, "dim_tickers")
     cut = _key(cutoff)
 
-    store.replace_range(M.fact_ticker_prices(recent.stats, tickers, now), "fact_ticker_prices", FACT_PARTITION, cut)
+    store.replace_range(M.fact_ticker_prices(recent.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION, cut)
 
     seed_q = _last_before(_stored_holdings(store), cut, ["symbol_id"], "quantity")
-    holdings = M.daily_holdings(recent.balances, tickers)
+    holdings = M.daily_holdings(recent.balance_scan, tickers)
     store.replace_range(M.fact_daily_tickers_quantity(holdings, now, seed_q), "fact_daily_tickers_quantity",
                         FACT_PARTITION, cut)
 
@@ -210,11 +218,11 @@ def _merge_unpartitioned(store: TableStore, name: str, updates: DataFrame, key:
 
 def _literal_refresh(raw: RawTables, recent: RawTables, store: TableStore, cutoff: dt.date,
                      now: dt.datetime) -> DataFrame:
-    """Lookback-and-merge as originally scheduled: no seeds, merge on id, prices by open time."""
+    """Plain lookback-and-merge: no seeds, merge on id, wallet prices selected by open time."""
     store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = _read(store, "dim_tickers")
-    store.merge_upsert(M.fact_ticker_prices(recent.stats, tickers, now), "fact_ticker_prices", "id", FACT_PARTITION)
-    holdings = M.daily_holdings(recent.balances, tickers)
+    store.merge_upsert(M.fact_ticker_prices(recent.stats_scan, tickers, now), "fact_ticker_prices", "id", FACT_PARTITION)
+    holdings = M.daily_holdings(recent.balance_scan, tickers)
     store.merge_upsert(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity", "id",
                        FACT_PARTITION)
     prices = _read(store, "fact_ticker_prices").filter(utc_date("open_time") >= date_lit(cutoff))
@@ -249,13 +257,13 @@ def backfill(raw: RawTables, store: TableStore, start: dt.date, end: dt.date,
     tickers = _read(store, "dim_tickers")
     lo, hi = _key(start), _key(end)
 
-    store.replace_range(M.fact_ticker_prices(ranged.stats, tickers, now), "fact_ticker_prices", FACT_PARTITION,
+    store.replace_range(M.fact_ticker_prices(ranged.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION,
                         lo, hi)
 
     stored_q = _stored_holdings(store)
     seed_q = _last_before(stored_q, lo, ["symbol_id"], "quantity")
     after_q = _first_after(stored_q, hi, ["symbol_id"], "quantity")
-    holdings = M.daily_holdings(ranged.balances, tickers)
+    holdings = M.daily_holdings(ranged.balance_scan, tickers)
     rebuilt_q = M.fact_daily_tickers_quantity(holdings.unionByName(after_q), now, seed_q)
     in_range = F.col("date_id").between(lo, hi)
     store.replace_range(rebuilt_q.filter(in_range), "fact_daily_tickers_quantity", FACT_PARTITION, lo, hi)

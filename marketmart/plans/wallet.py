@@ -34,7 +34,7 @@ class Mart:
         raw = RawTables.load(spark, tables_dir)
         tickers = M.dim_tickers(raw.price_scan, raw.names, now).cache()
         tickers.count()
-        return cls(tickers, M.fact_ticker_prices(raw.stats, tickers, now), M.daily_holdings(raw.balances, tickers))
+        return cls(tickers, M.fact_ticker_prices(raw.stats_scan, tickers, now), M.daily_holdings(raw.balance_scan, tickers))
 
     @property
     def avg_prices(self) -> DataFrame:
