@@ -15,7 +15,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from marketmart.session import new_run_dir, use_utc
 from marketmart.sources.raw import raw_rows
@@ -31,6 +39,12 @@ from marketmart.sources.schemas import RAW_SCHEMAS
 from marketmart.sources.store import TableStore
 
 RAW_PARTITION = "ingest_date"
+QUARANTINE_SCHEMA = StructType([
+    StructField("response_id", StringType()), StructField("reason", StringType()),
+    StructField("bad_index", IntegerType()), StructField("status", IntegerType()),
+    StructField("schedule", StringType()), StructField("endpoint", StringType()),
+    StructField("fetched_at", TimestampType()), StructField("body", StringType()),
+])
 REPORT_SCHEMA = StructType([
     StructField("response_id", StringType()), StructField("target_table", StringType()),
     StructField("outcome", StringType()), StructField("rows_loaded", LongType()), StructField("error", StringType()),
@@ -192,8 +206,7 @@ def quarantine_rejected_responses(spark: SparkSession, tables_dir: str, quaranti
     use_utc(spark)
     path = quarantine_dir or new_run_dir(spark, "quarantine")
     rejected_responses(_distinct_responses(spark, tables_dir)).write.mode("append").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select("response_id", "reason", "bad_index", "status", "schedule", "endpoint",
-                                           "fetched_at", "body")
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def validate_response_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
