@@ -108,7 +108,7 @@ def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
 def commit_rows(store: TableStore, table: str, staged: DataFrame) -> None:
     """Append staged rows to their raw table (created if absent), partitioned by ingest date."""
     cols = [f.name for f in RAW_SCHEMAS[table].fields]
-    store.append(staged.select(*cols, RAW_PARTITION).repartition(RAW_PARTITION), table, RAW_PARTITION)
+    store.append(store.by_partition(staged.select(*cols, RAW_PARTITION), RAW_PARTITION), table, RAW_PARTITION)
 
 
 def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables: list[str] | None = None,

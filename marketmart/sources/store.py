@@ -72,7 +72,7 @@ class TableStore:
         df.write.mode("error").parquet(staging)
         return staging, self.spark.read.parquet(staging).select(*df.columns)
 
-    def _by_partition(self, df: DataFrame, partition_by: str) -> DataFrame:
+    def by_partition(self, df: DataFrame, partition_by: str) -> DataFrame:
         """One task per partition value, spread over the configured shuffle width.
 
         The explicit count keeps adaptive execution from coalescing the write
@@ -95,7 +95,7 @@ class TableStore:
         if self._reads_itself(df, name):
             staging, df = self._stage(df, name)
         if partition_by:
-            (self._by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            (self.by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy(partition_by).parquet(self.path(name)))
         else:
             df.write.mode("overwrite").parquet(self.path(name))
@@ -108,7 +108,7 @@ class TableStore:
             self.replace(df, name, partition_by)
             return
         staging, staged = self._stage(df, name)
-        (self._by_partition(staged, partition_by).write.mode("overwrite")
+        (self.by_partition(staged, partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
         self._remove_own(staging)
 
@@ -131,7 +131,7 @@ class TableStore:
             kept = self.read(name, staged.schema).filter(~in_range)
             self.replace(kept.unionByName(staged), name, partition_by)
         else:
-            (self._by_partition(staged, partition_by).write.mode("overwrite")
+            (self.by_partition(staged, partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
         self._remove_own(staging)
 
