@@ -24,10 +24,6 @@ def _store(spark: SparkSession, store_root: str | None, purpose: str) -> TableSt
     return TableStore(spark, store_root or new_run_dir(spark, purpose))
 
 
-def _before(day: dt.date):
-    return lambda ts: ts < R.ts_lit(day)
-
-
 def build_dim_tickers(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Replace the stored ticker dimension with one built from all price rows."""
@@ -48,7 +44,7 @@ def _build_upto(spark: SparkSession, tables_dir: str, store_root: str | None, no
         store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity",
                       R.FACT_PARTITION)
     if last == "fact_daily_account_value":
-        store.replace(M.fact_daily_account_value(R._wallet_from_store(store), now), "fact_daily_account_value")
+        store.replace(M.fact_daily_account_value(R.wallet_from_store(store), now), "fact_daily_account_value")
     return store.read(last, MODEL_SCHEMAS[last])
 
 

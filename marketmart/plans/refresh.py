@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.functions.columns import date_key, date_lit, ts_lit, utc_date
+from marketmart.functions.columns import date_lit, ts_lit, utc_date
 from marketmart.plans import models as M
 from marketmart.sources.raw import distinct_rows, scan_table
 from marketmart.sources.schemas import MODEL_SCHEMAS, RAW_SCHEMAS
@@ -129,7 +129,8 @@ def _stored_holdings(store: TableStore) -> DataFrame:
     return _read(store, "fact_daily_tickers_quantity").select("symbol_id", "date_id", "quantity")
 
 
-def _wallet_from_store(store: TableStore, since_id: int | None = None, until_id: int | None = None) -> DataFrame:
+def wallet_from_store(store: TableStore, since_id: int | None = None, until_id: int | None = None) -> DataFrame:
+    """Daily wallet values from the stored holdings and price facts, optionally for a date_id range."""
     hold, ftp = _stored_holdings(store), _read(store, "fact_ticker_prices")
     if since_id is not None:
         hold, ftp = hold.filter(F.col("date_id") >= since_id), ftp.filter(F.col("date_id") >= since_id)
@@ -146,12 +147,13 @@ def full_refresh(raw: RawTables, store: TableStore, now: dt.datetime = DEFAULT_N
     store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION)
     holdings = M.daily_holdings(raw.balance_scan, tickers)
     store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity", FACT_PARTITION)
-    wallet = _wallet_from_store(store)
+    wallet = wallet_from_store(store)
     store.replace(M.fact_daily_account_value(wallet, now), "fact_daily_account_value")
     return _read(store, "fact_daily_account_value")
 
 
-def _is_built(store: TableStore) -> bool:
+def is_built(store: TableStore) -> bool:
+    """True when the store holds every model a refresh updates."""
     return all(store.exists(n) for n in
                ["dim_tickers", "fact_ticker_prices", "fact_daily_tickers_quantity", "fact_daily_account_value"])
 
@@ -182,7 +184,7 @@ def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now:
     """Refresh the facts from the raw rows dated on or after ``as_of - days``; see the module notes."""
     if mode not in ("exact", "literal"):
         raise ValueError(f"unknown refresh mode {mode!r}")
-    if not _is_built(store):
+    if not is_built(store):
         return full_refresh(raw, store, now)
     ensure_dim_date(store)
     cutoff = as_of - dt.timedelta(days=days)
@@ -206,7 +208,7 @@ def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now:
 
     stored_w = _read(store, "fact_daily_account_value")
     seed_w = _last_before(stored_w, cut, [], "wallet_value")
-    fresh_w = M.fact_daily_account_value(_wallet_from_store(store, since_id=cut), now, seed_w)
+    fresh_w = M.fact_daily_account_value(wallet_from_store(store, since_id=cut), now, seed_w)
     store.replace(stored_w.filter(F.col("date_id") < cut).unionByName(fresh_w), "fact_daily_account_value")
     return _read(store, "fact_daily_account_value")
 
@@ -246,7 +248,7 @@ def backfill(raw: RawTables, store: TableStore, start: dt.date, end: dt.date,
     Only raw rows dated in the range are read.  The calendar is left alone.
     Falls back to a full refresh when the ticker keys change.
     """
-    if not _is_built(store):
+    if not is_built(store):
         return full_refresh(raw, store, now)
     end_excl = end + dt.timedelta(days=1)
     ranged = raw.where(lambda ts: (ts >= ts_lit(start)) & (ts < ts_lit(end_excl)))
@@ -274,11 +276,10 @@ def backfill(raw: RawTables, store: TableStore, start: dt.date, end: dt.date,
     stored_w = _read(store, "fact_daily_account_value")
     seed_w = _last_before(stored_w, lo, [], "wallet_value")
     after_w = _first_after(stored_w, hi, [], "wallet_value")
-    wallet = _wallet_from_store(store, since_id=lo, until_id=hi).unionByName(after_w)
+    wallet = wallet_from_store(store, since_id=lo, until_id=hi).unionByName(after_w)
     fresh_w = M.fact_daily_account_value(wallet, now, seed_w)
-    rebuilt_dates = fresh_w.select("date_id")
     kept = stored_w.filter(~in_range).join(after_w.select("date_id"), "date_id", "left_anti")
-    store.replace(kept.unionByName(fresh_w.join(rebuilt_dates, "date_id", "left_semi")), "fact_daily_account_value")
+    store.replace(kept.unionByName(fresh_w), "fact_daily_account_value")
     return _read(store, "fact_daily_account_value")
 
 
@@ -292,7 +293,7 @@ def nightly_build(raw: RawTables, store: TableStore, as_of: dt.date, now: dt.dat
     load_seed(raw.names, store)
     raw = RawTables(raw.spark, {**raw.scans, "name_mapping": store.read("name_mapping")}, raw.filters)
     ensure_dim_date(store)
-    if as_of.weekday() == 6 or not _is_built(store):
+    if as_of.weekday() == 6 or not is_built(store):
         return full_refresh(raw, store, now)
     return incremental_refresh(raw, store, as_of, now, mode="exact")
 
@@ -312,7 +313,3 @@ def replay(raw: RawTables, store: TableStore, first: dt.date, last: dt.date, hou
         day += dt.timedelta(days=1)
     return out
 
-
-def date_key_of(ts_col: str = "timestamp"):
-    """``date_id`` of a timestamp column (for callers that filter raw rows by calendar day)."""
-    return date_key(utc_date(ts_col))

@@ -5,7 +5,6 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from marketmart.plans import market, wallet
 from marketmart.plans import models as M
