@@ -46,3 +46,13 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, tables, job, sql):
     folder = os.path.join(data_dir, tables)
     assert_same_rows(job(spark, folder), duck(folder).sql(oracle.statement(sql)), rel=1e-7)
+
+
+def test_dedupe_raw_tables(spark, data_dir, scratch):
+    from marketmart.plans import build_jobs
+    folder = os.path.join(data_dir, "odd")
+    assert_same_rows(build_jobs.dedupe_raw_tables(spark, folder, scratch), duck(folder).sql(
+        oracle.statement("dedupe_raw_tables")))
+    for t in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
+        stored = spark.read.parquet(os.path.join(scratch, t))
+        assert stored.count() == stored.select("id").distinct().count()

@@ -8,7 +8,8 @@ import pytest
 from marketmart.plans import ingest, market, quality
 from marketmart.sources.schemas import RAW_SCHEMAS
 from marketmart.streaming import jobs as streams
-from tests.conftest import assert_same_rows
+from marketmart.plans import sql as oracle
+from tests.conftest import assert_same_rows, duck
 
 
 def _split(spark, tables_dir, name, parts):
@@ -45,16 +46,9 @@ def test_stream_equals_batch(spark, sf0001, job, batch, table):
 
 
 def test_stream_daily_holdings(spark, sf0001):
-    from pyspark.sql import functions as F
-
-    from marketmart.functions import exact_mean
     src = _split(spark, sf0001, "account_snapshot", 3)
     got = _run_twice(streams.stream_daily_holdings, spark, src)
-    rows = (spark.read.parquet(os.path.join(sf0001, "account_snapshot.parquet")).dropDuplicates(["id"])
-            .filter(F.col("asset").isNotNull() & ((F.col("free") > 0) | (F.col("locked") > 0))))
-    want = rows.groupBy("asset", F.to_date("timestamp").alias("date")).agg(
-        (exact_mean("free") + exact_mean("locked")).alias("quantity"), F.count(F.lit(1)).alias("polls"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    assert_same_rows(got, duck(sf0001).sql(oracle.statement("daily_holdings_by_asset")))
 
 
 def test_stream_ingest_equals_batch(spark, sf0001):
