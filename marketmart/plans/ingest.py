@@ -32,6 +32,7 @@ from marketmart.sources.responses import (
     check_responses,
     element_rows,
     error_message,
+    filter_symbols,
     invalid_elements,
     target_table,
 )
@@ -129,8 +130,8 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
         staged = {}
         for table in tables or list(checks):
             rows = element_rows(checks[table], table)
-            if symbols and table != "account_snapshot":
-                rows = rows.filter(F.col("symbol").isin(*symbols))
+            if table != "account_snapshot":
+                rows = filter_symbols(rows, symbols)
             staged[table] = stage_new_rows(store, table, rows)
         loaded = None
         for df in staged.values():

@@ -65,9 +65,31 @@ def dated(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
     return df.filter(in_calendar(d)).withColumn("date_id", date_key(d))
 
 
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included, in column ``full_date``."""
+    return spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias("full_date"))
+
+
+def join_date(df: DataFrame, dates: DataFrame, ts_col: str = "timestamp") -> DataFrame:
+    """Inner join to a calendar table (``id``, ``full_date``) on the UTC date of ``ts_col``; adds ``date_id``.
+
+    For an arbitrary, possibly gappy calendar.  The calendar has one row per
+    day, a size bounded by its date range, and is broadcast.  The models use
+    ``dated``, the same join written as a range filter for the contiguous
+    standard calendar.
+    """
+    cal = F.broadcast(dates.select(F.col("id").alias("date_id"), F.col("full_date").alias("_day")))
+    return df.join(cal, utc_date(ts_col) == F.col("_day"), "inner").drop("_day")
+
+
+def stamp_updated(df: DataFrame, now: dt.datetime) -> DataFrame:
+    """Add the run time as ``updated_timestamp``."""
+    return df.withColumn("updated_timestamp", ts_lit(now))
+
+
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """The calendar: one row per day from ``start`` to ``end``, both included."""
-    days = spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias("full_date"))
+    days = date_spine(spark, start, end)
     d = F.col("full_date")
     parts, labels = date_parts(d), date_labels(d)
     return days.select(
@@ -111,6 +133,25 @@ def dim_tickers(prices: DataFrame, names: DataFrame, now: dt.datetime) -> DataFr
     return dim_tickers_from_first_seen(first_seen(prices), names, now)
 
 
+def stats_measures() -> list:
+    """Fact columns computed from a raw statistics row: mid price, 14 measures in cents, three
+    counters copied, window bounds as timestamps."""
+    return [
+        mid_price("highPrice", "lowPrice").alias("price"),
+        *[round2(raw).alias(name) for raw, name in STATS_MEASURES],
+        F.col("firstId").alias("first_id"),
+        F.col("lastId").alias("last_id"),
+        F.col("count"),
+        millis_to_timestamp("openTime").alias("open_time"),
+        millis_to_timestamp("closeTime").alias("close_time"),
+    ]
+
+
+def normalize_stats(stats: DataFrame) -> DataFrame:
+    """Raw statistics in fact form; ``quoteVolume`` and the raw id are not carried."""
+    return stats.select(*stats_measures())
+
+
 def fact_ticker_prices(stats: DataFrame, tickers: DataFrame, now: dt.datetime) -> DataFrame:
     """Each 24-hour statistics row keyed to its ticker and date, with mid price and rounded measures.
 
@@ -119,19 +160,7 @@ def fact_ticker_prices(stats: DataFrame, tickers: DataFrame, now: dt.datetime) -
     them, so the one shuffle carries only rows that reach the fact.
     """
     joined = dated(join_ticker_by_symbol(stats, tickers))
-    out = joined.select(
-        F.col("id").alias("_stats_id"),
-        "symbol_id",
-        "date_id",
-        mid_price("highPrice", "lowPrice").alias("price"),
-        *[round2(raw).alias(name) for raw, name in STATS_MEASURES],
-        F.col("firstId").alias("first_id"),
-        F.col("lastId").alias("last_id"),
-        F.col("count"),
-        millis_to_timestamp("openTime").alias("open_time"),
-        millis_to_timestamp("closeTime").alias("close_time"),
-        ts_lit(now).alias("updated_timestamp"),
-    )
+    out = stamp_updated(joined.select(F.col("id").alias("_stats_id"), "symbol_id", "date_id", *stats_measures()), now)
     out = out.dropDuplicates(["_stats_id", "symbol_id"]).drop("_stats_id")
     key = surrogate_key(("symbol_id", "string"), ("date_id", "long"), ("price", "double"),
                         ("open_time", "timestamp"))

@@ -111,6 +111,14 @@ class RawTables:
         return self.scans["name_mapping"]
 
 
+def lookback(df: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS, ts_col: str = "timestamp") -> DataFrame:
+    """Rows dated on or after ``as_of - days`` (so ``days + 1`` calendar dates, no upper bound).
+
+    Written as a timestamp bound so that it reaches the Parquet scan.
+    """
+    return df.filter(F.col(ts_col) >= ts_lit(as_of - dt.timedelta(days=days)))
+
+
 def _key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 

@@ -183,3 +183,45 @@ def invalid_elements(checked: DataFrame) -> DataFrame:
               .filter(F.size("errors") > 0)
               .select("response_id", F.col("element_index").cast("int"), "errors"))
     return unparsed.unionByName(parsed)
+
+
+def route_responses(responses: DataFrame) -> DataFrame:
+    """Tag each response with the raw table it feeds and whether its schedule tag goes with its endpoint."""
+    return (responses.withColumn("target_table", target_table(F.col("endpoint")))
+            .withColumn("routable", routable(F.col("schedule"), F.col("endpoint"))))
+
+
+def check_status(responses: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Keep status-200 responses.  ``on_error='fail'`` stops the job at the first other status,
+    naming it; ``'drop'`` leaves such responses out."""
+    ok = F.col("status") == 200
+    if on_error == "drop":
+        return responses.filter(ok)
+    if on_error != "fail":
+        raise ValueError(f"unknown on_error {on_error!r}")
+    message = F.concat(F.lit("response "), F.col("response_id"), F.lit(" has status "), F.col("status").cast("string"))
+    return responses.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+
+
+def filter_symbols(df: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+    """Keep the listed trading pairs; None or an empty list keeps every row."""
+    return df.filter(F.col("symbol").isin(*symbols)) if symbols else df
+
+
+def _decode(responses: DataFrame, table: str) -> DataFrame:
+    return element_rows(check_responses(responses, table), table)
+
+
+def decode_prices(responses: DataFrame) -> DataFrame:
+    """Price rows (with ``response_id``) from accepted price-poll responses."""
+    return _decode(responses.filter(F.col("endpoint") == PRICE_ENDPOINT), "ticker_prices")
+
+
+def decode_stats_24h(responses: DataFrame) -> DataFrame:
+    """24-hour statistics rows from accepted statistics responses, in the fixed raw schema."""
+    return _decode(responses.filter(F.col("endpoint") == STATS_ENDPOINT), "ticker_price_change")
+
+
+def decode_balances(responses: DataFrame) -> DataFrame:
+    """Balance rows from the last snapshot of each accepted account response."""
+    return _decode(responses.filter(F.col("endpoint") == BALANCE_ENDPOINT), "account_snapshot")

@@ -139,3 +139,28 @@ def test_outcomes_match_plain_python(spark, data_dir, tables):
     got = {r["response_id"]: (r["outcome"], r["rows_loaded"])
            for r in ingest.ingest_landed_responses(spark, folder).collect()}
     assert got == _python_outcomes(os.path.join(folder, "landed_responses.parquet"))
+
+
+def test_response_helpers(spark, landed):
+    from marketmart.plans.refresh import lookback
+    from marketmart.sources.responses import (
+        check_status,
+        decode_balances,
+        decode_prices,
+        decode_stats_24h,
+        filter_symbols,
+        route_responses,
+    )
+    responses = spark.read.parquet(os.path.join(landed, "landed_responses.parquet")).dropDuplicates(["response_id"])
+    routed = {r["response_id"]: (r["target_table"], r["routable"]) for r in route_responses(responses).collect()}
+    assert routed["r1"] == ("ticker_prices", True) and routed["r5"] == ("ticker_prices", False)
+    assert check_status(responses, "drop").count() == 12
+    with pytest.raises(Exception, match="status 429"):
+        check_status(responses).count()
+    assert decode_prices(responses).count() == 3 and decode_balances(responses).count() == 2
+    assert decode_stats_24h(responses).count() == 1
+    assert filter_symbols(decode_prices(responses), []).count() == 3
+    assert filter_symbols(decode_prices(responses), ["BBBUSDQ"]).count() == 1
+    early = spark.createDataFrame([(dt.datetime(2024, 1, 2, 23, 59, 59, 999999),), (dt.datetime(2024, 1, 3),)],
+                                  "timestamp timestamp")
+    assert [r[0] for r in lookback(early, dt.date(2024, 1, 6)).collect()] == [dt.datetime(2024, 1, 3)]
