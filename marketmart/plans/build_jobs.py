@@ -34,17 +34,28 @@ def build_dim_tickers(spark: SparkSession, tables_dir: str, store_root: str | No
 
 def _build_upto(spark: SparkSession, tables_dir: str, store_root: str | None, now: dt.datetime,
                 last: str) -> DataFrame:
+    """Build one model in a single plan and write only it.
+
+    The upstream models are composed in memory: the ticker dimension is
+    cached (small; its materialised size decides the broadcast), the facts
+    feeding the target are not stored, so the raw tables are read once.
+    """
     raw, store = RawTables.load(spark, tables_dir), _store(spark, store_root, last.replace("_", "-"))
-    store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
-    tickers = store.read("dim_tickers", MODEL_SCHEMAS["dim_tickers"])
-    if last in ("fact_ticker_prices", "fact_daily_account_value"):
-        store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), "fact_ticker_prices", R.FACT_PARTITION)
-    if last in ("fact_daily_tickers_quantity", "fact_daily_account_value"):
-        holdings = M.daily_holdings(raw.balance_scan, tickers)
-        store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity",
-                      R.FACT_PARTITION)
-    if last == "fact_daily_account_value":
-        store.replace(M.fact_daily_account_value(R.wallet_from_store(store), now), "fact_daily_account_value")
+    tickers = M.dim_tickers(raw.price_scan, raw.names, now).cache()
+    tickers.count()
+    try:
+        if last == "fact_ticker_prices":
+            store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), last, R.FACT_PARTITION)
+        elif last == "fact_daily_tickers_quantity":
+            holdings = M.daily_holdings(raw.balance_scan, tickers)
+            store.replace(M.fact_daily_tickers_quantity(holdings, now), last, R.FACT_PARTITION)
+        else:
+            holdings = M.daily_holdings(raw.balance_scan, tickers)
+            prices = M.daily_avg_price(M.fact_ticker_prices(raw.stats_scan, tickers, now))
+            wallet = M.daily_wallet(M.positions(holdings, prices))
+            store.replace(M.fact_daily_account_value(wallet, now), last)
+    finally:
+        tickers.unpersist()
     return store.read(last, MODEL_SCHEMAS[last])
 
 
