@@ -61,19 +61,19 @@ def _build_upto(spark: SparkSession, tables_dir: str, store_root: str | None, no
 
 def build_fact_ticker_prices(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                              now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Build the tickers, then write the 24-hour price fact partitioned by date."""
+    """Write the 24-hour price fact, partitioned by date, built in one plan from the raw tables."""
     return _build_upto(spark, tables_dir, store_root, now, "fact_ticker_prices")
 
 
 def build_fact_daily_tickers_quantity(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                                       now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Build the tickers, then write the daily holdings fact partitioned by date."""
+    """Write the daily holdings fact, partitioned by date, built in one plan from the raw tables."""
     return _build_upto(spark, tables_dir, store_root, now, "fact_daily_tickers_quantity")
 
 
 def build_fact_daily_account_value(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                                    now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """The flagship: build every model the daily portfolio value depends on, then the value itself."""
+    """The flagship: write the daily portfolio value with its changes, built in one plan from the raw tables."""
     return _build_upto(spark, tables_dir, store_root, now, "fact_daily_account_value")
 
 
