@@ -40,9 +40,11 @@ def _run_twice(job, spark, src):
     (streams.stream_hourly_price_bars, market.hourly_price_bars, "ticker_prices"),
     (streams.stream_response_status, quality.response_status_daily, "landed_responses"),
 ])
-def test_stream_equals_batch(spark, sf0001, job, batch, table):
-    src = _split(spark, sf0001, table, 4)
-    assert_same_rows(_run_twice(job, spark, src), batch(spark, sf0001))
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_stream_equals_batch(spark, data_dir, tables, job, batch, table):
+    folder = os.path.join(data_dir, tables)
+    src = _split(spark, folder, table, 4)
+    assert_same_rows(_run_twice(job, spark, src), batch(spark, folder))
 
 
 def test_stream_daily_holdings(spark, sf0001):
