@@ -106,6 +106,14 @@ def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     return store.spark.read.parquet(staging)
 
 
+def _staging_paths(dfs) -> list[str]:
+    paths = set()
+    for df in dfs:
+        for f in df.inputFiles():
+            paths.add(f.rsplit("/", 1)[0])
+    return sorted(paths)
+
+
 def commit_rows(store: TableStore, table: str, staged: DataFrame) -> None:
     """Append staged rows to their raw table (created if absent), partitioned by ingest date."""
     cols = [f.name for f in RAW_SCHEMAS[table].fields]
@@ -113,7 +121,8 @@ def commit_rows(store: TableStore, table: str, staged: DataFrame) -> None:
 
 
 def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables: list[str] | None = None,
-           symbols: list[str] | None = None, before_commit=None) -> tuple[DataFrame, dict[str, DataFrame]]:
+           symbols: list[str] | None = None, before_commit=None,
+           keep_staged: bool = True) -> tuple[DataFrame | None, dict[str, DataFrame]]:
     """Load the accepted responses into the raw tables; returns (report, appended rows per table).
 
     ``symbols``, when non-empty, keeps only those symbols in the price and
@@ -121,7 +130,8 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
     the report are staged and before the rows are appended (a stream records
     its report there, so a retried batch finds it).  Bodies are parsed once:
     the checked responses are persisted while the rows and the report are
-    staged.
+    staged.  With ``keep_staged=False`` the staging folders this call made are
+    removed after the append and nothing is returned.
     """
     use_utc(spark)
     responses = responses.persist(StorageLevel.MEMORY_AND_DISK)
@@ -148,6 +158,12 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
         before_commit(out)
     for table, df in staged.items():
         commit_rows(store, table, df)
+    if not keep_staged:
+        own = f"{store.root}/_staging/".split(":", 1)[-1].lstrip("/")
+        for path in _staging_paths(list(staged.values()) + [out]):
+            if own in path:
+                store.remove_own(path)
+        return None, {}
     return out, staged
 
 
@@ -203,11 +219,14 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_responses(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Write every response that cannot be loaded, with its reason, to a quarantine folder and return it."""
+    """Add every response that cannot be loaded, with its reason, to a quarantine table and return it.
+
+    Responses already quarantined there are not added again, so a rerun adds nothing.
+    """
     use_utc(spark)
-    path = quarantine_dir or new_run_dir(spark, "quarantine")
-    rejected_responses(_distinct_responses(spark, tables_dir)).write.mode("append").partitionBy("reason").parquet(path)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
+    quarantine = TableStore(spark, quarantine_dir or new_run_dir(spark, "quarantine"))
+    quarantine.insert_new(rejected_responses(_distinct_responses(spark, tables_dir)), "responses", "response_id")
+    return quarantine.read("responses", QUARANTINE_SCHEMA)
 
 
 def validate_response_elements(spark: SparkSession, tables_dir: str) -> DataFrame:

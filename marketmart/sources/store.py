@@ -41,7 +41,7 @@ class TableStore:
         fs, p = self._fs(path)
         return fs.exists(p)
 
-    def _remove_own(self, path: str) -> None:
+    def remove_own(self, path: str) -> None:
         """Remove a staging folder this store created in the current run."""
         fs, p = self._fs(path)
         fs.delete(p, True)
@@ -100,7 +100,7 @@ class TableStore:
         else:
             df.write.mode("overwrite").parquet(self.path(name))
         if staging:
-            self._remove_own(staging)
+            self.remove_own(staging)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Replace only the ``partition_by`` partitions that ``df`` has rows for."""
@@ -110,7 +110,7 @@ class TableStore:
         staging, staged = self._stage(df, name)
         (self.by_partition(staged, partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
-        self._remove_own(staging)
+        self.remove_own(staging)
 
     def replace_range(self, df: DataFrame, name: str, partition_by: str, first, last=None) -> None:
         """Replace every stored row whose ``partition_by`` lies in [first, last] with ``df``.
@@ -133,7 +133,7 @@ class TableStore:
         else:
             (self.by_partition(staged, partition_by).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
-        self._remove_own(staging)
+        self.remove_own(staging)
 
     def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Append rows, creating the table if absent."""
@@ -172,7 +172,7 @@ class TableStore:
             merged = kept.select(*staged.columns).unionByName(staged)
             self.overwrite_partitions(merged, name, partition_by)
         finally:
-            self._remove_own(staging)
+            self.remove_own(staging)
 
     def insert_new(self, rows: DataFrame, name: str, key: str) -> None:
         """Add rows whose ``key`` the table does not hold yet; stored rows win."""

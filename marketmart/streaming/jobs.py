@@ -165,7 +165,8 @@ def stream_ingest_responses(spark: SparkSession, source: str, out_root: str | No
     responses = drop_copies(stream_table(spark, source, "landed_responses", max_files_per_trigger), "response_id")
 
     def batch(b: DataFrame, _batch_id: int) -> None:
-        ingest(spark, b, store, before_commit=lambda rep: reports.insert_new(rep, "ingest_report", "response_id"))
+        ingest(spark, b, store, before_commit=lambda rep: reports.insert_new(rep, "ingest_report", "response_id"),
+               keep_staged=False)
 
     _run(responses.writeStream.foreachBatch(batch), ck, trigger)
     return reports.read("ingest_report", StructType.fromDDL(
@@ -184,7 +185,7 @@ def stream_refresh_marts(spark: SparkSession, source: str, out_root: str | None
     responses = drop_copies(stream_table(spark, source, "landed_responses", max_files_per_trigger), "response_id")
 
     def batch(b: DataFrame, _batch_id: int) -> None:
-        ingest(spark, b, raw_store)
+        ingest(spark, b, raw_store, keep_staged=False)
         last = b.agg(F.max(utc_date("fetched_at"))).first()[0]
         if last is None:
             return
