@@ -52,27 +52,33 @@ def _bit_exact(df: DataFrame) -> list:
         c = F.col(f.name)
         cols.append(c)
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            cols.append(((c == 0) & (F.atan2(c, F.lit(-1.0)) < 0)).alias(f"_{f.name}_neg0"))
+            cols.append(((c == 0) & c.cast("string").startswith("-")).alias(f"_{f.name}_neg0"))
     return cols
 
 
 def repeated_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per table: rows, distinct ids, ids on several rows, and ids whose rows disagree somewhere."""
+    """Per table: rows, distinct ids, ids on several rows, and ids whose rows disagree somewhere.
+
+    One aggregation per id: the rows of an id agree exactly when the least and
+    the greatest of them (as whole-row structs, NULL equal to NULL, -0.0 told
+    apart from 0.0) are equal.  Minimum and maximum combine map-side, so the
+    one shuffle carries at most two rows per id and map task.
+    """
     out = None
     for name in RAW + ["landed_responses"]:
         key = "response_id" if name == "landed_responses" else "id"
         df = scan_table(spark, tables_dir, name)
-        variants = (df.select(F.col(key).alias("_k"), F.struct(*_bit_exact(df)).alias("_row"))
-                    .groupBy("_k", "_row").agg(F.count(F.lit(1)).alias("_n")))
-        per_id = variants.groupBy("_k").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
-        row = per_id.agg(
+        row = F.struct(*_bit_exact(df))
+        per_id = df.groupBy(F.col(key).alias("_k")).agg(
+            F.count(F.lit(1)).alias("_rows"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        summary = per_id.agg(
             F.sum("_rows").cast("long").alias("rows"),
             F.count(F.col("_k")).alias("distinct_ids"),
             F.count(F.when(F.col("_rows") > 1, 1)).alias("repeated_ids"),
-            F.count(F.when(F.col("_variants") > 1, 1)).alias("conflicting_ids"))
-        row = row.select(F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
-                         "distinct_ids", "repeated_ids", "conflicting_ids")
-        out = row if out is None else out.unionByName(row)
+            F.count(F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), 1)).alias("conflicting_ids"))
+        summary = summary.select(F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).alias("rows"),
+                                 "distinct_ids", "repeated_ids", "conflicting_ids")
+        out = summary if out is None else out.unionByName(summary)
     return out
 
 

@@ -108,3 +108,21 @@ def test_plan_shapes(spark, data_dir, store):
     for job in (wallet.wallet_composition_daily, market.price_vs_stats_deviation, market.trade_id_ranges):
         p = _plan(job(spark, folder))
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p and "PythonUDF" not in p
+
+
+def test_repeated_id_audit_finds_conflicts(spark):
+    import datetime as dt
+
+    from marketmart.plans import quality
+    from marketmart.sources.schemas import RAW_SCHEMAS
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2024, 1, 1)
+    # Made up for the test: a clean copy, a copy with NULLs, a real conflict and a sign-of-zero conflict.
+    prices = [("a", "X", 1.0, t), ("a", "X", 1.0, t), ("b", None, None, t), ("b", None, None, t),
+              ("c", "X", 1.0, t), ("c", "X", 2.0, t), ("d", "X", 0.0, t), ("d", "X", -0.0, t), ("e", "Y", 3.0, t)]
+    tables = {"ticker_prices": prices, "ticker_price_change": [], "account_snapshot": [], "landed_responses": []}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    got = {r["table_name"]: tuple(r)[1:] for r in quality.repeated_id_audit(spark, folder).collect()}
+    assert got["ticker_prices"] == (9, 5, 4, 2)
+    assert got["account_snapshot"] == (0, 0, 0, 0)
