@@ -15,6 +15,8 @@ from marketmart.functions.columns import base_asset, null_default
 
 # Largest dimension, in bytes, that is shipped whole to every executor.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Row limit used instead when the optimizer's estimate is not reachable (a remote session).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def plan_size(df: DataFrame) -> int:
@@ -36,7 +38,11 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Da
     planner: a shuffle join, with skewed partitions split at run time by
     adaptive execution.
     """
-    return F.broadcast(df) if plan_size(df) <= max_bytes else df
+    try:
+        small = plan_size(df) <= max_bytes
+    except AttributeError:
+        small = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    return F.broadcast(df) if small else df
 
 
 def join_names(symbols: DataFrame, names: DataFrame) -> DataFrame:

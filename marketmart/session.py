@@ -20,13 +20,17 @@ def shared_dir(spark: SparkSession) -> str:
     streams, staging folders) put them here, never on a machine-local disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if not path and sc is not None:
+        jdir = sc._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
-    if not path and spark.sparkContext.master.startswith("local"):
+    if not path and sc is not None and sc.master.startswith("local"):
         # A single-machine session without a shared folder: give it a private one.
         path = tempfile.mkdtemp(prefix="marketmart-")
-        spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
