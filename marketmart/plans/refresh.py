@@ -20,6 +20,7 @@ stored earlier ones, so each shared sub-plan runs once.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,14 +148,28 @@ def wallet_from_store(store: TableStore, since_id: int | None = None, until_id:
     return M.daily_wallet(M.positions(hold, M.daily_avg_price(ftp)))
 
 
+def _together(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs (each from its own thread)."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for f in [pool.submit(step) for step in steps]:
+            f.result()
+
+
 def full_refresh(raw: RawTables, store: TableStore, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Rebuild and replace every model table from all rows of ``raw``; returns the stored wallet fact."""
+    """Rebuild and replace every model table from all rows of ``raw``; returns the stored wallet fact.
+
+    The two facts that depend only on the tickers are written concurrently.
+    """
     ensure_dim_date(store)
     store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = _read(store, "dim_tickers")
-    store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION)
     holdings = M.daily_holdings(raw.balance_scan, tickers)
-    store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity", FACT_PARTITION)
+    _together(
+        lambda: store.replace(M.fact_ticker_prices(raw.stats_scan, tickers, now), "fact_ticker_prices",
+                              FACT_PARTITION),
+        lambda: store.replace(M.fact_daily_tickers_quantity(holdings, now), "fact_daily_tickers_quantity",
+                              FACT_PARTITION),
+    )
     wallet = wallet_from_store(store)
     store.replace(M.fact_daily_account_value(wallet, now), "fact_daily_account_value")
     return _read(store, "fact_daily_account_value")
@@ -207,12 +222,14 @@ def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now:
     tickers = _read(store, "dim_tickers")
     cut = _key(cutoff)
 
-    store.replace_range(M.fact_ticker_prices(recent.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION, cut)
-
     seed_q = _last_before(_stored_holdings(store), cut, ["symbol_id"], "quantity")
     holdings = M.daily_holdings(recent.balance_scan, tickers)
-    store.replace_range(M.fact_daily_tickers_quantity(holdings, now, seed_q), "fact_daily_tickers_quantity",
-                        FACT_PARTITION, cut)
+    _together(
+        lambda: store.replace_range(M.fact_ticker_prices(recent.stats_scan, tickers, now), "fact_ticker_prices",
+                                    FACT_PARTITION, cut),
+        lambda: store.replace_range(M.fact_daily_tickers_quantity(holdings, now, seed_q),
+                                    "fact_daily_tickers_quantity", FACT_PARTITION, cut),
+    )
 
     stored_w = _read(store, "fact_daily_account_value")
     seed_w = _last_before(stored_w, cut, [], "wallet_value")
