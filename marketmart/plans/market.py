@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions.columns import CALENDAR_START, date_lit, in_calendar, ts_lit, utc_date
-from marketmart.sources.raw import raw_rows, scan_table
+from marketmart.sources.raw import raw_rows, scan_columns, scan_table
 
 
 def _prices(spark: SparkSession, tables_dir: str, need_price: bool = True) -> DataFrame:
@@ -41,8 +41,7 @@ def _stats_by_symbol_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_price_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest known price of every symbol: the row with the greatest timestamp, then the greatest price."""
-    rows = spark.read.schema("symbol string, price double, timestamp timestamp").parquet(
-        f"{tables_dir.rstrip('/')}/ticker_prices.parquet")
+    rows = scan_columns(spark, tables_dir, "ticker_prices", ["symbol", "price", "timestamp"])
     latest = (rows.filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
               .groupBy("symbol").agg(F.max(F.struct("timestamp", "price")).alias("m")))
     return latest.select("symbol", F.col("m.price").alias("price"), F.col("m.timestamp").alias("timestamp"))
@@ -84,8 +83,7 @@ def price_feed_gaps(spark: SparkSession, tables_dir: str, max_gap_hours: float =
     to the first of a later day, so the rows are first reduced to one
     (first, last) pair per symbol and day; only those are ordered per symbol.
     """
-    rows = (spark.read.schema("symbol string, timestamp timestamp")
-            .parquet(f"{tables_dir.rstrip('/')}/ticker_prices.parquet")
+    rows = (scan_columns(spark, tables_dir, "ticker_prices", ["symbol", "timestamp"])
             .filter(F.col("symbol").isNotNull() & (F.col("timestamp") >= ts_lit(CALENDAR_START))))
     days = rows.groupBy("symbol", utc_date("timestamp").alias("day")).agg(
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
@@ -100,8 +98,7 @@ def price_feed_gaps(spark: SparkSession, tables_dir: str, max_gap_hours: float =
 def stale_symbols(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2024, 3, 31),
                   days: int = 7) -> DataFrame:
     """Symbols whose last poll is before ``as_of - days`` at 00:00 UTC, with whole days of silence."""
-    rows = spark.read.schema("symbol string, timestamp timestamp").parquet(
-        f"{tables_dir.rstrip('/')}/ticker_prices.parquet")
+    rows = scan_columns(spark, tables_dir, "ticker_prices", ["symbol", "timestamp"])
     last = rows.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.max("timestamp").alias("last_seen"))
     limit = as_of - dt.timedelta(days=days)
     return (last.filter(F.col("last_seen") < ts_lit(limit))
@@ -243,8 +240,7 @@ def ema_daily_close(spark: SparkSession, tables_dir: str, span: int = 20) -> Dat
 
 def approx_distinct_symbols_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct symbols per UTC day (HyperLogLog++), mergeable across partitions."""
-    rows = spark.read.schema("symbol string, timestamp timestamp").parquet(
-        f"{tables_dir.rstrip('/')}/ticker_prices.parquet")
+    rows = scan_columns(spark, tables_dir, "ticker_prices", ["symbol", "timestamp"])
     return (rows.filter(F.col("symbol").isNotNull()).groupBy(utc_date("timestamp").alias("date"))
             .agg(F.approx_count_distinct("symbol", rsd).cast("double").alias("approx_symbols")))
 

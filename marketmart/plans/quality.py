@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marketmart.functions.columns import CALENDAR_END, CALENDAR_START, in_calendar, ts_lit, utc_date
-from marketmart.sources.raw import raw_rows, scan_table, table_path
+from marketmart.session import use_utc
+from marketmart.sources.raw import raw_rows, scan_columns, scan_table, table_path
 
 RAW = ["ticker_prices", "ticker_price_change", "account_snapshot"]
 ALL_INPUTS = RAW + ["landed_responses", "name_mapping"]
@@ -20,7 +21,7 @@ def data_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per calendar day in each raw table, every day from the first to the last present."""
     counts = None
     for name, col in zip(RAW, ["price_rows", "stats_rows", "balance_rows"]):
-        c = (spark.read.schema("id string, timestamp timestamp").parquet(table_path(tables_dir, name))
+        c = (scan_columns(spark, tables_dir, name, ["id", "timestamp"])
              .dropDuplicates(["id"]).withColumn("date", utc_date("timestamp")).filter(in_calendar("date"))
              .groupBy("date").agg(F.count(F.lit(1)).alias(col)))
         counts = c if counts is None else counts.join(c, "date", "full_outer")
@@ -84,6 +85,7 @@ def repeated_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs per column of every input table, one scan per table; NaN and '' are not NULL."""
+    use_utc(spark)
     out = None
     for name in ALL_INPUTS:
         df = spark.read.parquet(table_path(tables_dir, name))
@@ -105,7 +107,7 @@ def out_of_calendar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     outside = (F.col("timestamp") < ts_lit(CALENDAR_START)) | \
         (F.col("timestamp") >= ts_lit(CALENDAR_END + dt.timedelta(days=1)))
     for name in RAW:
-        rows = (spark.read.schema("id string, timestamp timestamp").parquet(table_path(tables_dir, name))
+        rows = (scan_columns(spark, tables_dir, name, ["id", "timestamp"])
                 .filter(outside).dropDuplicates(["id"])
                 .select(F.lit(name).alias("table_name"), "id", "timestamp"))
         out = rows if out is None else out.unionByName(rows)

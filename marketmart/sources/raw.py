@@ -27,6 +27,14 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def scan_columns(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """Read only ``columns`` of a raw table, typed by its declared schema (a pruned scan)."""
+    use_utc(spark)
+    schema = RAW_SCHEMAS[name]
+    fields = [f for f in schema.fields if f.name in columns]
+    return spark.read.schema(type(schema)(fields)).parquet(table_path(tables_dir, name))
+
+
 def distinct_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per id.  Rows sharing an id are copies of one retried insert.
 

@@ -56,3 +56,15 @@ def test_dedupe_raw_tables(spark, data_dir, scratch):
     for t in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
         stored = spark.read.parquet(os.path.join(scratch, t))
         assert stored.count() == stored.select("id").distinct().count()
+
+
+@pytest.mark.parametrize("job,sql", [(market.price_feed_gaps, "price_feed_gaps"),
+                                     (quality.data_coverage_daily, "data_coverage_daily"),
+                                     (market.stale_symbols, "stale_symbols")], ids=["gaps", "coverage", "stale"])
+def test_reports_use_utc_days_in_any_session_zone(spark, data_dir, job, sql):
+    folder = os.path.join(data_dir, "sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert_same_rows(job(spark, folder), duck(folder).sql(oracle.statement(sql)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
