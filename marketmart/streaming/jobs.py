@@ -174,10 +174,12 @@ def stream_ingest_responses(spark: SparkSession, source: str, out_root: str | No
 
 
 def stream_refresh_marts(spark: SparkSession, source: str, out_root: str | None = None,
-                         max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, trigger: dict | None = None,
+                         now=R.DEFAULT_NOW) -> DataFrame:
     """Keep the mart current from streaming responses: each micro-batch is ingested into the raw
     tables, then the exact incremental refresh revises the days in the lookback before the batch's
-    latest fetch date (a full build on the first batch).  The name seed is read from ``source``."""
+    latest fetch date (a full build on the first batch).  The name seed is read from ``source``;
+    ``now`` is the run time stamped on rebuilt rows."""
     root, ck = _paths(spark, out_root, "stream-refresh")
     raw_store, mart = TableStore(spark, f"{root}/raw"), TableStore(spark, f"{root}/mart")
     names = spark.read.schema(RAW_SCHEMAS["name_mapping"]).parquet(table_path(source, "name_mapping"))
@@ -190,7 +192,7 @@ def stream_refresh_marts(spark: SparkSession, source: str, out_root: str | None
         if last is None:
             return
         raw = R.RawTables.from_store(spark, raw_store, mart.read("name_mapping"))
-        R.incremental_refresh(raw, mart, last, R.DEFAULT_NOW)
+        R.incremental_refresh(raw, mart, last, now)
 
     _run(responses.writeStream.foreachBatch(batch), ck, trigger)
     return mart.read("fact_daily_account_value", R.MODEL_SCHEMAS["fact_daily_account_value"])
