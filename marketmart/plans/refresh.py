@@ -284,19 +284,24 @@ def backfill(raw: RawTables, store: TableStore, start: dt.date, end: dt.date,
     tickers = _read(store, "dim_tickers")
     lo, hi = _key(start), _key(end)
 
-    store.replace_range(M.fact_ticker_prices(ranged.stats_scan, tickers, now), "fact_ticker_prices", FACT_PARTITION,
-                        lo, hi)
-
-    stored_q = _stored_holdings(store)
-    seed_q = _last_before(stored_q, lo, ["symbol_id"], "quantity")
-    after_q = _first_after(stored_q, hi, ["symbol_id"], "quantity")
-    holdings = M.daily_holdings(ranged.balance_scan, tickers)
-    rebuilt_q = M.fact_daily_tickers_quantity(holdings.unionByName(after_q), now, seed_q)
+    def prices() -> None:
+        store.replace_range(M.fact_ticker_prices(ranged.stats_scan, tickers, now), "fact_ticker_prices",
+                            FACT_PARTITION, lo, hi)
+
+    def quantities() -> None:
+        stored_q = _stored_holdings(store)
+        seed_q = _last_before(stored_q, lo, ["symbol_id"], "quantity")
+        after_q = _first_after(stored_q, hi, ["symbol_id"], "quantity")
+        holdings = M.daily_holdings(ranged.balance_scan, tickers)
+        rebuilt_q = M.fact_daily_tickers_quantity(holdings.unionByName(after_q), now, seed_q)
+        store.replace_range(rebuilt_q.filter(F.col("date_id").between(lo, hi)), "fact_daily_tickers_quantity",
+                            FACT_PARTITION, lo, hi)
+        dependents = rebuilt_q.filter(F.col("date_id") > hi)
+        store.merge_upsert(dependents.join(after_q.select("symbol_id", "date_id"), ["symbol_id", "date_id"],
+                                           "left_semi"), "fact_daily_tickers_quantity", "id", FACT_PARTITION)
+
+    _together(prices, quantities)
     in_range = F.col("date_id").between(lo, hi)
-    store.replace_range(rebuilt_q.filter(in_range), "fact_daily_tickers_quantity", FACT_PARTITION, lo, hi)
-    dependents = rebuilt_q.filter(F.col("date_id") > hi)
-    store.merge_upsert(dependents.join(after_q.select("symbol_id", "date_id"), ["symbol_id", "date_id"], "left_semi"),
-                       "fact_daily_tickers_quantity", "id", FACT_PARTITION)
 
     stored_w = _read(store, "fact_daily_account_value")
     seed_w = _last_before(stored_w, lo, [], "wallet_value")
