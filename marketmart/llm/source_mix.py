@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.llm.common import WORD, running_total, stage
@@ -49,6 +49,11 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
             .select("source", "source_no", "source_size", "target", F.round("target").cast("long").alias("words")))
 
 
+def _row() -> Column:
+    """Names a document by its id and text; rows that repeat both share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def lay_out(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
             most_passes: float = 2.0) -> DataFrame:
     """One row per document: its size in words, its source's figures and its place in the source's shuffled line.
@@ -57,14 +62,14 @@ def lay_out(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     text has no words, a null source is a source.  Rows that repeat a document
     each have their own place.
     """
-    sized = stage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
+    sized = stage(docs.select("doc_id", "source", _row().alias("row"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
                               .cast("long").alias("size")), "mix-sizes")
     sources = stage(source_targets(sized, weights, share, most_passes), "mix-sources")
     buckets = max(64, sized.count() // ROWS_PER_BUCKET)
     order = F.xxhash64("doc_id", F.lit("mix"))
     line = (sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .drop("_source").withColumn("_order", order).withColumn("_bucket", F.pmod("_order", F.lit(buckets))))
-    return stage(running_total(line, "source_no", "_bucket", ["_order", "doc_id", "size"], F.col("size"), "start")
+    return stage(running_total(line, "source_no", "_bucket", ["_order", "row", "size"], F.col("size"), "start")
                  .drop("_order", "_bucket"), "mix-line")
 
 
@@ -82,8 +87,8 @@ def slot_schedule(line: DataFrame, block_words: int) -> DataFrame:
     runs = cells.select("source_no", "first", "blocks", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(SLOTS_PER_BUCKET).cast("long"))).alias("run"))
     last = F.least(F.col("run") + SLOTS_PER_BUCKET, F.col("blocks")) - 1
-    cell = F.col("first") + F.explode(F.sequence("run", last))
-    slots = (runs.repartition("source_no", "run").select("source_no", cell.alias("cell"))
+    slots = (runs.repartition("source_no", "run")
+             .select("source_no", F.explode(F.sequence(F.col("first") + F.col("run"), F.col("first") + last)).alias("cell"))
              .withColumn("slot", F.conv(F.reverse(F.lpad(F.bin("cell"), BITS, "0")), 2, 10).cast("long"))
              .withColumn("_bucket", F.floor(F.col("slot") / F.lit(2.0 ** (BITS - 8))).cast("long")))
     return running_total(slots, "source_no", "_bucket", ["slot"], F.lit(1), "block").drop("cell", "_bucket")
@@ -106,26 +111,27 @@ def mixed_spans(line: DataFrame, block_words: int = 4096) -> DataFrame:
              .withColumn("from", F.greatest("begin", F.col("block") * block_words_))
              .withColumn("to", F.least("end", (F.col("block") + 1) * block_words_)))
     return (parts.join(slot_schedule(line, block_words), ["source_no", "block"])
-            .select("slot", "source_no", "doc_id", "size", "start", "pass", (F.col("from") - F.col("begin")).alias("first_word"),
+            .select("slot", "source_no", "doc_id", "row", "size", "start", "pass", (F.col("from") - F.col("begin")).alias("first_word"),
                     (F.col("to") - F.col("from")).alias("n_words")))
 
 
 def words_taken(line: DataFrame, spans: DataFrame) -> DataFrame:
     """Each row of ``line`` with ``taken``: the words that the mix takes of it, repeats counted."""
-    place = ["source_no", "start", "size", "doc_id"]
+    place = ["source_no", "start", "size"]  # unique among the documents that have words
     return (line.join(spans.groupBy(*place).agg(F.sum("n_words").alias("taken")), place, "left")
             .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
 
 
 def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: one row for each pass that uses a document.
+    """The documents as the mix takes them: one row for each pass that uses a document, columns as in ``docs``.
 
     Where a source's target ends inside a document, that row keeps only the words taken.
     """
-    uses = spans.groupBy("doc_id", "pass", "size").agg(F.sum("n_words").alias("_words")).select(
-        F.col("doc_id").alias("_doc"), "_words", F.col("size").alias("_size"))
+    uses = (spans.groupBy("row", "source_no", "start", "pass", "size").agg(F.sum("n_words").alias("_words"))
+            .select(F.col("row").alias("_use"), "_words", F.col("size").alias("_size")))
     pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     text = (F.when(F.col("_words") >= F.col("_size"), F.col("text"))
             .otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")))
-    mixed = docs.join(uses, docs["doc_id"] == F.col("_doc")).withColumn("text", text)
-    return mixed.select(*docs.columns)
+    distinct = docs.withColumn("_row", _row()).dropDuplicates(["_row"])
+    return (distinct.join(uses, F.col("_row") == F.col("_use")).withColumn("text", text)
+            .select(*docs.columns))
