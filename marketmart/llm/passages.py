@@ -64,7 +64,7 @@ def _anchor_keys(window: int, buckets: int) -> Callable[[Iterator[pa.RecordBatch
 
 def _places(lists: pa.Array, first: np.ndarray) -> np.ndarray:
     """Word numbers within the slice from each text's packed places."""
-    found = [np.frombuffer(b"".join(packed), np.uint32).astype(np.int64) + start
+    found = [np.frombuffer(packed, np.uint32).astype(np.int64) + start
              for packed, start in zip(lists.to_pylist(), first) if packed]
     return np.concatenate(found) if found else np.empty(0, np.int64)
 
@@ -91,11 +91,9 @@ def repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     Two windows are the same if the 64-bit digests of their words are.
     """
     buckets = recurrence.bucket_count(docs)
-    anchors = recurrence.by_owner(recurrence.recurring(
-        docs.select("row", "text").mapInArrow(_anchor_keys(window, buckets), recurrence.PACKED)))
+    anchors = recurrence.recurring(docs.select("row", "text").mapInArrow(_anchor_keys(window, buckets), recurrence.PACKED), buckets)
     likely = docs.join(anchors, F.col("row") == F.col("owner")).select("row", "text", "places")
-    windows = recurrence.by_owner(recurrence.recurring(
-        likely.mapInArrow(_window_keys(window, buckets), recurrence.PACKED)))
+    windows = recurrence.recurring(likely.mapInArrow(_window_keys(window, buckets), recurrence.PACKED), buckets)
     return docs.join(windows, F.col("row") == F.col("owner"), "left").drop("owner")
 
 
@@ -113,7 +111,7 @@ def _without(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
             for text, places in zip(batch["text"].cast(pa.binary()), batch["places"]):
                 words, own = find(text.as_py() or b""), []
                 if packed := places.as_py():
-                    starts = np.unique(np.frombuffer(b"".join(packed), np.uint32)).astype(np.int64)
+                    starts = np.unique(np.frombuffer(packed, np.uint32)).astype(np.int64)
                     breaks = np.flatnonzero(np.diff(starts) > window) + 1
                     own = [(int(s[0]), int(s[-1]) + window) for s in np.split(starts, breaks)]
                 counts.append(len(words))
@@ -144,3 +142,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     return repeated_windows(rows, window).select("doc_id", "text", "places").mapInArrow(
         _without(window), f"doc_id {kind}, n_words long, n_removed long, spans array<struct<first: long, end: long>>, kept string")
+
+
+def cut_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+    """``docs`` with the repeated passages cut out of ``text``; a text that has none keeps its white space too.
+
+    Columns and rows are those of ``docs``; a text that is nothing but repeated
+    passages becomes empty.  Cases are as in remove_repeated_passages.
+    """
+    found = repeated_windows(docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text"), window).filter("places IS NOT NULL")
+    cut = (found.select(F.col("row").alias("doc_id"), "text", "places")
+           .mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, spans array<struct<first: long, end: long>>, kept string")
+           .groupBy("doc_id").agg(F.first("kept").alias("kept")).select(F.col("doc_id").alias("_row"), "kept"))
+    return (docs.join(cut, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("_row"), "left")
+            .withColumn("text", F.coalesce("kept", "text")).select(*docs.columns))

@@ -30,7 +30,10 @@ def _processor(model: bytes):
 
 
 def model_bytes(spark: SparkSession, path: str) -> bytes:
-    """The model file, read through Spark, so any store that Spark knows will do."""
+    """The model file's content: a path on the driver, or a URI of a store that Spark can read."""
+    if "://" not in path:
+        with open(path, "rb") as file:
+            return file.read()
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 

@@ -9,12 +9,11 @@ shuffle grows with the number of packed arrays, not with its occurrences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 PACKED = "bucket int, keys binary, owners binary, places binary"
 FOUND = "owner long, places binary"
@@ -33,33 +32,48 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, later
 
 
+def _dealt(number: np.ndarray, parts: list[np.ndarray | None], buckets: int) -> list[tuple]:
+    """A row for each bucket that ``number`` falls into, with its share of the parts, their order kept."""
+    bucket = ((number >> np.uint64(33)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    values, at = np.unique(bucket[order], return_index=True)
+    parts = [None if p is None else p[order] for p in parts]
+    return [(value, *(b"" if p is None else p[begin:end].tobytes() for p in parts))
+            for value, begin, end in zip(values.tolist(), at, [*at[1:], len(order)])]
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(_SCHEMA)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SCHEMA.types)], schema=_SCHEMA)
+
+
 def pack(keys: np.ndarray, owners: np.ndarray, places: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack key occurrences, each with its owner (a row's long id, not 0) and its place there."""
-    if not len(keys):
-        return
     repeated, later = _repeated(keys)
-    settled = owners[repeated], places[repeated]
-    keys, owners, places = keys[~later], np.where(repeated, _NOBODY, owners)[~later], places[~later]
-    rows = []
-    for number, parts in ((keys, (keys, owners, places)), (settled[0].view(np.uint64), (None, *settled))):
-        bucket = ((number >> np.uint64(33)) % np.uint64(buckets)).astype(np.uint16 if buckets < 65536 else np.uint32)
-        order = np.argsort(bucket, kind="stable")
-        values, at = np.unique(bucket[order], return_index=True)
-        parts = [None if p is None else p[order] for p in parts]
-        for value, begin, end in zip(values.tolist(), at, [*at[1:], len(order)]):
-            rows.append((value, *(b"" if p is None else p[begin:end].tobytes() for p in parts)))
-    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _SCHEMA.types)], schema=_SCHEMA)
-
-
-def _found(group: pa.Table) -> pa.Table:
-    settled = pa.compute.equal(pa.compute.binary_length(group["keys"]), 0)
-    keyed, settled = group.filter(pa.compute.invert(settled)), group.filter(settled)
-    joined = lambda table, name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    repeated, _ = _repeated(joined(keyed, "keys", np.uint64))
-    owners = joined(keyed, "owners", np.int64)
-    repeated &= owners != _NOBODY
-    owners = np.concatenate([owners[repeated], joined(settled, "owners", np.int64)])
-    places = np.concatenate([joined(keyed, "places", np.uint32)[repeated], joined(settled, "places", np.uint32)])
+    yield _batch(_dealt(keys[~later], [keys[~later], np.where(repeated, _NOBODY, owners)[~later], places[~later]], buckets)
+                 + _dealt(owners[repeated].view(np.uint64), [None, owners[repeated], places[repeated]], buckets))
+
+
+def _joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(group[name].to_pylist()), kind)
+
+
+def _found(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    def find(group: pa.Table) -> pa.Table:
+        """The occurrences of one bucket's repeated keys, dealt anew by owner."""
+        settled = pa.compute.equal(pa.compute.binary_length(group["keys"]), 0)
+        keyed, settled = group.filter(pa.compute.invert(settled)), group.filter(settled)
+        repeated, _ = _repeated(_joined(keyed, "keys", np.uint64))
+        repeated &= _joined(keyed, "owners", np.int64) != _NOBODY
+        owners = np.concatenate([_joined(keyed, "owners", np.int64)[repeated], _joined(settled, "owners", np.int64)])
+        places = np.concatenate([_joined(keyed, "places", np.uint32)[repeated], _joined(settled, "places", np.uint32)])
+        return pa.Table.from_batches([_batch(_dealt(owners.view(np.uint64), [None, owners, places], buckets))])
+    return find
+
+
+def _gathered(group: pa.Table) -> pa.Table:
+    """One row for each owner."""
+    owners, places = _joined(group, "owners", np.int64), _joined(group, "places", np.uint32)
     order = np.argsort(owners, kind="stable")
     values, at = np.unique(owners[order], return_index=True)
     places = places[order]
@@ -73,11 +87,7 @@ def bucket_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def recurring(packed: DataFrame) -> DataFrame:
-    """Owners and the places (packed uint32, in several rows) whose key occurs at least twice."""
-    return packed.groupBy("bucket").applyInArrow(_found, FOUND)
-
-
-def by_owner(found: DataFrame) -> DataFrame:
-    """One row per owner: the list of its packed places."""
-    return found.groupBy("owner").agg(F.collect_list("places").alias("places"))
+def recurring(packed: DataFrame, buckets: int) -> DataFrame:
+    """``owner`` and ``places`` (packed uint32): where the keys stand that occur at least twice."""
+    return (packed.groupBy("bucket").applyInArrow(_found(buckets), PACKED)
+            .groupBy("bucket").applyInArrow(_gathered, FOUND))

@@ -188,8 +188,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     kind = dict(docs.dtypes)["doc_id"]
     sizes = stage(texts.mapInArrow(_sizes(shingle, percent), f"doc_id {kind}, text_key long, n_shingles long, needed long"), "sizes")
     buckets = recurrence.bucket_count(docs)
-    shared = (recurrence.recurring(texts.select("text_key", "text").mapInArrow(_head_keys(shingle, percent, buckets), recurrence.PACKED))
-              .groupBy("owner").agg(F.sum(F.expr("octet_length(places) div 4")).alias("shared")))
+    shared = (recurrence.recurring(texts.select("text_key", "text").mapInArrow(_head_keys(shingle, percent, buckets), recurrence.PACKED), buckets)
+              .select("owner", F.expr("octet_length(places) div 4").alias("shared")))
     first = sizes.filter("n_shingles > 0").groupBy("text_key", "needed").agg(F.min("doc_id").alias("first_id"))
     likely = (first.join(shared, F.col("text_key") == F.col("owner")).filter("shared >= needed")
               .select(F.col("text_key").alias("key"), "first_id"))
