@@ -90,11 +90,11 @@ def _stored_schema(table: str) -> StructType:
     return StructType(RAW_SCHEMAS[table].fields + [StructField(RAW_PARTITION, DateType())])
 
 
-def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
     """Write the ``rows`` (with ``response_id``) whose ids a raw table does not hold yet to a staging folder.
 
     Only the ingest dates the rows touch are read back for the check.  The
-    staged rows are exactly what ``commit_rows`` appends.
+    staged rows are exactly what ``commit_rows`` appends.  Returns the folder, too.
     """
     rows = rows.withColumn(RAW_PARTITION, F.to_date("timestamp"))
     if store.exists(table):
@@ -103,15 +103,7 @@ def stage_new_rows(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
         rows = rows.join(stored, "id", "left_anti")
     staging = f"{store.root}/_staging/{table}-{uuid.uuid4().hex[:12]}"
     rows.write.mode("error").parquet(staging)
-    return store.spark.read.parquet(staging)
-
-
-def _staging_paths(dfs) -> list[str]:
-    paths = set()
-    for df in dfs:
-        for f in df.inputFiles():
-            paths.add(f.rsplit("/", 1)[0])
-    return sorted(paths)
+    return staging, store.spark.read.parquet(staging)
 
 
 def commit_rows(store: TableStore, table: str, staged: DataFrame) -> None:
@@ -137,12 +129,13 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
     responses = responses.persist(StorageLevel.MEMORY_AND_DISK)
     checks = {t: c.persist(StorageLevel.MEMORY_AND_DISK) for t, c in checked(responses).items()}
     try:
-        staged = {}
+        staged, own = {}, []
         for table in tables or list(checks):
             rows = element_rows(checks[table], table)
             if table != "account_snapshot":
                 rows = filter_symbols(rows, symbols)
-            staged[table] = stage_new_rows(store, table, rows)
+            path, staged[table] = stage_new_rows(store, table, rows)
+            own.append(path)
         loaded = None
         for df in staged.values():
             part = df.select("response_id")
@@ -159,10 +152,8 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
     for table, df in staged.items():
         commit_rows(store, table, df)
     if not keep_staged:
-        own = f"{store.root}/_staging/".split(":", 1)[-1].lstrip("/")
-        for path in _staging_paths(list(staged.values()) + [out]):
-            if own in path:
-                store.remove_own(path)
+        for folder in [*own, path]:
+            store.remove_own(folder)
         return None, {}
     return out, staged
 

@@ -29,14 +29,14 @@ def _stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stats_by_symbol_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics rows with a symbol, shuffled once on (symbol, UTC day) with copies dropped inside it.
+    """Distinct statistics rows with a symbol and their UTC day.
 
-    Copies share the symbol and the day, so later work grouped or windowed by
-    (symbol, day) reuses this partitioning instead of a separate shuffle on id.
+    Copies are dropped by id, which spreads a busy symbol evenly; sums by
+    (symbol, day) are then merged from partial ones.
     """
     rows = (scan_table(spark, tables_dir, "ticker_price_change").filter(F.col("symbol").isNotNull())
             .withColumn("date", utc_date("timestamp")))
-    return rows.repartition("symbol", "date").dropDuplicates(["symbol", "date", "id"])
+    return rows.dropDuplicates(["symbol", "date", "id"])
 
 
 def latest_price_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,26 +66,28 @@ def hourly_bars(rows: DataFrame) -> DataFrame:
 def hourly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly OHLC bars per symbol; copies of one insert count once.
 
-    Rows are shuffled once, on (symbol, hour): copies share both keys, so they
-    are dropped inside that partitioning and the bars reuse it.
+    Copies are dropped by id, which spreads a busy symbol evenly, and the bars
+    are merged from partial ones.
     """
     rows = (scan_table(spark, tables_dir, "ticker_prices")
             .filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
             .withColumn("hour_start", F.date_trunc("hour", "timestamp")))
-    rows = rows.repartition("symbol", "hour_start").dropDuplicates(["symbol", "hour_start", "id"])
+    rows = rows.dropDuplicates(["symbol", "hour_start", "id"])
     return hourly_bars(rows)
 
 
 def price_feed_gaps(spark: SparkSession, tables_dir: str, max_gap_hours: float = 24.0) -> DataFrame:
     """Stretches longer than ``max_gap_hours`` between consecutive sightings of a symbol.
 
-    A gap of more than a day always runs from the last sighting of one UTC day
-    to the first of a later day, so the rows are first reduced to one
-    (first, last) pair per symbol and day; only those are ordered per symbol.
+    Time is cut into stretches no longer than the gap asked for (a day at
+    most), so a gap always runs from the last sighting in one to the first in a
+    later one.  The rows are first reduced to one (first, last) pair per symbol
+    and stretch; only those are ordered per symbol.
     """
+    stretch = max(1, min(86_400_000_000, int(max_gap_hours * 3_600_000_000)))
     rows = (scan_columns(spark, tables_dir, "ticker_prices", ["symbol", "timestamp"])
             .filter(F.col("symbol").isNotNull() & (F.col("timestamp") >= ts_lit(CALENDAR_START))))
-    days = rows.groupBy("symbol", utc_date("timestamp").alias("day")).agg(
+    days = rows.groupBy("symbol", F.expr(f"unix_micros(timestamp) div {stretch}").alias("day")).agg(
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     w = Window.partitionBy("symbol").orderBy("day")
     gaps = days.withColumn("gap_start", F.lag("last_ts").over(w)).select(
@@ -132,7 +134,7 @@ def top_volume_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     daily = _latest_per_symbol_day(stats, "quoteVolume")
     w = Window.partitionBy("date").orderBy(F.col("quoteVolume").desc(), F.col("symbol"))
     total = F.sum("quoteVolume").over(Window.partitionBy("date"))
-    return (daily.withColumn("rank", F.row_number().over(w)).withColumn("share", F.col("quoteVolume") / total)
+    return (daily.withColumn("rank", F.row_number().over(w)).withColumn("share", F.try_divide("quoteVolume", total))
             .filter(F.col("rank") <= k)
             .select("date", F.col("rank").cast("int"), "symbol", F.col("quoteVolume").alias("quote_volume"),
                     "share"))

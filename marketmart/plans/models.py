@@ -175,14 +175,12 @@ def positive_holdings(balances: DataFrame) -> DataFrame:
 def daily_holdings(balances: DataFrame, tickers: DataFrame) -> DataFrame:
     """Quantity held per (ticker, day): mean(free) + mean(locked), exact means.
 
-    ``balances`` may hold copies of a row (same id).  Rows are filtered and
-    joined map-side, then shuffled once on (ticker, day): copies share both,
-    so they are dropped inside that partitioning and the aggregation reuses
-    it.  A group is one ticker's snapshots of one day, so a heavily held
-    asset spreads over its days.
+    ``balances`` may hold copies of a row (same id).  They are dropped by id,
+    which spreads a heavily held asset evenly, and the means are merged from
+    partial sums.
     """
     rows = dated(join_ticker_by_asset(positive_holdings(balances), tickers))
-    rows = rows.repartition("symbol_id", "date_id").dropDuplicates(["symbol_id", "date_id", "id"])
+    rows = rows.dropDuplicates(["symbol_id", "date_id", "id"])
     return rows.groupBy("symbol_id", "date_id").agg(
         (exact_mean("free") + exact_mean("locked")).alias("quantity"))
 

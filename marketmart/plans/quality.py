@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -117,12 +119,19 @@ def out_of_calendar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Consistency rules of a 24-hour statistics row, in report order, as (name, broken-when).
 def _stats_rules():
     c = F.col
+
+    def present(*names: str) -> Column:
+        return reduce(and_, [c(n).isNotNull() for n in names])
+
     return [
         ("high_below_low", c("highPrice") < c("lowPrice")),
-        ("last_outside_range", (c("lastPrice") < c("lowPrice")) | (c("lastPrice") > c("highPrice"))),
-        ("open_outside_range", (c("openPrice") < c("lowPrice")) | (c("openPrice") > c("highPrice"))),
+        # Comparisons joined by OR hold with one side NULL, so such rules ask for all their inputs.
+        ("last_outside_range", present("lastPrice", "lowPrice", "highPrice")
+         & ((c("lastPrice") < c("lowPrice")) | (c("lastPrice") > c("highPrice")))),
+        ("open_outside_range", present("openPrice", "lowPrice", "highPrice")
+         & ((c("openPrice") < c("lowPrice")) | (c("openPrice") > c("highPrice")))),
         ("bid_above_ask", c("bidPrice") > c("askPrice")),
-        ("negative_volume", (c("volume") < 0) | (c("quoteVolume") < 0)),
+        ("negative_volume", present("volume", "quoteVolume") & ((c("volume") < 0) | (c("quoteVolume") < 0))),
         ("bad_window", (c("closeTime") - c("openTime")) != 86_400_000),
         ("bad_count", ((c("count") > 0) & (c("count") != c("lastId") - c("firstId") + 1))
          | ((c("count") == 0) & (c("firstId") != -1))),
@@ -143,15 +152,13 @@ def stats_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_spike_rows(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
     """Price polls more than ``factor`` times above or below their symbol's lower median of the day.
 
-    The median is exact (``percentile_disc``) per (symbol, day).  Rows are
-    shuffled once on (symbol, day), copies dropped inside that partitioning,
-    and the median is joined back on the same keys, so a hot symbol spreads
-    over its days and no further shuffle is needed.
+    The median is exact (``percentile_disc``) per (symbol, day), merged from
+    counts of equal prices after copies have been dropped by id.
     """
     p = (scan_table(spark, tables_dir, "ticker_prices")
          .filter(F.col("symbol").isNotNull() & F.col("price").isNotNull())
          .withColumn("date", utc_date("timestamp")))
-    p = p.repartition("symbol", "date").dropDuplicates(["symbol", "date", "id"])
+    p = p.dropDuplicates(["symbol", "date", "id"])
     med = p.groupBy("symbol", "date").agg(
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("day_median"))
     j = p.join(med, ["symbol", "date"]).filter(

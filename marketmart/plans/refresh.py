@@ -1,8 +1,9 @@
 """Keeping the stored star schema current.
 
 * ``full_refresh`` rebuilds every model from all raw history (the weekly run).
-* ``incremental_refresh`` with ``mode='exact'`` (default) reads only the last
-  ``days`` days of raw rows, continues every change series from the last
+* ``incremental_refresh`` with ``mode='exact'`` (default) reads only the raw rows
+  since the last stored date or the run date, whichever is earlier, less
+  ``days`` days, so missed nights are made up for.  It continues every change series from the last
   stored row before the cutoff, and replaces whole dates, so the store always
   equals a full rebuild.  When the ticker keys change it falls back to a full
   refresh, because stored facts point at those keys.
@@ -202,18 +203,32 @@ def _last_before(df: DataFrame, first_id: int, partition: list[str], value: str)
     return before.orderBy(F.col("date_id").desc()).limit(1).select("date_id", value)
 
 
+def _last_built_day(store: TableStore) -> dt.date | None:
+    """The last date that every raw-fed fact has rows for; None when one has none."""
+    last = [_read(store, n).agg(F.max("date_id")).first()[0] for n in ("fact_ticker_prices", "fact_daily_tickers_quantity")]
+    return None if None in last else dt.datetime.strptime(str(min(last)), "%Y%m%d").date()
+
+
 def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now: dt.datetime = DEFAULT_NOW,
-                        mode: str = "exact", days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Refresh the facts from the raw rows dated on or after ``as_of - days``; see the module notes."""
+                        mode: str = "exact", days: int = LOOKBACK_DAYS, first_new: dt.date | None = None) -> DataFrame:
+    """Refresh the facts from recent raw rows; see the module notes.
+
+    ``first_new`` is the earliest date with new raw rows, where the caller
+    knows it: an exact refresh then starts there at the latest.
+    """
     if mode not in ("exact", "literal"):
         raise ValueError(f"unknown refresh mode {mode!r}")
     if not is_built(store):
         return full_refresh(raw, store, now)
     ensure_dim_date(store)
     cutoff = as_of - dt.timedelta(days=days)
-    recent = raw.since(cutoff)
     if mode == "literal":
-        return _literal_refresh(raw, recent, store, cutoff, now)
+        return _literal_refresh(raw, raw.since(cutoff), store, cutoff, now)
+    built = _last_built_day(store)
+    if built is None:
+        return full_refresh(raw, store, now)
+    cutoff = min(cutoff, built - dt.timedelta(days=days), first_new or cutoff)
+    recent = raw.since(cutoff)
 
     tickers_new, changed = _tickers_with_recent(recent, store, now)
     if changed:
@@ -293,12 +308,13 @@ def backfill(raw: RawTables, store: TableStore, start: dt.date, end: dt.date,
         seed_q = _last_before(stored_q, lo, ["symbol_id"], "quantity")
         after_q = _first_after(stored_q, hi, ["symbol_id"], "quantity")
         holdings = M.daily_holdings(ranged.balance_scan, tickers)
-        rebuilt_q = M.fact_daily_tickers_quantity(holdings.unionByName(after_q), now, seed_q)
+        # Staged, since the two writes below change the tables that it is made from.
+        staging, rebuilt_q = store.staged(M.fact_daily_tickers_quantity(holdings.unionByName(after_q), now, seed_q),
+                                          "rebuilt-quantities")
         store.replace_range(rebuilt_q.filter(F.col("date_id").between(lo, hi)), "fact_daily_tickers_quantity",
                             FACT_PARTITION, lo, hi)
-        dependents = rebuilt_q.filter(F.col("date_id") > hi)
-        store.merge_upsert(dependents.join(after_q.select("symbol_id", "date_id"), ["symbol_id", "date_id"],
-                                           "left_semi"), "fact_daily_tickers_quantity", "id", FACT_PARTITION)
+        store.merge_upsert(rebuilt_q.filter(F.col("date_id") > hi), "fact_daily_tickers_quantity", "id", FACT_PARTITION)
+        store.remove_own(staging)
 
     _together(prices, quantities)
     in_range = F.col("date_id").between(lo, hi)

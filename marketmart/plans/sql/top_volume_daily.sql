@@ -7,7 +7,7 @@ WITH s AS (
            row_number() OVER (PARTITION BY symbol, CAST(timezone('UTC', "timestamp") AS DATE) ORDER BY "timestamp" DESC, quoteVolume DESC) AS rn
     FROM s
 ), r AS (
-    SELECT date, symbol, quoteVolume, quoteVolume / sum(quoteVolume) OVER (PARTITION BY date) AS share,
+    SELECT date, symbol, quoteVolume, quoteVolume / nullif(sum(quoteVolume) OVER (PARTITION BY date), 0) AS share,
            row_number() OVER (PARTITION BY date ORDER BY quoteVolume DESC, symbol) AS rank
     FROM d WHERE rn = 1
 )

@@ -165,7 +165,7 @@ def market_beta(spark: SparkSession, tables_dir: str, benchmark: str = BENCHMARK
     mart = Mart.build(spark, tables_dir, now)
     r = log_returns(mart)
     bench_ids = mart.tickers.filter(F.col("symbol") == benchmark).select(F.col("id").alias("symbol_id"))
-    bench = r.join(bench_ids, "symbol_id", "left_semi").select("date_id", F.col("r").alias("b"))
+    bench = r.join(bench_ids, "symbol_id", "left_semi").select("date_id", F.col("r").alias("b")).dropDuplicates(["date_id"])
     others = r.join(bench_ids, "symbol_id", "left_anti")
     paired = others.join(F.broadcast(bench), "date_id")
     g = paired.groupBy("symbol_id").agg(
@@ -174,7 +174,7 @@ def market_beta(spark: SparkSession, tables_dir: str, benchmark: str = BENCHMARK
     both = (F.col("_vb") != 0) & (F.col("_vr") != 0)
     return g.filter(F.col("days") >= min_days).select(
         "symbol_id", "days",
-        F.when(F.col("_vb") != 0, F.col("_cov") / F.col("_vb")).alias("beta"),
+        F.when(both, F.col("_cov") / F.col("_vb")).alias("beta"),
         F.when(both, F.col("_cov") / F.sqrt(F.col("_vr") * F.col("_vb"))).alias("correlation"))
 
 

@@ -61,6 +61,15 @@ def _value_schema(table: str) -> str:
     return "struct<" + ", ".join(f"`{n}`: string" for n, _ in ELEMENT_FIELDS[table]) + ">"
 
 
+#: A number as JSON writes it.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def _one_json_value(body: Column) -> Column:
+    """True when the text is a single JSON value with nothing after it; NULL when it is no JSON."""
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+
+
 def _as_double(text: Column) -> Column:
     return text.try_cast("double")
 
@@ -74,7 +83,7 @@ def _bad(text: Column, kind: str) -> Column:
     if kind == "text":
         return F.lit(False)
     d = _as_double(text)
-    ok = d.isNotNull() & _finite(d)
+    ok = text.rlike(_NUMBER) & d.isNotNull() & _finite(d)
     if kind == "integer":
         dec = text.try_cast("decimal(38,10)")
         ok = ok & dec.isNotNull() & (dec == F.floor(dec)) & dec.try_cast("long").isNotNull()
@@ -108,11 +117,11 @@ def _elements(table: str, body: Column) -> tuple[Column, Column]:
     if table == "account_snapshot":
         snap = F.from_json(body, "struct<snapshotVos: array<struct<data: struct<balances: array<string>>>>>")
         vos = snap["snapshotVos"]
-        last = F.try_element_at(vos, F.lit(-1))
-        elems = F.coalesce(last["data"]["balances"], F.array().cast("array<string>"))
-        return elems, vos.isNotNull()
+        balances = F.try_element_at(vos, F.lit(-1))["data"]["balances"]
+        parsed = vos.isNotNull() & ((F.size(vos) == 0) | balances.isNotNull())
+        return F.coalesce(balances, F.array().cast("array<string>")), F.coalesce(parsed & _one_json_value(body), F.lit(False))
     arr = F.from_json(body, "array<string>")
-    return arr, arr.isNotNull()
+    return arr, F.coalesce(arr.isNotNull() & _one_json_value(body), F.lit(False))
 
 
 def check_responses(responses: DataFrame, table: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """The model store: Parquet tables under one root folder.
 
-Writes always go through a staging copy first.  The staging write cuts the
-lineage (a model may be rebuilt from the very table it replaces) and holds a
-complete new version, so a failure while the stored table is being replaced
-leaves that version intact in the staging folder.  Partitioned tables are
+Writes always go through a staging copy first.  The stored table is touched
+only once the new rows exist in full, so a build that fails leaves it as it
+was, and a model may be rebuilt from the very table it replaces.  Partitioned tables are
 updated with dynamic partition overwrite, which only swaps the partitions
 that receive rows, at job commit.
 """
@@ -73,34 +72,35 @@ class TableStore:
         return staging, self.spark.read.parquet(staging).select(*df.columns)
 
     def by_partition(self, df: DataFrame, partition_by: str) -> DataFrame:
-        """One task per partition value, spread over the configured shuffle width.
+        """Rows of one partition value together, a large one split over several tasks."""
+        return df.hint("rebalance", partition_by)
 
-        The explicit count keeps adaptive execution from coalescing the write
-        into a few tasks that would each write many partition folders.
-        """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(n, partition_by)
+    def staged(self, df: DataFrame, name: str) -> tuple[str, DataFrame]:
+        """Write ``df`` to a new staging folder; returns the folder (for ``remove_own``) and the rows read from it."""
+        return self._stage(df, name)
+
+    def _write(self, staged: DataFrame, name: str, partition_by: str | None, mode: str = "static") -> None:
+        """Put rows that are staged in full in the place of the table (static) or of their partitions (dynamic)."""
+        writer = (self.by_partition(staged, partition_by) if partition_by else staged).write.mode("overwrite")
+        if partition_by:
+            writer = writer.option("partitionOverwriteMode", mode).partitionBy(partition_by)
+        writer.parquet(self.path(name))
 
-    def _reads_itself(self, df: DataFrame, name: str) -> bool:
-        target = self.path(name).split(":", 1)[-1].lstrip("/")
-        return any(target in f for f in df.inputFiles())
+    def _empty_partitions(self, name: str, partition_by: str, values: list, schema: StructType) -> None:
+        """Leave the given partitions of a table without rows."""
+        rest = StructType([f for f in schema.fields if f.name != partition_by])
+        for value in values:
+            none = self.spark.createDataFrame([], rest)
+            none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{partition_by}={value}")
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Replace a table with ``df``; rows it does not hold are gone.
 
-        A plan that reads the table it replaces is first written to a staging
-        folder, because an overwrite removes its own input.
+        The table stays as it is until ``df`` has been computed in full.
         """
-        staging = None
-        if self._reads_itself(df, name):
-            staging, df = self._stage(df, name)
-        if partition_by:
-            (self.by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy(partition_by).parquet(self.path(name)))
-        else:
-            df.write.mode("overwrite").parquet(self.path(name))
-        if staging:
-            self.remove_own(staging)
+        staging, staged = self._stage(df, name)
+        self._write(staged, name, partition_by)
+        self.remove_own(staging)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Replace only the ``partition_by`` partitions that ``df`` has rows for."""
@@ -108,16 +108,14 @@ class TableStore:
             self.replace(df, name, partition_by)
             return
         staging, staged = self._stage(df, name)
-        (self.by_partition(staged, partition_by).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
+        self._write(staged, name, partition_by, "dynamic")
         self.remove_own(staging)
 
     def replace_range(self, df: DataFrame, name: str, partition_by: str, first, last=None) -> None:
         """Replace every stored row whose ``partition_by`` lies in [first, last] with ``df``.
 
-        Only the partitions in the range are rewritten.  A stored partition in
-        the range for which ``df`` has no rows must disappear; dynamic partition
-        overwrite cannot express that, so then the table is rewritten whole.
+        Only the partitions in the range are rewritten; one for which ``df`` has
+        no rows is emptied.
         """
         if not self.exists(name):
             self.replace(df, name, partition_by)
@@ -127,12 +125,9 @@ class TableStore:
         staging, staged = self._stage(df, name)
         stored = self.read(name, staged.schema).select(partition_by).filter(in_range).distinct()
         emptied = stored.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
-        if emptied.limit(1).count() > 0:
-            kept = self.read(name, staged.schema).filter(~in_range)
-            self.replace(kept.unionByName(staged), name, partition_by)
-        else:
-            (self.by_partition(staged, partition_by).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(self.path(name)))
+        values = [r[0] for r in emptied.collect()]
+        self._write(staged, name, partition_by, "dynamic")
+        self._empty_partitions(name, partition_by, values, staged.schema)
         self.remove_own(staging)
 
     def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
@@ -169,8 +164,11 @@ class TableStore:
             if not touched:
                 return
             kept = stored.filter(F.col(partition_by).isin(touched)).join(update_keys, keys, "left_anti")
-            merged = kept.select(*staged.columns).unionByName(staged)
-            self.overwrite_partitions(merged, name, partition_by)
+            merged_at, merged = self._stage(kept.select(*staged.columns).unionByName(staged), name)
+            filled = {r[0] for r in merged.select(partition_by).distinct().collect()}
+            self._write(merged, name, partition_by, "dynamic")
+            self._empty_partitions(name, partition_by, [v for v in touched if v not in filled], staged.schema)
+            self.remove_own(merged_at)
         finally:
             self.remove_own(staging)
 
@@ -191,8 +189,9 @@ class TableStore:
             return False
         stored = self.stored_columns(name)
         have = {f.name: f.dataType for f in stored.fields}
-        want = {f.name: f.dataType for f in schema.fields}
-        if have == want:
+        # The partition column lives in folder names, which carry no type.
+        typed = lambda fields: {f.name: None if f.name == partition_by else f.dataType for f in fields}
+        if typed(stored.fields) == typed(schema.fields):
             return False
         df = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
         cols = [(F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)

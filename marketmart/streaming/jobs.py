@@ -4,28 +4,26 @@ Every job reads its table as a file stream (any split into files, restarted
 from its checkpoint at will) and drains it with an ``availableNow`` trigger
 by default; a long-running deployment passes a processing-time trigger.
 
-Retried inserts share an id.  They are dropped with
-``dropDuplicatesWithinWatermark`` keyed on the id, with the watermark on the
-arrival time (the micro-batch time) rather than on the event time: copies
-arrive within a few days of each other, so the de-duplication state stays
-bounded, and rows with an old event time (late or clock-reset rows) are
+Retried inserts share an id and an event time.  Each micro-batch is held
+against the stored rows of its days, so a copy is dropped however late it
+arrives, no state grows with the stream, and rows with an old event time are
 never dropped as late.
 
-Aggregating jobs keep their running aggregates in the state store (update
-mode) and upsert each micro-batch's changed keys into a table; the
-aggregates are absolute values, so replaying a micro-batch after a failure
+Aggregating jobs keep the distinct rows and rebuild the days that a
+micro-batch touches from them, so replaying a micro-batch after a failure
 writes the same rows again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from marketmart.functions.columns import utc_date
+from marketmart.functions.columns import exact_mean, utc_date
 from marketmart.plans import refresh as R
 from marketmart.plans.ingest import ingest
 from marketmart.plans.market import hourly_bars
@@ -35,8 +33,8 @@ from marketmart.sources.raw import table_path
 from marketmart.sources.schemas import RAW_SCHEMAS
 from marketmart.sources.store import TableStore
 
-# Copies of one insert arrive within this delay of each other.
-COPY_DELAY = "4 days"
+# The partition of stored rows: their UTC day, and this one for rows without a time.
+DAY, NO_DAY = "stored_day", dt.date(1970, 1, 1)
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,10 +48,16 @@ def stream_table(spark: SparkSession, source: str, name: str, max_files_per_trig
     return reader.parquet(path)
 
 
-def drop_copies(stream: DataFrame, key: str = "id", delay: str = COPY_DELAY) -> DataFrame:
-    """Drop rows whose ``key`` was seen within ``delay`` of arrival; late event times are kept."""
-    return (stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
-            .dropDuplicatesWithinWatermark([key]).drop("_arrival"))
+def store_new_rows(store: TableStore, name: str, batch: DataFrame, key: str = "id", time: str = "timestamp") -> DataFrame:
+    """Append the rows of ``batch`` whose ``key`` is not stored yet; returns all stored rows of the batch's days."""
+    rows = batch.withColumn(DAY, F.coalesce(utc_date(time), F.lit(NO_DAY)))
+    schema = StructType([*batch.schema.fields, StructField(DAY, DateType())])
+    days = F.col(DAY).isin([r[0] for r in rows.select(DAY).distinct().collect()])
+    new = rows.dropDuplicates([key])
+    if store.exists(name):
+        new = new.join(store.read(name, schema).filter(days).select(key), key, "left_anti").select(*rows.columns)
+    store.append(store.by_partition(new, DAY), name, DAY)
+    return store.read(name, schema).filter(days)
 
 
 def _run(query_builder, checkpoint: str, trigger: dict | None):
@@ -69,6 +73,14 @@ def _upsert_batches(store: TableStore, name: str, keys: list[str], finish: Calla
     return write
 
 
+def _daily_batches(store: TableStore, source_name: str, name: str, summarise: Callable[[DataFrame], DataFrame],
+                   key: str = "id", time: str = "timestamp"):
+    """Keep the distinct rows of a stream, and a table of summaries rebuilt for the days that a batch touches."""
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        store.overwrite_partitions(summarise(store_new_rows(store, source_name, batch, key, time)), name, DAY)
+    return write
+
+
 def _paths(spark: SparkSession, out_root: str | None, purpose: str) -> tuple[str, str]:
     root = out_root or new_run_dir(spark, purpose)
     return root, f"{root}/_checkpoint"
@@ -76,11 +88,12 @@ def _paths(spark: SparkSession, out_root: str | None, purpose: str) -> tuple[str
 
 def stream_dedupe_ticker_prices(spark: SparkSession, source: str, out_root: str | None = None,
                                 max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Append every distinct price row once to a Parquet folder (an exactly-once file sink)."""
+    """Store every distinct price row once."""
     root, ck = _paths(spark, out_root, "dedupe-prices")
-    rows = drop_copies(stream_table(spark, source, "ticker_prices", max_files_per_trigger))
-    _run(rows.writeStream.format("parquet").option("path", f"{root}/ticker_prices").outputMode("append"), ck, trigger)
-    return spark.read.schema(RAW_SCHEMAS["ticker_prices"]).parquet(f"{root}/ticker_prices")
+    store = TableStore(spark, root)
+    rows = stream_table(spark, source, "ticker_prices", max_files_per_trigger)
+    _run(rows.writeStream.foreachBatch(lambda batch, _: store_new_rows(store, "ticker_prices", batch)), ck, trigger)
+    return store.read("ticker_prices", RAW_SCHEMAS["ticker_prices"])
 
 
 def stream_latest_prices(spark: SparkSession, source: str, out_root: str | None = None,
@@ -102,17 +115,16 @@ def stream_latest_prices(spark: SparkSession, source: str, out_root: str | None
 
 def stream_hourly_price_bars(spark: SparkSession, source: str, out_root: str | None = None,
                              max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Hourly OHLC bars from the streaming feed; a late row revises its bar, which is upserted again."""
+    """Hourly OHLC bars from the streaming feed; a late row revises its bar."""
     root, ck = _paths(spark, out_root, "hourly-bars")
-    rows = drop_copies(stream_table(spark, source, "ticker_prices", max_files_per_trigger)).filter(
-        F.col("symbol").isNotNull() & F.col("price").isNotNull())
     store = TableStore(spark, root)
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.withColumn("day", F.to_date("hour_start"))
+    def bars(rows: DataFrame) -> DataFrame:
+        return (hourly_bars(rows.filter(F.col("symbol").isNotNull() & F.col("price").isNotNull()))
+                .withColumn(DAY, F.coalesce(F.to_date("hour_start"), F.lit(NO_DAY))))
 
-    _run(hourly_bars(rows).writeStream.outputMode("update")
-         .foreachBatch(_upsert_batches(store, "hourly_bars", ["symbol", "hour_start"], finish, "day")), ck, trigger)
+    _run(stream_table(spark, source, "ticker_prices", max_files_per_trigger).writeStream
+         .foreachBatch(_daily_batches(store, "ticker_prices", "hourly_bars", bars)), ck, trigger)
     return store.read("hourly_bars", StructType.fromDDL(
         "symbol string, hour_start timestamp, open double, high double, low double, close double, ticks bigint"))
 
@@ -121,20 +133,16 @@ def stream_daily_holdings(spark: SparkSession, source: str, out_root: str | None
                           max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Average daily holding per asset (mean free + mean locked over positive balances), kept current."""
     root, ck = _paths(spark, out_root, "daily-holdings")
-    rows = (drop_copies(stream_table(spark, source, "account_snapshot", max_files_per_trigger))
-            .filter(F.col("asset").isNotNull() & ((F.col("free") > 0) | (F.col("locked") > 0))))
-    sums = rows.groupBy("asset", utc_date("timestamp").alias("date")).agg(
-        F.sum(F.col("free").cast("decimal(38,8)")).alias("sf"), F.count("free").alias("nf"),
-        F.sum(F.col("locked").cast("decimal(38,8)")).alias("sl"), F.count("locked").alias("nl"),
-        F.count(F.lit(1)).alias("polls"))
     store = TableStore(spark, root)
 
-    def finish(b: DataFrame) -> DataFrame:
-        q = F.col("sf").cast("double") / F.col("nf") + F.col("sl").cast("double") / F.col("nl")
-        return b.select("asset", "date", q.alias("quantity"), "polls")
+    def holdings(rows: DataFrame) -> DataFrame:
+        held = rows.filter(F.col("asset").isNotNull() & ((F.col("free") > 0) | (F.col("locked") > 0)))
+        return (held.groupBy("asset", utc_date("timestamp").alias("date"))
+                .agg((exact_mean("free") + exact_mean("locked")).alias("quantity"), F.count(F.lit(1)).alias("polls"))
+                .withColumn(DAY, F.coalesce("date", F.lit(NO_DAY))))
 
-    _run(sums.writeStream.outputMode("update")
-         .foreachBatch(_upsert_batches(store, "daily_holdings", ["asset", "date"], finish)), ck, trigger)
+    _run(stream_table(spark, source, "account_snapshot", max_files_per_trigger).writeStream
+         .foreachBatch(_daily_batches(store, "account_snapshot", "daily_holdings", holdings)), ck, trigger)
     return store.read("daily_holdings", StructType.fromDDL("asset string, date date, quantity double, polls bigint"))
 
 
@@ -142,10 +150,13 @@ def stream_response_status(spark: SparkSession, source: str, out_root: str | Non
                            max_files_per_trigger: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Responses by day, endpoint and status, kept current; a response delivered twice counts once."""
     root, ck = _paths(spark, out_root, "response-status")
-    rows = drop_copies(stream_table(spark, source, "landed_responses", max_files_per_trigger), "response_id")
     store = TableStore(spark, root)
-    _run(status_counts(rows).writeStream.outputMode("update")
-         .foreachBatch(_upsert_batches(store, "response_status", ["date", "endpoint", "status"], lambda b: b)),
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return status_counts(rows).withColumn(DAY, F.coalesce("date", F.lit(NO_DAY)))
+
+    _run(stream_table(spark, source, "landed_responses", max_files_per_trigger).writeStream
+         .foreachBatch(_daily_batches(store, "landed_responses", "response_status", counts, "response_id", "fetched_at")),
          ck, trigger)
     return store.read("response_status", StructType.fromDDL(
         "date date, endpoint string, status int, responses bigint, bad_schedule bigint, null_body bigint"))
@@ -162,10 +173,11 @@ def stream_ingest_responses(spark: SparkSession, source: str, out_root: str | No
     root, ck = _paths(spark, out_root, "stream-ingest")
     store = TableStore(spark, f"{root}/raw")
     reports = TableStore(spark, f"{root}/reports")
-    responses = drop_copies(stream_table(spark, source, "landed_responses", max_files_per_trigger), "response_id")
+    responses = stream_table(spark, source, "landed_responses", max_files_per_trigger)
 
     def batch(b: DataFrame, _batch_id: int) -> None:
-        ingest(spark, b, store, before_commit=lambda rep: reports.insert_new(rep, "ingest_report", "response_id"),
+        # A response's rows have ids of their own, so one delivered again later adds nothing.
+        ingest(spark, b.dropDuplicates(["response_id"]), store, before_commit=lambda rep: reports.insert_new(rep, "ingest_report", "response_id"),
                keep_staged=False)
 
     _run(responses.writeStream.foreachBatch(batch), ck, trigger)
@@ -177,22 +189,22 @@ def stream_refresh_marts(spark: SparkSession, source: str, out_root: str | None
                          max_files_per_trigger: int | None = None, trigger: dict | None = None,
                          now=R.DEFAULT_NOW) -> DataFrame:
     """Keep the mart current from streaming responses: each micro-batch is ingested into the raw
-    tables, then the exact incremental refresh revises the days in the lookback before the batch's
-    latest fetch date (a full build on the first batch).  The name seed is read from ``source``;
+    tables, then the exact incremental refresh revises the days from the batch's first fetch date or the
+    lookback on, whichever is earlier (a full build on the first batch).  The name seed is read from ``source``;
     ``now`` is the run time stamped on rebuilt rows."""
     root, ck = _paths(spark, out_root, "stream-refresh")
     raw_store, mart = TableStore(spark, f"{root}/raw"), TableStore(spark, f"{root}/mart")
     names = spark.read.schema(RAW_SCHEMAS["name_mapping"]).parquet(table_path(source, "name_mapping"))
     R.load_seed(names, mart)
-    responses = drop_copies(stream_table(spark, source, "landed_responses", max_files_per_trigger), "response_id")
+    responses = stream_table(spark, source, "landed_responses", max_files_per_trigger)
 
     def batch(b: DataFrame, _batch_id: int) -> None:
-        ingest(spark, b, raw_store, keep_staged=False)
-        last = b.agg(F.max(utc_date("fetched_at"))).first()[0]
+        ingest(spark, b.dropDuplicates(["response_id"]), raw_store, keep_staged=False)
+        first, last = b.agg(F.min(utc_date("fetched_at")), F.max(utc_date("fetched_at"))).first()
         if last is None:
             return
         raw = R.RawTables.from_store(spark, raw_store, mart.read("name_mapping"))
-        R.incremental_refresh(raw, mart, last, now)
+        R.incremental_refresh(raw, mart, last, now, first_new=first)
 
     _run(responses.writeStream.foreachBatch(batch), ck, trigger)
     return mart.read("fact_daily_account_value", R.MODEL_SCHEMAS["fact_daily_account_value"])
