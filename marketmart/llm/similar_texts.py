@@ -6,9 +6,9 @@ group holds.
 1.  A document's *head* is the part of its shingles with the least digests.  Two
     linked documents share a known number of shingles of their heads, so a
     document that shares fewer with all others together has no link.
-2.  The rest are put in order of their least digests, which brings near copies
-    together, and cut into groups.  The union of a group's heads is its line in
-    the token-group matrix.
+2.  The rest are put in order of the most common shingle of their heads, which
+    brings near copies together, and cut into groups of equal size.  The union
+    of a group's heads is its line in the token-group matrix.
 3.  A document is held against a group's line.  Only where the overlap reaches
     the number that a link needs is the group opened for it, and its members are
     compared exactly.
@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm import recurrence
-from marketmart.llm.common import stage
+from marketmart.llm.common import running_total, stage
 from marketmart.llm.components import components
 from marketmart.llm.wordhash import hashed_windows, hashed_words, text_slices, words_left
 
 #: Documents in a group, as a power of two.
-GROUP_BITS = 8
+GROUP_BITS = 9
 #: Distinct shingles compared at a time.
 COLUMNS = 8192
 
@@ -160,16 +160,36 @@ def _links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
-def _open_groups(members: DataFrame, percent: int) -> DataFrame:
-    """The links among grouped members, as a forest for each pair of groups opened."""
-    tokens = members.select("text_key", "needed", "grp", F.explode("head").alias("token"))
-    matrix = tokens.groupBy("token", "grp").agg(F.lit(1)).select("token", F.col("grp").alias("other"))
+def _grouped(sets: DataFrame) -> DataFrame:
+    """The heads' shingles that two documents or more hold, as (text_key, needed, token, grp), without documents that hold too few.
+
+    The order needs one light row per document.  A document's place in it is a
+    running total over ranges, and a common shingle's documents fill several.
+    """
+    tokens = sets.select("text_key", "needed", F.explode("head").alias("token"))
+    common = tokens.groupBy("token").agg(F.count("text_key").alias("holders")).filter("holders > 1")
+    tokens = stage(tokens.join(common, "token"), "tokens")
+    # The count in the upper bits, so the greatest value names the most common shingle.
+    value = F.shiftleft(F.least("holders", F.lit(2**22)), 40) + F.shiftrightunsigned("token", 24)
+    docs = (tokens.groupBy("text_key", "needed").agg(F.count("token").alias("shared"), F.max(value).alias("top"))
+            .filter("shared >= needed").withColumn("place", F.xxhash64("top")).withColumn("all", F.lit(0)))
+    ranges = F.least(F.lit(4096), F.shiftright("top", 40 + 16) + 1)
+    docs = docs.withColumn("range", F.shiftrightunsigned("place", 50) * 4096 + F.pmod(F.col("text_key"), ranges))
+    numbered = running_total(docs, "all", "range", ["place", "text_key"], F.lit(1), "number")
+    groups = stage(numbered.select("text_key", F.shiftright("number", GROUP_BITS).alias("grp")), "groups")
+    return tokens.join(groups, "text_key").select("text_key", "needed", "token", "grp")
+
+
+def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """The links among documents, as a forest for each pair of groups opened."""
+    tokens = stage(_grouped(sets), "grouped")
+    matrix = tokens.select("token", F.col("grp").alias("other")).distinct()
     overlap = (tokens.join(matrix, "token").filter("grp != other")
                .groupBy("text_key", "grp", "other", "needed").agg(F.count("token").alias("shared")))
     opened = (overlap.filter("shared >= needed")
               .select("text_key", F.least("grp", "other").alias("one"), F.greatest("grp", "other").alias("two"))
-              .union(members.select("text_key", "grp", F.col("grp"))))
-    return (opened.join(members.select("text_key", "shingles"), "text_key")
+              .union(tokens.select("text_key", "grp", F.col("grp")).distinct()))
+    return (opened.join(sets.select("text_key", "shingles"), "text_key")
             .groupBy("one", "two").applyInPandas(_links(percent), "a long, b long"))
 
 
@@ -195,10 +215,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
               .select(F.col("text_key").alias("key"), "first_id"))
     one_each = (texts.join(likely, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
                 .select("text_key", "text").mapInArrow(_members(shingle, percent), "text_key long, needed long, shingles binary, head array<long>"))
-    order = [F.get("head", F.lit(0)), F.get("head", F.lit(1)), F.col("text_key")]
-    ordered = one_each.repartitionByRange(*order).sortWithinPartitions(*order)
-    members = stage(ordered.withColumn("grp", F.shiftright(F.monotonically_increasing_id(), GROUP_BITS)), "members")
-    together = components(_open_groups(members, percent))
+    together = components(_open_groups(stage(one_each, "sets"), percent))
     named = (together.join(first, F.col("node") == F.col("text_key"))
              .select("node", "component", "first_id"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
