@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from marketmart.llm.vector_blocks import BLOCK_ROWS, QUERY_ROWS, best, matrix, search_blocks, usable
 
 #: Rows between two updates of a query's threshold, and terms probed at a time.
-STEP_ROWS = 2048
-STEP_TERMS = 8
+STEP_ROWS = 4096
+STEP_TERMS = 16
 
 
 def _max_score(query: np.ndarray, own: int, ids: np.ndarray, postings: np.ndarray, top: np.ndarray, low: np.ndarray, k: int):
@@ -30,12 +30,13 @@ def _max_score(query: np.ndarray, own: int, ids: np.ndarray, postings: np.ndarra
     kept_ids, kept = np.empty(0, ids.dtype), np.empty(0, postings.dtype)
     for begin in range(0, len(ids), STEP_ROWS):
         threshold = kept.min() if len(kept) == k else None
-        rows = np.arange(begin, min(begin + STEP_ROWS, len(ids)))
-        rows = rows[ids[rows] != own]
+        step = slice(begin, begin + STEP_ROWS)
         # The longest run of small bounds that stays below the threshold is non-essential.
         split = 0 if threshold is None else int(np.argmax(np.append(reach >= threshold, True)))
         split = min(max(split - 1, 0), len(terms))
-        score = query[terms[split:]] @ postings[terms[split:]][:, rows]
+        score = query[terms[split:]] @ postings[terms[split:], step] if split else query @ postings[:, step]
+        others = ids[step] != own
+        rows, score = np.flatnonzero(others) + begin, score[others]
         while split and len(rows):
             able = score + reach[split] >= threshold
             rows, score = rows[able], score[able]
@@ -70,7 +71,10 @@ def top_scores(vectors: DataFrame, scale: int = 64, every: int = 20, k: int = 20
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         width = max([0, *map(len, asked["vector"]), *map(len, held["vector"])])
         questions, postings = matrix(asked["vector"], width), np.ascontiguousarray(matrix(held["vector"], width).T)
-        if np.abs(questions).max(initial=0) * np.abs(postings).max(initial=0) * max(width, 1) >= 2**53:  # doubles would round
+        most = np.abs(questions).max(initial=0) * np.abs(postings).max(initial=0) * max(width, 1)
+        if most < 2**24:  # floats hold every sum exactly
+            questions, postings = questions.astype(np.float32), postings.astype(np.float32)
+        elif most >= 2**53:  # even doubles would round
             whole = lambda rows: np.array([[*v, *[0] * (width - len(v))] for v in rows], np.int64).reshape(len(rows), width)
             questions, postings = whole(asked["vector"]), np.ascontiguousarray(whole(held["vector"]).T)
         ids = held["vec_id"].to_numpy()
