@@ -12,7 +12,7 @@ from marketmart.plans.market import price_feed_gaps, top_volume_daily
 from marketmart.sources.responses import BALANCE_ENDPOINT, PRICE_ENDPOINT, check_responses
 from marketmart.sources.schemas import RAW_SCHEMAS
 from marketmart.sources.store import TableStore
-from marketmart.streaming.jobs import stream_dedupe_ticker_prices, stream_hourly_price_bars
+from marketmart.streaming.jobs import stream_dedupe_ticker_prices, stream_hourly_price_bars, stream_refresh_marts
 from tests.conftest import assert_same_rows
 
 
@@ -88,3 +88,16 @@ def test_a_day_without_volume_has_no_shares(spark, scratch):
         "id": "a", "symbol": "VEXUSDQ", "quoteVolume": 0.0, "timestamp": dt.datetime(2024, 1, 1)}
     spark.createDataFrame([row], RAW_SCHEMAS["ticker_price_change"]).write.parquet(f"{scratch}/ticker_price_change.parquet")
     assert [r["share"] for r in top_volume_daily(spark, scratch).collect()] == [None]
+
+
+def test_a_stream_in_time_order_keeps_every_day(spark, sf0001, scratch):
+    names = spark.read.parquet(f"{sf0001}/name_mapping.parquet")
+    rows = spark.read.parquet(f"{sf0001}/landed_responses.parquet")
+    names.write.parquet(f"{scratch}/in/name_mapping.parquet")
+    for first, end in (("1900-01-01", "2024-01-25"), ("2024-01-25", "2024-02-25"), ("2024-02-25", "2100-01-01")):
+        part = rows.filter(F.col("fetched_at").between(F.lit(first).cast("timestamp"), F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")))
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in/landed_responses.parquet")
+        got = stream_refresh_marts(spark, f"{scratch}/in", f"{scratch}/out")
+    stored = R.RawTables.from_store(spark, TableStore(spark, f"{scratch}/out/raw"), names)
+    want = R.full_refresh(stored, TableStore(spark, f"{scratch}/full"))
+    assert_same_rows(got, want)
