@@ -13,8 +13,10 @@ conversation of any length is repaired in stretches of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,52 +64,76 @@ def _cheapest(roles: list[int], start: int) -> tuple[list[int], list[list[tuple
     return costs, steps
 
 
-def _role_numbers(roles: pd.Series) -> list[int]:
-    return [ROLES.index(r) if r in ROLES else -1 for r in roles.fillna("").str.strip().str.lower()]
+def _role_numbers(roles: list[str | None]) -> list[int]:
+    names = [(r or "").strip().lower() for r in roles]
+    return [ROLES.index(r) if r in ROLES else -1 for r in names]
 
 
-def _stretch_costs(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["turn", "role", "text"], na_position="last")
-    roles = _role_numbers(group["role"])
-    return pd.DataFrame({"conv_id": group["conv_id"].iloc[:1], "stretch": group["stretch"].iloc[:1],
-                         "costs": [[c for start in range(4) for c in _cheapest(roles, start)[0]]]})
+def _stretch_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        roles = [_role_numbers(r) for r in batch["roles"].to_pylist()]
+        costs = [[c for start in range(4) for c in _cheapest(r, start)[0]] for r in roles]
+        yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["stretch"], pa.array(costs, pa.list_(pa.int64()))],
+                                         names=["conv_id", "stretch", "costs"])
 
 
-def _borders(group: pd.DataFrame) -> pd.DataFrame:
+def _crossings(stretches: list[list[int]]) -> list[dict[str, int]]:
     """The roles at which the cheapest repair of a conversation enters and leaves each of its stretches."""
-    group = group.sort_values("stretch", na_position="last")
     total, back = np.array([_NEVER] * 3 + [0]), []
-    for costs in group["costs"]:
+    for costs in stretches:
         ways = total[:, None] + np.array(costs).reshape(4, 4)
         back.append(ways.argmin(axis=0))
         total = ways.min(axis=0)
-    leave, enter = [int(total.argmin())], []
+    state, found = int(total.argmin()), []
     for way in reversed(back):
-        enter.append(int(way[leave[-1]]))
-        leave.append(enter[-1])
-    return group.assign(enter=enter[::-1], leave=leave[:-1][::-1])[["conv_id", "stretch", "enter", "leave"]]
+        found.append({"enter": int(way[state]), "leave": state})
+        state = found[-1]["enter"]
+    return found[::-1]
+
 
+def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("enter", pa.int32()), ("leave", pa.int32())]))
+    for batch in batches:
+        found = [_crossings(c) for c in batch["costs"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["stretches"], pa.array(found, kind)],
+                                         names=["conv_id", "stretches", "borders"])
 
-def _rendered(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["turn", "role", "text"], na_position="last")
-    enter, state = int(group["enter"].iloc[0]), int(group["leave"].iloc[0])
-    costs, steps = _cheapest(_role_numbers(group["role"]), enter)
+
+def _render(roles: list[str | None], texts: list[str | None], enter: int | None, leave: int | None) -> tuple:
+    """A stretch's turns, rendered turns, cost, roles and text.  Without borders it is a whole conversation."""
+    costs, steps = _cheapest(_role_numbers(roles), START if enter is None else enter)
+    state = costs.index(min(costs)) if leave is None else leave
     total, path = costs[state], []
     for taken in reversed(steps):
         path.append(taken[state])
         state = taken[state][0]
     turns: list[tuple[int, list[str], bool]] = []
-    for (_, role, _, inserted, merged), text in zip(reversed(path), group["text"].fillna("")):
+    for (_, role, _, inserted, merged), text in zip(reversed(path), texts):
         turns += [(r, [""], False) for r in inserted]
         if merged and turns:
-            turns[-1][1].append(text)
+            turns[-1][1].append(text or "")
         else:
-            turns.append((role, [text], merged))
+            turns.append((role, [text or ""], merged))
     # A stretch that begins by merging goes on with the turn that the stretch before left open.
     parts = [("\n" if goes_on else f"<|{ROLES[role]}|>\n") + "\n".join(texts) for role, texts, goes_on in turns]
-    return pd.DataFrame({"conv_id": group["conv_id"].iloc[:1], "part": group["stretch"].iloc[:1], "n_turns": len(group),
-                         "n_rendered": sum(not t[2] for t in turns), "cost": total,
-                         "roles": [[ROLES[t[0]] for t in turns if not t[2]]], "rendered": "<|end|>\n".join(parts)})
+    shown = [ROLES[role] for role, _, goes_on in turns if not goes_on]
+    return len(roles), len(shown), total, shown, "<|end|>\n".join(parts)
+
+
+def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {"n_turns": pa.int64(), "n_rendered": pa.int64(), "cost": pa.int64(), "roles": pa.list_(pa.string()), "rendered": pa.string()}
+    for batch in batches:
+        rows = [_render(*row) for row in zip(*(batch[c].to_pylist() for c in ("roles", "texts", "enter", "leave")))]
+        columns = zip(*rows) if rows else [[]] * len(kinds)
+        yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["stretch"], *map(pa.array, columns, kinds.values())],
+                                         names=["conv_id", "part", *kinds])
+
+
+def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row for each stretch of a conversation, with its turns' ``columns`` as arrays in the order of the turns."""
+    keys = [k for c in ("turn", *columns) for k in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    turns = rows.groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list(F.struct(*keys))).alias("turns"))
+    return turns.select("conv_id", "stretch", *[F.col(f"turns.{c}").alias(f"{c}s") for c in columns])
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
@@ -124,10 +150,18 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """
     kind = dict(turns.dtypes)["conv_id"]
     rows = turns.select("conv_id", "turn", "role", "text", F.floor(F.col("turn") / STRETCH).cast("long").alias("stretch"))
-    costs = rows.select("conv_id", "turn", "role", "stretch", F.lit("").alias("text")).groupBy("conv_id", "stretch").applyInPandas(
+    # Only conversations of several stretches need to know where the repair crosses from one to the next.
+    several = (rows.groupBy("conv_id").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count_if(F.col("stretch").isNull()).alias("open"))
+               .filter("low < high OR (open > 0 AND low IS NOT NULL)").select(F.col("conv_id").alias("_conv")))
+    costs = _in_order(rows.join(several, F.col("conv_id").eqNullSafe(F.col("_conv")), "left_semi"), "role").mapInArrow(
         _stretch_costs, f"conv_id {kind}, stretch long, costs array<long>")
-    borders = stage(costs.groupBy("conv_id").applyInPandas(_borders, f"conv_id {kind}, stretch long, enter int, leave int"), "borders")
-    found = borders.select(F.col("conv_id").alias("_conv"), F.col("stretch").alias("_stretch"), "enter", "leave")
-    return (rows.join(found, F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("stretch").eqNullSafe(F.col("_stretch")))
-            .groupBy("conv_id", "stretch").applyInPandas(
-                _rendered, f"conv_id {kind}, part long, n_turns long, n_rendered long, cost long, roles array<string>, rendered string"))
+    parts = F.sort_array(F.collect_list(F.struct(F.col("stretch").isNull().alias("last"), "stretch", "costs")))
+    borders = (costs.groupBy("conv_id").agg(parts.alias("parts"))
+               .select("conv_id", F.col("parts.stretch").alias("stretches"), F.col("parts.costs").alias("costs"))
+               .mapInArrow(_borders, f"conv_id {kind}, stretches array<long>, borders array<struct<enter: int, leave: int>>")
+               .select(F.col("conv_id").alias("_conv"), F.explode(F.arrays_zip("stretches", "borders")).alias("at"))
+               .select("_conv", F.col("at.stretches").alias("_stretch"), "at.borders.enter", "at.borders.leave"))
+    return (_in_order(rows, "role", "text")
+            .join(stage(borders, "borders"), F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("stretch").eqNullSafe(F.col("_stretch")), "left")
+            .select("conv_id", "stretch", "roles", "texts", "enter", "leave")
+            .mapInArrow(_rendered, f"conv_id {kind}, part long, n_turns long, n_rendered long, cost long, roles array<string>, rendered string"))
