@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm import recurrence
@@ -193,17 +193,8 @@ def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("one", "two").applyInPandas(_links(percent), "a long, b long"))
 
 
-def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``: the smallest doc_id reachable by links.
-
-    Two documents are linked when their sets of ``shingle``-word shingles have a
-    Jaccard similarity of ``percent`` hundredths or more; upper and lower case
-    A-Z are the same.  Reads ``doc_id`` and ``text``; other columns play no part.
-    A text with fewer words counts as one shingle; a null text or one without
-    words has none and is alone.  Rows that repeat a document are linked.  A row
-    without doc_id links like any other, and is its own null component if alone.
-    An empty table gives an empty result.
-    """
+def _linked_texts(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's number of shingles, each distinct text that has any with its least doc_id, and the components of the linked ones."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = dict(docs.dtypes)["doc_id"]
     sizes = stage(texts.mapInArrow(_sizes(shingle, percent), f"doc_id {kind}, text_key long, n_shingles long, needed long"), "sizes")
@@ -218,6 +209,21 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     together = components(_open_groups(stage(one_each, "sets"), percent))
     named = (together.join(first, F.col("node") == F.col("text_key"))
              .select("node", "component", "first_id"))
+    return sizes, first, named
+
+
+def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``: the smallest doc_id reachable by links.
+
+    Two documents are linked when their sets of ``shingle``-word shingles have a
+    Jaccard similarity of ``percent`` hundredths or more; upper and lower case
+    A-Z are the same.  Reads ``doc_id`` and ``text``; other columns play no part.
+    A text with fewer words counts as one shingle; a null text or one without
+    words has none and is alone.  Rows that repeat a document are linked.  A row
+    without doc_id links like any other, and is its own null component if alone.
+    An empty table gives an empty result.
+    """
+    sizes, first, named = _linked_texts(docs, shingle, percent)
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = first.join(named.join(names, "component").select("node", "component_id"), F.col("text_key") == F.col("node"), "left").select(
         F.col("text_key").alias("class_key"), F.coalesce("component_id", "first_id").alias("component_id"))
@@ -225,6 +231,26 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def is_kept(own: Column, component: Column) -> Column:
-    """One document of each component stays: the one that names it."""
-    return own.eqNullSafe(component)
+def without_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with exactly one row of each component of similar_documents: the least doc_id's, null last, then by text key.
+
+    Components are told apart by their texts, so rows without doc_id lose their
+    copies too, and rows that repeat a document leave one.  Texts without words
+    are alone: they go only where a row repeats both doc_id and text.
+    """
+    sizes, first, named = _linked_texts(docs, shingle, percent)
+    named = stage(named, "linked")
+    chosen = (named.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "node")).alias("best"))
+              .select(F.col("best.node").alias("node")))
+    others = named.select("node").join(chosen, "node", "left_anti")
+    firsts = (first.join(others, F.col("text_key") == F.col("node"), "left_anti")
+              .select(F.col("text_key").alias("first_key"), "first_id"))
+    rows = sizes.groupBy("text_key", "doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.count("text_key").alias("times"))
+    kept = stage(rows.join(firsts, (F.col("text_key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
+                 .filter("n_shingles = 0 OR first_key IS NOT NULL")
+                 .select(F.col("text_key").alias("_key"), F.col("doc_id").alias("_id"),
+                         F.expr("times > 1 AND (n_shingles > 0 OR doc_id IS NOT NULL)").alias("_repeated")), "kept")
+    found = docs.join(kept, (F.xxhash64("text") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    # Only rows that stand more than once are dealt out by their key.
+    return (found.filter("NOT _repeated").union(found.filter("_repeated").dropDuplicates(["_key", "_id"]))
+            .select(*docs.columns))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketmart.llm import (
     chat,
     near_vectors,
@@ -85,6 +86,23 @@ def test_similar_documents(spark):
     assert similar_texts.similar_documents(documents(spark, [])).count() == 0
 
 
+def test_pipeline_keeps_one_of_each_text(spark, scratch):
+    """Made-up documents: a repeated row, copies without id, and one id for two texts."""
+    text = [" ".join(words(200 + i, 60)) for i in range(6)]
+    near = text[2] + " end"
+    rows = [(1, text[0]), (1, text[0]), (None, text[1]), (None, text[1]), (None, text[2]), (None, near), (7, text[3]), (None, text[3]),
+            (8, text[4]), (8, text[5]), (9, text[5]), (10, None), (10, None), (None, ""), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["doc_id"], r["text"]) for r in similar_texts.without_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text[0]), (None, text[1]), next(k for k in kept if k[1] in (text[2], near)), (7, text[3]),
+                                            (8, text[4]), (8, text[5]), (10, None), (None, ""), (None, "")], key=str)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    ids = corpus_pipeline.run(spark, scratch).select("doc_id", "text").distinct().collect()
+    left = {r["text"] for r in ids}
+    assert all(any(t.startswith(x[:40]) for x in left) for t in text), left
+
+
 def test_pieces_are_the_librarys(spark):
     import sentencepiece
 
