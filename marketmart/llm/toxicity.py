@@ -2,17 +2,20 @@
 
 A disguised word is read as the output of a noisy channel: letters are written
 as look-alike digits and signs, repeated, or set apart.  Its characters form a
-lattice of the letters they may stand for, and the path with the least cost
-under a character language model of the corpus is taken as the word meant.
-Words of plain letters have one path and stay as they are.  Restored words are
+lattice of the letters they may stand for, the places where a word may end, and
+the signs, blanks and repeats that may be left out.  The path with the least cost
+under a character language model of the corpus is taken as the words meant.
+Restored words are
 then weighed by how much more often toxic documents hold them or their stems.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -34,92 +37,137 @@ LEAST_GAIN = 0.004
 
 #: What each sign may stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-SUBSTITUTED, DROPPED, SHORTENED = 1.0, 2.5, 0.5
-_SYMBOLS = 32
-_OTHER = 27
+SUBSTITUTED, DROPPED, SPLIT, REPEATED, KEPT = 1.0, 1.5, 1.5, 2.0, 6.0
+#: Characters that the language model looks back on, and the cost of looking back on one fewer.
+CONTEXT, FALLBACK = 4, 1.5
+#: Readings of a word's beginning that cost so much more than the best are given up.
+BEAM = 15.0
+#: Longer tokens are restored at once: the search for likely ones takes time that grows with the square of the length.
+SEARCHED = 200
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-_DISGUISED = re.compile(r"[^\W\d_].*[\d\W_]|[\d\W_].*[^\W\d_]|([^\W\d_])\1\1")
-_SPACED = re.compile(r"(?<!\S)(?:[^\s] ){3,}[^\s](?!\S)")
-_SINGLE = frozenset("abcdefghijklmnopqrstuvwxyz" + "".join(LOOKALIKES))
-
-
-def _codes() -> np.ndarray:
-    """Bytes as 32 symbols: the end of a word, 26 letters, other signs, digits, and parts of longer characters."""
-    codes = np.full(256, _OTHER, np.int32)
-    codes[[0x20, *range(0x09, 0x0E)]] = 0
-    for i in range(26):
-        codes[[65 + i, 97 + i]] = i + 1
-    codes[48:58], codes[128:192], codes[192:224], codes[224:] = 28, 29, 30, 31
-    return codes
-
-
-_CODE = _codes()
-
+_DOUBLED = re.compile(r"(.)\1")
+_SPACED = re.compile(r"(?<!\S)[\"'(]*\S(?:\s+\S){2,}[.,;:?!\"')]*(?!\S)")
+_LETTER = re.compile(r"[^\W\d_]")
+_QUOTES = ".,;:?\"'()"
+
+
+def _runs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a text, each with up to CONTEXT before it in its word, and how often each such run stands there."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    symbols = np.flatnonzero(np.bincount(codes))
+    symbols = np.array([0, 32, *(s for s in symbols.tolist() if chr(s).isalnum())], np.uint32)
+    if len(symbols) ** (CONTEXT + 1) >= 2**63:
+        raise OverflowError
+    number = np.ones(int(codes.max()) + 1, np.int64)  # all that is no letter or digit ends a word
+    number[symbols[2:]] = np.arange(2, len(symbols))
+    line = number[codes]
+    line = line[np.concatenate([[True], (line[1:] > 1) | (line[:-1] > 1)])]
+    keys, inside = line[1:].copy(), np.ones(len(line) - 1, bool)
+    for back in range(1, CONTEXT + 1):
+        before = np.concatenate([np.zeros(back - 1, np.int64), line[:-back]])[:len(keys)]
+        keys += np.where(inside, before, 0) * len(symbols) ** back
+        inside &= before > 1
+    keys, times = np.unique(keys, return_counts=True)
+    places = len(symbols) ** np.arange(CONTEXT, -1, -1)
+    return symbols[keys[:, None] // places % len(symbols)], times
+
+
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(text: str) -> Iterator[pa.RecordBatch]:
+        try:
+            runs, times = _runs(text)
+        except OverflowError:  # too many different characters for one number to hold a run of them
+            half = text.find(" ", len(text) // 2) if " " in text[len(text) // 2:] else len(text) // 2
+            yield from count(text[:half])
+            yield from count(text[half:])
+            return
+        runs = [run.lstrip("\0") for run in np.ascontiguousarray(runs).view(f"<U{CONTEXT + 1}")[:, 0].tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(runs, pa.string()), pa.array(times, pa.int64())], names=["run", "times"])
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_SYMBOLS**3, np.int64)
     for batch in batches:
         for begin, end in text_slices(batch["text"]):
-            text = " ".join(t or "" for t in batch["text"][begin:end].to_pylist())
-            code = _CODE[np.frombuffer(f"  {text} ".encode(), np.uint8)]
-            total += np.bincount((code[:-2] * _SYMBOLS + code[1:-1]) * _SYMBOLS + code[2:], minlength=len(total))
-    at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total[at])], names=["trigram", "times"])
-
-
-def character_costs(docs: DataFrame) -> np.ndarray:
-    """The cost of each symbol after two others, from all texts.  It has 32^3 entries at any size of the corpus."""
-    times = np.zeros(_SYMBOLS**3)
-    counts = docs.select("text").mapInArrow(_count_trigrams, "trigram long, times long").groupBy("trigram").agg(F.sum("times").alias("times"))
-    for row in counts.collect():
-        times[row["trigram"]] = row["times"]
-    times = times.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS) + 0.1
-    return -np.log(times / times.sum(axis=2, keepdims=True))
-
-
-def restore(word: str, costs: np.ndarray) -> str:
-    """The likeliest word behind a disguised one (lower case): Viterbi over the lattice of its characters."""
-    code = lambda c: int(_CODE[ord(c)]) if ord(c) < 128 else 30
-    runs = [(m[0][0], len(m[0])) for m in re.finditer(r"(.)\1*", word, re.S)]
-    # A state is the last two symbols; each keeps the cheapest way there.
-    best = {(0, 0): (0.0, "")}
-    for char, times in runs:
-        ways = [(char * times, 0.0)] if times < 3 else [(char, SHORTENED), (char * 2, SHORTENED)]
-        if char in LOOKALIKES:
-            ways += [(letter * n, SUBSTITUTED * n) for letter in LOOKALIKES[char] for n in {min(times, 2), 1}]
-        if not char.isalnum():
-            ways.append(("", DROPPED))
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (one, two), (cost, text) in best.items():
-            for letters, price in ways:
-                a, b, total = one, two, cost + price
-                for letter in letters:
-                    c = code(letter)
-                    total += costs[a, b, c] + (6.0 if not letter.isalpha() else 0.0)
-                    a, b = b, c
-                if (a, b) not in after or total < after[a, b][0]:
-                    after[a, b] = (total, text + letters)
-        best = after
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
-
-
-def _meant(token: str, costs: np.ndarray) -> str:
-    """A lower-case token without signs at its edges, restored if it looks disguised."""
-    plain = _EDGES.sub("", token)
-    if plain.isalpha() and not _DISGUISED.search(plain):
-        return plain
-    token = token.rstrip(".,;:?\"')") if len(token) < 40 else plain
-    return restore(token, costs) if len(token) < 40 and _DISGUISED.search(token) else plain
+            yield from count(" ".join(t or "" for t in batch["text"][begin:end].to_pylist()).lower())
+
+
+class Letters:
+    """What each character costs after those before it in a word; a blank begins and ends a word."""
+
+    def __init__(self, times: dict[str, int]):
+        self.times = times
+        self.total = 1 + sum(n for run, n in times.items() if len(run) == 1)
+
+    def cost(self, before: str, char: str) -> float:
+        price = 0.0
+        while before:
+            if times := self.times.get(before + char):
+                return price + math.log(self.times[before] / times)
+            before, price = before[1:], price + FALLBACK
+        return price + math.log(self.total / self.times.get(char, 1))
+
+
+def count_letters(docs: DataFrame) -> Letters:
+    """The language model of all texts' words, from the runs of characters that occur more than once."""
+    longest = docs.select("text").mapInArrow(_count_runs, "run string, times long").groupBy("run").agg(F.sum("times").alias("times"))
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.length("run")), lambda n: F.substring("run", F.length("run") - n + 1, n)))
+    runs = longest.select(ends.alias("run"), "times").groupBy("run").agg(F.sum("times").alias("times")).filter("times > 1")
+    found = runs.toArrow()
+    return Letters(dict(zip(found["run"].to_pylist(), found["times"].to_pylist())))
+
+
+@cache
+def _ways(char: str) -> list[tuple[str, float]]:
+    """What a character may stand for, with costs: letters, the end of a word (a blank), or nothing."""
+    if char.isspace():
+        return [("", 0.0), (" ", 0.0)]
+    ways = [(char, 0.0 if char.isalpha() else KEPT)] + [(letter, SUBSTITUTED) for letter in LOOKALIKES.get(char, "")]
+    return ways if char.isalnum() else [*ways, ("", DROPPED), (" ", SPLIT)]
+
+
+def restore(text: str, letters: Letters) -> str:
+    """The likeliest words behind a disguised one, or behind letters set apart (lower case): Viterbi over the lattice."""
+    # A state is the last characters of the word so far; each keeps the cheapest way there.
+    best: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}
+    for char in text:
+        after: dict[str, tuple[float, tuple | None]] = {}
+        for state, (cost, path) in best.items():
+            for letter, price in _ways(char):
+                steps = [(state, cost + price, path)]
+                if letter and not letter == state == " ":
+                    steps = [(" " if letter == " " else (state + letter)[-CONTEXT:], cost + price + letters.cost(state, letter), (path, letter))]
+                    if letter == state[-1]:
+                        steps.append((state, cost + price + REPEATED, path))
+                for new, total, way in steps:
+                    if new not in after or total < after[new][0]:
+                        after[new] = (total, way)
+        limit = min(cost for cost, _ in after.values()) + BEAM
+        best = {state: way for state, way in after.items() if way[0] <= limit}
+    path = min((cost + (letters.cost(state, " ") if state != " " else 0.0), state) for state, (cost, _) in best.items())[1]
+    path, found = best[path][1], []
+    while path:
+        path, letter = path
+        found.append(letter)
+    return "".join(reversed(found))
+
+
+def _meant(token: str, letters: Letters) -> list[str]:
+    """The words that a lower-case token or a run of letters set apart stands for, without signs at their edges."""
+    token = token.strip(_QUOTES)
+    if _LETTER.search(token) and (not token.isalpha() or _DOUBLED.search(token)):
+        token = restore(token, letters)
+    return [word for part in token.split() if (word := _EDGES.sub("", part))]
 
 
 def _tokens(text: str) -> set[str]:
-    """Distinct lower-case tokens; letters set apart by spaces are joined."""
+    """Distinct lower-case tokens, and the runs of letters set apart by blanks."""
     text = text.lower()
-    found = set(text.split())
-    if len(found & _SINGLE) >= 3:
-        found.update(m[0].replace(" ", "") for m in _SPACED.finditer(text))
-    return found
+    return {*text.split(), *(" ".join(m[0].split()) for m in _SPACED.finditer(text))}
+
+
+def _readable_as(stem: str) -> str:
+    """A pattern found in every token that may be restored to a word with this stem."""
+    kinds = ["[" + re.escape(c + "".join(k for k, v in LOOKALIKES.items() if c in v)) + "]" for c in stem]
+    return "".join(rf"{kind}(?:{kind}|[\W_])*" for kind in kinds[:-1]) + kinds[-1]
 
 
 def _stems(word: str) -> list[str]:
@@ -129,13 +177,15 @@ def _stems(word: str) -> list[str]:
 class Evidence:
     """Weights of words and stems, and a logistic scale for their sum."""
 
-    def __init__(self, costs: np.ndarray, texts: list[str], toxic: np.ndarray):
-        self.costs, self.weights, self.known = costs, {}, {}
+    def __init__(self, letters: Letters, texts: list[str], toxic: np.ndarray):
+        self.letters, self.weights, self.known = letters, {}, {}
+        self.likely = re.compile(r"(?!)")
         self.scale, self.base = 1.0, -2.0
         if toxic.all() or not toxic.any():
             self.base = float(np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5)))
             return
-        stems = [lambda t=t: {s for token in _tokens(t) for s in _stems(_meant(token, costs)) if token} for t in texts]
+        meant = cache(lambda token: _meant(token, letters))
+        stems = [lambda t=t: {s for token in _tokens(t) for word in meant(token) for s in _stems(word)} for t in texts]
         count = Counter(s for i in np.flatnonzero(toxic) for s in stems[i]())
         least = max(3, LEAST_SHARE * toxic.sum())
         holders: dict[str, list[int]] = {s: [] for s, n in count.items() if n >= least}
@@ -149,6 +199,8 @@ class Evidence:
                 negative.update(held)
         ratio = {s: (len(d) + 0.5) / toxic.sum() / ((negative[s] + 0.5) / (~toxic).sum()) for s, d in holders.items()}
         self._choose({s: np.array(d) for s, d in holders.items() if ratio[s] >= LEAST_RATIO}, ratio, len(texts), toxic.sum())
+        if self.weights:
+            self.likely = re.compile("|".join(sorted({_readable_as(s.lstrip("=")) for s in self.weights})))
         self._calibrate(np.array([self.sum(t) for t in texts]), toxic)
 
     def _choose(self, holders: dict[str, np.ndarray], ratio: dict[str, float], texts: int, toxic: int) -> None:
@@ -183,7 +235,8 @@ class Evidence:
         for token in _tokens(text):
             weight = self.known.get(token)
             if weight is None:
-                weight = self.known[token] = max((self.weights.get(s, 0.0) for s in _stems(_meant(token, self.costs))), default=0.0)
+                words = set(_meant(token, self.letters)) if len(token) > SEARCHED or self.likely.search(token) else ()
+                weight = self.known[token] = sum(max(self.weights.get(s, 0.0) for s in _stems(word)) for word in words)
             total += weight
         return min(total, 20.0)
 
@@ -198,7 +251,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Evidence:
     chance = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) / F.lit(1_000_000.0)
     chosen = labels.filter(chance < F.when(F.col("toxic") == 1, TRAINING_ROWS / max(1, counts.get(1, 0))).otherwise(TRAINING_ROWS / max(1, counts.get(0, 0))))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toPandas()
-    return Evidence(character_costs(docs), [t or "" for t in rows["text"]], rows["toxic"].to_numpy() == 1)
+    return Evidence(count_letters(docs), [t or "" for t in rows["text"]], rows["toxic"].to_numpy() == 1)
 
 
 def score(text: Column, evidence: Evidence) -> Column:

@@ -228,13 +228,22 @@ def test_toxicity_of_disguised_words(spark):
     docs, labels = _labelled(spark, texts, "toxic", [int(i % 4 == 0) for i in range(400)])
     evidence = toxicity.train(docs, labels)
     fresh = " ".join(words(999, 60))
-    for word in ("1d10t", "m0r0n!", "i d i o t", "i.d.i.o.t", "mooooron", "WORTHLESS"):
+    for word in ("1d10t", "m0r0n!", "i d i o t", "i.d.i.o.t", "mooooron", "WORTHLESS", "you are a m o r o n", "i  d  i  o  t", "idioot",
+                 "m o r o n,", "x" * 45 + "-1d10t"):
         assert evidence.score(f"{fresh} {word} {fresh}") >= 0.5, word
     scores = [r[0] for r in documents(spark, [fresh, "", None, "2024 1.5 a@b.c"]).select(toxicity.score(F.col("text"), evidence)).collect()]
     assert max(scores) < 0.5
     assert 0 <= toxicity.train(docs.limit(0), labels.limit(0)).score("x") <= 1
 
 
+def test_disguises_are_read_as_words(spark):
+    plain = "you are a moron and an idiot who said poop in a letter ; so stupid , très fatigué , un général idiot ; größer schön " * 5
+    letters = toxicity.count_letters(documents(spark, [plain]))
+    for written, words_meant in {"a m o r o n": "a moron", "m o r o n i d i o t": "moron idiot", "p o o p": "poop", "stuupid": "stupid",
+                                 "letter": "letter", "moron/1d1ot": "moron idiot", "g é n é r 4 l": "général", "f4t1gué": "fatigué", "größ3r": "größer"}.items():
+        assert toxicity.restore(written, letters) == words_meant
+
+
 def test_quality_of_lines(spark):
     def text(i):
         line = [w + ("###" if i % 3 == 0 else "") for w in words(i, 40)]
