@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.llm.common import stage
@@ -28,6 +28,8 @@ START = 3
 MERGE, RELABEL, INSERT = 1, 3, 2
 #: Turns in a stretch.
 STRETCH = 1000
+#: Turns of long conversations that are put in order together.
+ORDERED = 50_000
 _FOLLOWS = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 _NEVER = 10**12
 
@@ -136,6 +138,26 @@ def _in_order(rows: DataFrame, *columns: str) -> DataFrame:
     return turns.select("conv_id", "stretch", *[F.col(f"turns.{c}").alias(f"{c}s") for c in columns])
 
 
+def _stretches(turns: DataFrame, count: int) -> DataFrame:
+    """Long conversations' turns with ``stretch``: their place in the conversation, in units of STRETCH turns.
+
+    The turns are put in order over ranges of all that orders them, and rows that
+    are equal in all of it are split too, so no conversation and no repeated turn
+    fills a range.  The ranges' counts, one row each, are summed apart.
+    """
+    keys = ["conv_id", *[k for c in ("turn", "role", "text") for k in (F.col(c).isNull(), F.col(c))]]
+    ranges = max(8, count // ORDERED)
+    ordered = stage(turns.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(ranges, *keys, "_tie")
+                    .sortWithinPartitions(*keys).drop("_tie").withColumn("_place", F.monotonically_increasing_id()), "ordered-turns")
+    ordered = ordered.withColumn("_range", F.shiftright("_place", 33))
+    parts = ordered.groupBy("conv_id", "_range").agg(F.min("_place").alias("_from"), F.count("_place").alias("_turns"))
+    earlier = Window.partitionBy("conv_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("conv_id").alias("_conv"), F.col("_range").alias("_part"),
+                         (F.col("_from") - F.coalesce(F.sum("_turns").over(earlier), F.lit(0))).alias("_first"))
+    return (ordered.join(parts, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("_range") == F.col("_part")))
+            .withColumn("stretch", F.floor((F.col("_place") - F.col("_first")) / STRETCH).cast("long")).select(*turns.columns, "stretch"))
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Each conversation with its roles repaired, as one text: conv_id, part, n_turns, n_rendered, cost, roles, rendered.
 
@@ -145,23 +167,31 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     blanks around a role do not matter; a null or unknown role has to be
     relabelled.  A null text is empty.  Turns without conv_id form one
     conversation.  A conversation is one row, and one more for each further
-    STRETCH turn numbers: ``part`` numbers them (null: turns without number),
-    and their texts join up.  An empty table gives an empty result.
+    STRETCH turns: ``part`` numbers them from 0, and their texts join up.  An
+    empty table gives an empty result.
     """
     kind = dict(turns.dtypes)["conv_id"]
-    rows = turns.select("conv_id", "turn", "role", "text", F.floor(F.col("turn") / STRETCH).cast("long").alias("stretch"))
+    rows = turns.select("conv_id", "turn", "role", "text")
+    long = stage(rows.groupBy("conv_id").agg(F.count(F.lit(1)).alias("_turns")).filter(F.col("_turns") > STRETCH)
+                 .select(F.col("conv_id").alias("_conv"), "_turns"), "long-conversations")
+    count = long.agg(F.sum("_turns")).first()[0]
+    output = f"conv_id {kind}, part long, n_turns long, n_rendered long, cost long, roles array<string>, rendered string"
+    whole = F.lit(None).cast("int")
+    if not count:
+        return (_in_order(rows.withColumn("stretch", F.lit(0).cast("long")), "role", "text")
+                .select("*", whole.alias("enter"), whole.alias("leave")).mapInArrow(_rendered, output))
+    is_long = F.col("conv_id").eqNullSafe(F.col("_conv"))
+    short = rows.join(long, is_long, "left_anti").withColumn("stretch", F.lit(0).cast("long"))
     # Only conversations of several stretches need to know where the repair crosses from one to the next.
-    several = (rows.groupBy("conv_id").agg(F.min("stretch").alias("low"), F.max("stretch").alias("high"), F.count_if(F.col("stretch").isNull()).alias("open"))
-               .filter("low < high OR (open > 0 AND low IS NOT NULL)").select(F.col("conv_id").alias("_conv")))
-    costs = _in_order(rows.join(several, F.col("conv_id").eqNullSafe(F.col("_conv")), "left_semi"), "role").mapInArrow(
-        _stretch_costs, f"conv_id {kind}, stretch long, costs array<long>")
-    parts = F.sort_array(F.collect_list(F.struct(F.col("stretch").isNull().alias("last"), "stretch", "costs")))
+    cut = stage(_in_order(_stretches(rows.join(long, is_long, "left_semi"), count), "role", "text"), "stretches")
+    costs = cut.select("conv_id", "stretch", "roles").mapInArrow(_stretch_costs, f"conv_id {kind}, stretch long, costs array<long>")
+    parts = F.sort_array(F.collect_list(F.struct("stretch", "costs")))
     borders = (costs.groupBy("conv_id").agg(parts.alias("parts"))
                .select("conv_id", F.col("parts.stretch").alias("stretches"), F.col("parts.costs").alias("costs"))
                .mapInArrow(_borders, f"conv_id {kind}, stretches array<long>, borders array<struct<enter: int, leave: int>>")
                .select(F.col("conv_id").alias("_conv"), F.explode(F.arrays_zip("stretches", "borders")).alias("at"))
                .select("_conv", F.col("at.stretches").alias("_stretch"), "at.borders.enter", "at.borders.leave"))
-    return (_in_order(rows, "role", "text")
-            .join(stage(borders, "borders"), F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("stretch").eqNullSafe(F.col("_stretch")), "left")
-            .select("conv_id", "stretch", "roles", "texts", "enter", "leave")
-            .mapInArrow(_rendered, f"conv_id {kind}, part long, n_turns long, n_rendered long, cost long, roles array<string>, rendered string"))
+    crossed = (cut.join(stage(borders, "borders"), is_long & (F.col("stretch") == F.col("_stretch")))
+               .select("conv_id", "stretch", "roles", "texts", "enter", "leave"))
+    return (_in_order(short, "role", "text").select("*", whole.alias("enter"), whole.alias("leave"))
+            .union(crossed).mapInArrow(_rendered, output))

@@ -218,6 +218,24 @@ def test_chat_repair(spark, monkeypatch):
     assert (cost, parts) == (_least_cost(talks[-1]), 5)
 
 
+def test_long_conversations_are_cut_by_rows(spark, monkeypatch):
+    """Made-up turns without conv_id that share a number or have none, some of them equal."""
+    monkeypatch.setattr(chat, "STRETCH", 7)
+    monkeypatch.setattr(chat, "ORDERED", 5)
+    turns = ([(None, 0, "user", f"t{i % 40:02}") for i in range(60)] + [(None, None, "assistant", "same")] * 30
+             + [(5, i, ("user", "assistant")[i % 2], f"u{i}") for i in range(20)] + [(6, 0, "user", "x")])
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = chat.format_conversations(table).orderBy("conv_id", "part").collect()
+    assert [(r["conv_id"], r["part"], r["n_turns"]) for r in rows] == (
+        [(None, i, 7 if i < 12 else 6) for i in range(13)] + [(5, 0, 7), (5, 1, 7), (5, 2, 6), (6, 0, 1)])
+    monkeypatch.setattr(chat, "STRETCH", 1000)
+    for whole in chat.format_conversations(table).collect():
+        parts = [r for r in rows if r["conv_id"] == whole["conv_id"]]
+        assert whole["cost"] == sum(r["cost"] for r in parts)
+        texts = re.findall(r"\b(?:[tu]\d+|same|x)\b", " ".join(r["rendered"] for r in parts))
+        assert texts == re.findall(r"\b(?:[tu]\d+|same|x)\b", whole["rendered"])
+
+
 def _labelled(spark, texts, column, marks):
     return documents(spark, texts), spark.createDataFrame(list(enumerate(marks)), f"doc_id long, {column} int")
 
