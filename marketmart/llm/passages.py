@@ -1,13 +1,10 @@
 """Removing passages that occur more than once in a corpus.
 
-The passages are found as the deep nodes of a suffix tree over the words of all
-texts, built by prefixes of two lengths.  Short prefixes sort out nearly all
-suffixes: a passage of ``window`` words contains the same short prefix with the
-least digest wherever it stands, so only those anchors are compared, and where
-an anchor occurs once, no suffix around it can repeat.  The suffixes that are
-left are split by their first ``window`` words.  A prefix that two of them
-share is an internal node at that depth, and the runs of such suffixes are the
-maximal repeats.
+Digests of word windows are compared in two steps.  A passage of ``window`` words
+contains the same short run of words with the least digest wherever it stands, so
+only those anchors are compared first, and where an anchor occurs once, no passage
+around it can repeat.  The windows that are left are compared by the digest of all
+their words, and runs of repeated windows are the repeated passages.
 """
 
 from __future__ import annotations
