@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import chat, near_vectors, passages, pieces, quality, shards, similar_texts, source_mix, top_scores, toxicity
+from marketmart.llm import chat, exact_copies, near_vectors, passages, pieces, quality, shards, similar_texts, source_mix, top_scores, toxicity
 from marketmart.llm.common import read
 
 SHARDS = 24
@@ -64,6 +64,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return similar_texts.similar_documents(read(spark, tables, "documents"))
 
 
+def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and whether it is the row that stays: the largest doc_id."""
+    return exact_copies.equal_texts(read(spark, tables, "documents"), keep="largest")
+
+
 def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest embeddings found for every twentieth one."""
     return near_vectors.nearest_vectors(read(spark, tables, "embeddings"))
