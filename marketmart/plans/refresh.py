@@ -2,8 +2,9 @@
 
 * ``full_refresh`` rebuilds every model from all raw history (the weekly run).
 * ``incremental_refresh`` with ``mode='exact'`` (default) reads only the raw rows
-  since the last stored date or the run date, whichever is earlier, less
-  ``days`` days, so missed nights are made up for.  It continues every change series from the last
+  dated up to ``days`` days before the run date, or from the first row on that no
+  refresh has read yet, if that is earlier, so missed nights are made up for.  The
+  time up to which each raw table has been read is stored with the models.  It continues every change series from the last
   stored row before the cutoff, and replaces whole dates, so the store always
   equals a full rebuild.  When the ticker keys change it falls back to a full
   refresh, because stored facts point at those keys.
@@ -26,8 +27,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from marketmart.functions.columns import date_lit, ts_lit, utc_date
+from marketmart.functions.columns import CALENDAR_START, date_lit, ts_lit, utc_date
 from marketmart.plans import models as M
 from marketmart.sources.raw import distinct_rows, scan_table
 from marketmart.sources.schemas import MODEL_SCHEMAS, RAW_SCHEMAS
@@ -39,6 +41,10 @@ DEFAULT_NOW = dt.datetime(2024, 4, 1, 2, 0)
 LOOKBACK_DAYS = 3
 
 FACT_PARTITION = "date_id"
+RAW_FEEDS = ("ticker_prices", "ticker_price_change", "account_snapshot")
+# Stored with the models: the time of the latest row that refreshes have read of each raw table.
+READ_MARKS = "raw_rows_read"
+MARKS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("read_until", TimestampType())])
 
 
 @dataclass
@@ -62,7 +68,7 @@ class RawTables:
     def from_store(cls, spark: SparkSession, store: TableStore, names: DataFrame) -> "RawTables":
         """Raw tables kept in a store (as written by ingestion), with the given name seed."""
         scans = {}
-        for n in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
+        for n in RAW_FEEDS:
             scans[n] = store.read(n, RAW_SCHEMAS[n]) if store.exists(n) else spark.createDataFrame([], RAW_SCHEMAS[n])
         scans["name_mapping"] = names
         return cls(spark, scans)
@@ -156,12 +162,38 @@ def _together(*steps) -> None:
             f.result()
 
 
+def _unread(raw: RawTables, store: TableStore, now: dt.datetime) -> tuple[dt.date | None, DataFrame]:
+    """The date of the first raw row later than all that earlier refreshes have read, and how far this one reads.
+
+    Times outside the calendar or after ``now`` say nothing about what has been read.
+    """
+    marks = {}
+    if store.exists(READ_MARKS):
+        marks = {r["table_name"]: r["read_until"] for r in store.read(READ_MARKS, MARKS_SCHEMA).select(
+            "table_name", F.col("read_until").cast("string").alias("read_until")).collect()}
+    ts, parts = F.col("timestamp"), None
+    for name in RAW_FEEDS:
+        mark = F.greatest(ts_lit(CALENDAR_START), ts_lit(marks[name])) if marks.get(name) else ts_lit(CALENDAR_START)
+        later = ts >= mark if not marks.get(name) else ts > mark
+        row = raw.scan(name).filter(later).agg(F.min(ts).alias("first"), F.max(F.when(ts <= ts_lit(now), ts)).alias("last")).select(
+            F.lit(name).alias("table_name"), utc_date("first").alias("first"),
+            F.coalesce("last", ts_lit(marks[name]) if marks.get(name) else F.lit(None).cast("timestamp")).cast("string").alias("read_until"))
+        parts = row if parts is None else parts.unionByName(row)
+    found = parts.collect()
+    read = store.spark.createDataFrame([(r["table_name"], r["read_until"]) for r in found], "table_name string, read_until string")
+    return min((r["first"] for r in found if r["first"]), default=None), read.withColumn("read_until", F.col("read_until").cast("timestamp"))
+
+
 def full_refresh(raw: RawTables, store: TableStore, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Rebuild and replace every model table from all rows of ``raw``; returns the stored wallet fact.
 
     The two facts that depend only on the tickers are written concurrently.
+    What has been read is noted last: a build that was interrupted is followed by a full one.
     """
     ensure_dim_date(store)
+    if store.exists(READ_MARKS):
+        store.replace(store.spark.createDataFrame([], MARKS_SCHEMA), READ_MARKS)
+    _, read = _unread(raw, store, now)
     store.replace(M.dim_tickers(raw.price_scan, raw.names, now), "dim_tickers")
     tickers = _read(store, "dim_tickers")
     holdings = M.daily_holdings(raw.balance_scan, tickers)
@@ -173,6 +205,7 @@ def full_refresh(raw: RawTables, store: TableStore, now: dt.datetime = DEFAULT_N
     )
     wallet = wallet_from_store(store)
     store.replace(M.fact_daily_account_value(wallet, now), "fact_daily_account_value")
+    store.replace(read, READ_MARKS)
     return _read(store, "fact_daily_account_value")
 
 
@@ -203,12 +236,6 @@ def _last_before(df: DataFrame, first_id: int, partition: list[str], value: str)
     return before.orderBy(F.col("date_id").desc()).limit(1).select("date_id", value)
 
 
-def _last_built_day(store: TableStore) -> dt.date | None:
-    """The last date that every raw-fed fact has rows for; None when one has none."""
-    last = [_read(store, n).agg(F.max("date_id")).first()[0] for n in ("fact_ticker_prices", "fact_daily_tickers_quantity")]
-    return None if None in last else dt.datetime.strptime(str(min(last)), "%Y%m%d").date()
-
-
 def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now: dt.datetime = DEFAULT_NOW,
                         mode: str = "exact", days: int = LOOKBACK_DAYS, first_new: dt.date | None = None) -> DataFrame:
     """Refresh the facts from recent raw rows; see the module notes.
@@ -224,10 +251,10 @@ def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now:
     cutoff = as_of - dt.timedelta(days=days)
     if mode == "literal":
         return _literal_refresh(raw, raw.since(cutoff), store, cutoff, now)
-    built = _last_built_day(store)
-    if built is None:
+    if not store.exists(READ_MARKS) or store.read(READ_MARKS, MARKS_SCHEMA).isEmpty():
         return full_refresh(raw, store, now)
-    cutoff = min(cutoff, built - dt.timedelta(days=days), first_new or cutoff)
+    unread, read = _unread(raw, store, now)
+    cutoff = min(cutoff, unread or cutoff, first_new or cutoff)
     recent = raw.since(cutoff)
 
     tickers_new, changed = _tickers_with_recent(recent, store, now)
@@ -250,6 +277,7 @@ def incremental_refresh(raw: RawTables, store: TableStore, as_of: dt.date, now:
     seed_w = _last_before(stored_w, cut, [], "wallet_value")
     fresh_w = M.fact_daily_account_value(wallet_from_store(store, since_id=cut), now, seed_w)
     store.replace(stored_w.filter(F.col("date_id") < cut).unionByName(fresh_w), "fact_daily_account_value")
+    store.replace(read, READ_MARKS)
     return _read(store, "fact_daily_account_value")
 
 

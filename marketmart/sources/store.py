@@ -1,15 +1,18 @@
 """The model store: Parquet tables under one root folder.
 
-Writes always go through a staging copy first.  The stored table is touched
-only once the new rows exist in full, so a build that fails leaves it as it
-was, and a model may be rebuilt from the very table it replaces.  Partitioned tables are
-updated with dynamic partition overwrite, which only swaps the partitions
-that receive rows, at job commit.
+The stored table is touched only once the new rows exist in full, so a build
+that fails leaves it as it was, and a model may be rebuilt from the very table it
+replaces.  Partitioned tables, the large ones, are written once: dynamic
+partition overwrite swaps the partitions that receive rows at job commit.  A table
+without partitions is replaced from a staging copy, which stays behind if the
+run is interrupted; the next run that asks for the table finishes the replacement.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +51,18 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _next(self, name: str) -> str:
+        """Where the rows that replace an unpartitioned table are staged."""
+        return f"{self.root}/_staging/next-{name}"
+
     def exists(self, name: str) -> bool:
-        return self._exists(f"{self.path(name)}/_SUCCESS")
+        """Whether the table is stored in full, after finishing a replacement that was interrupted."""
+        if self._exists(f"{self.path(name)}/_SUCCESS"):
+            return True
+        if not self._exists(f"{self._next(name)}/_SUCCESS"):
+            return False
+        self.spark.read.parquet(self._next(name)).write.mode("overwrite").parquet(self.path(name))
+        return True
 
     # -- reads -------------------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -79,17 +92,24 @@ class TableStore:
         """Write ``df`` to a new staging folder; returns the folder (for ``remove_own``) and the rows read from it."""
         return self._stage(df, name)
 
-    def _write(self, staged: DataFrame, name: str, partition_by: str | None, mode: str = "static") -> None:
-        """Put rows that are staged in full in the place of the table (static) or of their partitions (dynamic)."""
-        writer = (self.by_partition(staged, partition_by) if partition_by else staged).write.mode("overwrite")
-        if partition_by:
-            writer = writer.option("partitionOverwriteMode", mode).partitionBy(partition_by)
-        writer.parquet(self.path(name))
-
-    def _empty_partitions(self, name: str, partition_by: str, values: list, schema: StructType) -> None:
-        """Leave the given partitions of a table without rows."""
-        rest = StructType([f for f in schema.fields if f.name != partition_by])
-        for value in values:
+    def _files(self, name: str, partition_by: str) -> dict[str, str]:
+        """The table's files with the partition value of each."""
+        found = {}
+        for file in self.spark.read.schema("_none int").parquet(self.path(name)).inputFiles():
+            folder = re.search(f"/{partition_by}=([^/]*)/[^/]*$", file)
+            if folder is None:
+                raise ValueError(f"{name} is not partitioned by {partition_by}")
+            found[file] = folder[1]
+        return found
+
+    def _swap(self, df: DataFrame, name: str, partition_by: str, replaced: Callable[[str], bool]) -> None:
+        """Put ``df`` in the place of the partitions it has rows for; leave others without rows if ``replaced`` says so."""
+        old = self._files(name, partition_by)
+        (self.by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(self.path(name)))
+        rest = StructType([f for f in df.schema.fields if f.name != partition_by])
+        kept = {value for file, value in self._files(name, partition_by).items() if file in old}
+        for value in filter(replaced, sorted(kept)):
             none = self.spark.createDataFrame([], rest)
             none.coalesce(1).write.mode("overwrite").parquet(f"{self.path(name)}/{partition_by}={value}")
 
@@ -98,37 +118,34 @@ class TableStore:
 
         The table stays as it is until ``df`` has been computed in full.
         """
-        staging, staged = self._stage(df, name)
-        self._write(staged, name, partition_by)
-        self.remove_own(staging)
+        if not self.exists(name):
+            writer = (self.by_partition(df, partition_by) if partition_by else df).write.mode("overwrite")
+            (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
+        elif partition_by:
+            self._swap(df, name, partition_by, lambda value: True)
+        else:
+            df.write.mode("overwrite").parquet(self._next(name))
+            self.spark.read.schema(df.schema).parquet(self._next(name)).write.mode("overwrite").parquet(self.path(name))
+            self.remove_own(self._next(name))
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Replace only the ``partition_by`` partitions that ``df`` has rows for."""
-        if not self.exists(name):
+        if self.exists(name):
+            self._swap(df, name, partition_by, lambda value: False)
+        else:
             self.replace(df, name, partition_by)
-            return
-        staging, staged = self._stage(df, name)
-        self._write(staged, name, partition_by, "dynamic")
-        self.remove_own(staging)
 
-    def replace_range(self, df: DataFrame, name: str, partition_by: str, first, last=None) -> None:
-        """Replace every stored row whose ``partition_by`` lies in [first, last] with ``df``.
+    def replace_range(self, df: DataFrame, name: str, partition_by: str, first: int, last: int | None = None) -> None:
+        """Replace every stored row whose whole-number ``partition_by`` lies in [first, last] with ``df``.
 
         Only the partitions in the range are rewritten; one for which ``df`` has
         no rows is emptied.
         """
-        if not self.exists(name):
+        if self.exists(name):
+            self._swap(df, name, partition_by,
+                       lambda value: value.isdigit() and first <= int(value) and (last is None or int(value) <= last))
+        else:
             self.replace(df, name, partition_by)
-            return
-        col = F.col(partition_by)
-        in_range = (col >= first) if last is None else col.between(first, last)
-        staging, staged = self._stage(df, name)
-        stored = self.read(name, staged.schema).select(partition_by).filter(in_range).distinct()
-        emptied = stored.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
-        values = [r[0] for r in emptied.collect()]
-        self._write(staged, name, partition_by, "dynamic")
-        self._empty_partitions(name, partition_by, values, staged.schema)
-        self.remove_own(staging)
 
     def append(self, df: DataFrame, name: str, partition_by: str | None = None) -> None:
         """Append rows, creating the table if absent."""
@@ -164,11 +181,8 @@ class TableStore:
             if not touched:
                 return
             kept = stored.filter(F.col(partition_by).isin(touched)).join(update_keys, keys, "left_anti")
-            merged_at, merged = self._stage(kept.select(*staged.columns).unionByName(staged), name)
-            filled = {r[0] for r in merged.select(partition_by).distinct().collect()}
-            self._write(merged, name, partition_by, "dynamic")
-            self._empty_partitions(name, partition_by, [v for v in touched if v not in filled], staged.schema)
-            self.remove_own(merged_at)
+            emptied = set(map(str, touched))
+            self._swap(kept.select(*staged.columns).unionByName(staged), name, partition_by, emptied.__contains__)
         finally:
             self.remove_own(staging)
 

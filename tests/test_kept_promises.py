@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketmart.plans import refresh as R
@@ -101,3 +103,46 @@ def test_a_stream_in_time_order_keeps_every_day(spark, sf0001, scratch):
     stored = R.RawTables.from_store(spark, TableStore(spark, f"{scratch}/out/raw"), names)
     want = R.full_refresh(stored, TableStore(spark, f"{scratch}/full"))
     assert_same_rows(got, want)
+
+
+def test_an_interrupted_replacement_is_finished(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch)
+    store.replace(_table(spark, [("a", 1, 1)]), "t")
+    written = []
+
+    def stop_at_second_write(self, path, *args, write=DataFrameWriter.parquet, **kwargs):
+        written.append(path)
+        if len(written) == 2:
+            self.save(f"{path}/_half")  # the stored table is gone and only part of the new one is there
+            raise InterruptedError
+        return write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(DataFrameWriter, "parquet", stop_at_second_write)
+        os.remove(f"{scratch}/t/_SUCCESS")
+        m.setattr(store, "exists", lambda name: True)
+        store.replace(_table(spark, [("b", 2, 2)]), "t")
+    again = TableStore(spark, scratch)
+    assert again.exists("t") and [r["id"] for r in again.read("t").collect()] == ["b"]
+
+
+def test_a_table_is_rebuilt_from_itself(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = _table(spark, [("a", 20240101, 1), ("b", 20240102, 2), ("c", 20240103, 3)])
+    for name, partition in (("flat", None), ("dated", "date_id")):
+        store.replace(rows, name, partition)
+        stored = store.read(name, rows.schema)
+        store.replace(stored.filter("v > 1").withColumn("v", F.col("v") * 10), name, partition)
+        assert_same_rows(store.read(name, rows.schema), _table(spark, [("b", 20240102, 20), ("c", 20240103, 30)]))
+
+
+@pytest.mark.parametrize("built_before", ["2024-03-30", "2024-03-27", "2024-03-15"])
+def test_a_refresh_starts_at_the_lookback_or_the_first_unread_row(spark, sf001, scratch, built_before):
+    raw, store = R.RawTables.load(spark, sf001), TableStore(spark, scratch)
+    R.full_refresh(raw.where(lambda ts: ts < F.lit(built_before).cast("timestamp")), store)
+    later = dt.datetime(2024, 4, 2, 2)
+    R.incremental_refresh(raw, store, dt.date(2024, 3, 30), later)
+    rebuilt = store.read("fact_ticker_prices").filter(F.col("updated_timestamp") == F.lit(later.isoformat()).cast("timestamp"))
+    start = F.lit(min(built_before, "2024-03-27")).cast("timestamp")
+    want = raw.stats_scan.filter(F.col("timestamp") >= start).agg(F.min(F.to_date("timestamp"))).first()[0]
+    assert rebuilt.agg(F.min("date_id")).first()[0] == int(want.strftime("%Y%m%d"))
