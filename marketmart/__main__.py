@@ -1,5 +1,6 @@
 """Command line: run a mart job with spark-submit or ``python -m marketmart``.
 
+    python -m marketmart run      --responses /data/landing.jsonl --names names.csv --store /marts/portfolio --as-of 2024-04-01
     python -m marketmart nightly  --tables /data/raw --store /marts/portfolio --as-of 2024-04-01
     python -m marketmart ingest   --tables /data/landing --store /data/raw-store
     python -m marketmart backfill --tables /data/raw --store /marts/portfolio --start 2024-02-01 --end 2024-02-29
@@ -17,7 +18,11 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from marketmart.plans import build_jobs, ingest, market, quality, wallet
+from marketmart.plans import build_jobs, ingest, market, performance, quality, wallet
+from marketmart.plans.imports import import_history
+from marketmart.plans.portfolio_run import load_and_refresh
+from marketmart.plans.refresh import LOOKBACK_DAYS, RAW_FEEDS
+from marketmart.sources.raw import scan_file
 from marketmart.streaming import jobs as streams
 
 REPORTS = {
@@ -32,6 +37,8 @@ REPORTS = {
                   "wallet_drawdown", "wallet_monthly_summary", "asset_daily_returns", "rolling_volatility_30d",
                   "market_beta", "unpriced_holdings", "untracked_assets", "holdings_carry_forward",
                   "balance_change_events"]),
+        (performance, ["time_weighted_return", "historical_value_at_risk", "daily_pnl_by_asset", "rebalancing_backtest",
+                       "cross_quoted_valuation", "realized_gains_average_cost", "hourly_net_worth"]),
         (ingest, ["validate_response_elements"]),
     ]
     for name in names
@@ -62,6 +69,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", type=_date, default=dt.date.today())
     p.add_argument("--now", help="run time, ISO format; default as-of at 02:00")
 
+    p = sub.add_parser("run", help="load landed responses, refresh the models and print the portfolio value")
+    p.add_argument("--responses", required=True, help="landed responses: JSON lines or Parquet")
+    p.add_argument("--names", required=True, help="asset names: CSV with a header, or Parquet")
+    p.add_argument("--store", required=True)
+    p.add_argument("--as-of", type=_date, default=dt.date.today())
+    p.add_argument("--now", help="run time, ISO format; default as-of at 02:00")
+    p.add_argument("--symbols", nargs="*", help="keep only these pairs in prices and statistics")
+    p.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="days before as-of to read again")
+
+    p = sub.add_parser("import", help="load exported raw tables and print what became of each line")
+    p.add_argument("--exports", required=True, help="folder with <table>.jsonl for each raw table")
+    p.add_argument("--store", required=True, help="raw table store")
+    p.add_argument("--quarantine", required=True, help="folder for lines with errors")
+
     p = sub.add_parser("ingest", help="load landed responses into the raw tables and print the report")
     p.add_argument("--tables", required=True, help="folder holding landed_responses.parquet")
     p.add_argument("--store", required=True, help="raw table store")
@@ -91,6 +112,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "nightly":
         build_jobs.nightly_model_build(spark, args.tables, args.store, as_of=args.as_of,
                                        now=_now(args.now, args.as_of)).show()
+    elif args.command == "run":
+        load_and_refresh(spark, scan_file(spark, args.responses, "landed_responses"), scan_file(spark, args.names, "name_mapping"),
+                         args.store, args.as_of, _now(args.now, args.as_of), args.symbols, args.days).show()
+    elif args.command == "import":
+        import_history(spark, {t: f"{args.exports}/{t}.jsonl" for t in RAW_FEEDS}, args.store, args.quarantine).show(truncate=False)
     elif args.command == "ingest":
         ingest.ingest_landed_responses(spark, args.tables, args.store).groupBy("target_table", "outcome").count().show()
         if args.quarantine:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # First and last day of the calendar dimension; facts drop rows outside it.
@@ -151,6 +151,14 @@ def exact_sum(c) -> Column:
     return F.sum(_col(c).cast("decimal(38,8)")).cast("double")
 
 
+def running_product(c, window: WindowSpec) -> Column:
+    """Product of the values in the window's frame; zeros and negative values are fine, an empty frame gives NULL."""
+    c = _col(c)
+    size = F.exp(F.sum(F.when(c != 0, F.ln(F.abs(c))).otherwise(0.0)).over(window))
+    sign = F.when(F.count_if(c < 0).over(window) % 2 == 1, -1.0).otherwise(1.0)
+    return F.when(F.count_if(c == 0).over(window) > 0, F.lit(0.0)).otherwise(sign * size)
+
+
 def ts_lit(value) -> Column:
     """A timestamp literal read in the session time zone (UTC).
 

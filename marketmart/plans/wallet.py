@@ -129,7 +129,12 @@ def _day_number(date_id_col: str = "date_id"):
 
 def asset_daily_returns(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Day-over-day simple return of each ticker's average mid price between consecutive priced days."""
-    p = Mart.build(spark, tables_dir, now).avg_prices.filter(F.col("avg_price").isNotNull())
+    return daily_returns(Mart.build(spark, tables_dir, now).avg_prices)
+
+
+def daily_returns(avg_prices: DataFrame) -> DataFrame:
+    """Each priced day's change from the ticker's priced day before it, with the days between them."""
+    p = avg_prices.filter(F.col("avg_price").isNotNull())
     w = Window.partitionBy("symbol_id").orderBy("date_id")
     out = (p.withColumn("prev_date_id", F.lag("date_id").over(w)).withColumn("_prev", F.lag("avg_price").over(w))
            .withColumn("_day", _day_number()))

@@ -27,6 +27,19 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def scan_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Rows of a raw table or the seed from files of their own, with the declared schema.
+
+    ``.csv`` files have a header, ``.json`` and ``.jsonl`` files an object on each line;
+    other paths hold Parquet.
+    """
+    use_utc(spark)
+    reader, ending = spark.read.schema(RAW_SCHEMAS[name]), path.rstrip("/").rsplit(".", 1)[-1].lower()
+    if ending == "csv":
+        return reader.csv(path, header=True, enforceSchema=False)
+    return reader.json(path) if ending in ("json", "jsonl") else reader.parquet(path)
+
+
 def scan_columns(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
     """Read only ``columns`` of a raw table, typed by its declared schema (a pruned scan)."""
     use_utc(spark)
