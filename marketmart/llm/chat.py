@@ -119,6 +119,8 @@ def _render(roles: list[str | None], texts: list[str | None], enter: int | None,
     # A stretch that begins by merging goes on with the turn that the stretch before left open.
     parts = [("\n" if goes_on else f"<|{ROLES[role]}|>\n") + "\n".join(texts) for role, texts, goes_on in turns]
     shown = [ROLES[role] for role, _, goes_on in turns if not goes_on]
+    if enter not in (None, START) and not turns[0][2]:
+        parts.insert(0, "")  # closes the last turn of the stretch before
     return len(roles), len(shown), total, shown, "<|end|>\n".join(parts)
 
 

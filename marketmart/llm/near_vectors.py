@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.llm.common import stage
-from marketmart.llm.vector_blocks import BLOCK_ROWS, QUERY_ROWS, best, matrix, search_blocks, usable
+from marketmart.llm.vector_blocks import BLOCK_ROWS, QUERY_ROWS, best, highest_products, matrix, search_blocks, usable
 
 #: Rows that the tree is fitted on at most, its fan-out, and the sample's rows in a leaf.
 SAMPLE_ROWS = 20_000
@@ -169,15 +169,15 @@ def nearest_vectors(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFra
         leaves, at = np.unique(leaf[order], return_index=True)
         members = dict(zip(leaves.tolist(), np.split(order, at[1:])))
         candidates, found = matrix(held["vector"], width), []
+        largest = np.abs(candidates).max(initial=0)
         for own, query, visited in zip(asked["vec_id"], matrix(asked["vector"], width), asked["visited"]):
             near = [members[i] for i in visited if i in members]
             if not near:
                 continue
             rows = np.sort(np.concatenate(near))
             rows = rows[ids[rows] != own]
-            scores = candidates[rows] @ query
-            top = best(ids[rows], scores, k)
-            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[rows][top], "score": scores[top]}))
+            top, scores = highest_products(ids[rows], candidates[rows], query, k, largest)
+            found.append(pd.DataFrame({"query_id": own, "vec_id": ids[rows][top], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     return search_blocks(candidates, asked, parts, compare, "double", k)

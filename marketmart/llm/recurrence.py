@@ -15,9 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketmart.operators.joins import plan_size
+
 PACKED = "bucket int, keys binary, owners binary, places binary"
 FOUND = "owner long, places binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), ("places", pa.binary())])
+#: Bytes of input for each range of key values at most.
+RANGE_BYTES = 128 << 20
 #: Owner of a witness: a key whose occurrences are settled already.
 _NOBODY = 0
 
@@ -67,10 +71,15 @@ def _found(buckets: int) -> Callable[[pa.Table], pa.Table]:
         repeated &= _joined(keyed, "owners", np.int64) != _NOBODY
         owners = np.concatenate([_joined(keyed, "owners", np.int64)[repeated], _joined(settled, "owners", np.int64)])
         places = np.concatenate([_joined(keyed, "places", np.uint32)[repeated], _joined(settled, "places", np.uint32)])
-        return pa.Table.from_batches([_batch(_dealt(owners.view(np.uint64), [None, owners, places], buckets))])
+        return dealt_by_owner(owners, places, buckets)
     return find
 
 
+def dealt_by_owner(owners: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
+    """Found places (uint32) packed for ``by_owner``."""
+    return pa.Table.from_batches([_batch(_dealt(owners.view(np.uint64), [None, owners, places], buckets))])
+
+
 def _gathered(group: pa.Table) -> pa.Table:
     """One row for each owner."""
     owners, places = _joined(group, "owners", np.int64), _joined(group, "places", np.uint32)
@@ -83,11 +92,15 @@ def _gathered(group: pa.Table) -> pa.Table:
 
 
 def bucket_count(df: DataFrame) -> int:
-    """One range of key values per shuffle partition: what a task holds follows the cluster's own setting."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Ranges of key values: one per shuffle partition, and more where the input is too large for that."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), plan_size(df) // RANGE_BYTES)
+
+
+def by_owner(packed: DataFrame) -> DataFrame:
+    """``owner`` and its ``places`` (packed uint32) from tables of ``dealt_by_owner``."""
+    return packed.groupBy("bucket").applyInArrow(_gathered, FOUND)
 
 
 def recurring(packed: DataFrame, buckets: int) -> DataFrame:
     """``owner`` and ``places`` (packed uint32): where the keys stand that occur at least twice."""
-    return (packed.groupBy("bucket").applyInArrow(_found(buckets), PACKED)
-            .groupBy("bucket").applyInArrow(_gathered, FOUND))
+    return by_owner(packed.groupBy("bucket").applyInArrow(_found(buckets), PACKED))

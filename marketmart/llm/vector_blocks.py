@@ -44,6 +44,23 @@ def best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return at[np.argsort(-scores[at], kind="stable")][:k]
 
 
+def highest_products(ids: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int, largest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and inner products of the k rows with the highest ones, ties to the smaller id (``ids`` ascending).
+
+    A matrix product may give equal rows different last bits.  It only chooses the rows
+    that can be among the best; these are then summed row by row, all in the same order.  No
+    component of the rows is beyond ``largest`` in size.
+    """
+    rough = rows @ query
+    at = np.arange(len(rows))
+    if len(rows) > k:
+        margin = 1e-14 * len(query) * np.abs(query).sum() * largest
+        at = np.flatnonzero(rough >= np.partition(rough, len(rough) - k)[len(rough) - k] - margin)
+    exact = (rows[at] * query).sum(axis=1)
+    top = best(ids[at], exact, k)
+    return at[top], exact[top]
+
+
 def search_blocks(candidates: DataFrame, queries: DataFrame, parts: int,
                   compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], kind: str, k: int) -> DataFrame:
     """Hold each block of queries against each block of candidates it names, and merge the blocks' best k.

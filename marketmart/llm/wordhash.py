@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +10,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at a time; the arrays below take about 40 times as much.  One longer text is handled alone.
 SLICE_BYTES = 3 << 20
+#: Longer words, in bytes, get a cryptographic digest.
+LONG_WORD = 64
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -70,9 +73,13 @@ def hashed_words(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray,
     for edges, at in ((first, offsets[:-1]), (last, offsets[1:] - 1)):
         at = at[(at >= 0) & (at < len(data))]
         edges[at] = inside[at]
-    start = np.flatnonzero(first)
-    values = (_LOWER[data] if fold_case else data).astype(np.uint64) + np.uint64(1)
-    return _runs(values, start, np.flatnonzero(last) + 1), np.searchsorted(start, offsets)
+    start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    data = _LOWER[data] if fold_case else data
+    words = _runs(data.astype(np.uint64) + np.uint64(1), start, end)
+    # Long words with a regular pattern can share a polynomial digest.
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        words[i] = int.from_bytes(hashlib.blake2b(data[start[i]:end[i]], digest_size=8).digest(), "little")
+    return words, np.searchsorted(start, offsets)
 
 
 def hashed_windows(words: np.ndarray, length: int) -> np.ndarray:

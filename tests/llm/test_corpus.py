@@ -47,6 +47,20 @@ def odd_texts() -> list[str | None]:
             "ha " * 90, " ".join(words(3, 30_000)), "é ß　x  y", "\n".join(words(4, 50)), "a\x00b c"]
 
 
+def test_words_decide_about_passages(spark):
+    # Made-up words of a pattern whose polynomial digests are equal modulo 2^64, whatever the base.
+    one, other = ["a"], ["b"]
+    for _ in range(11):
+        one, other = one + other, other + one
+    rest = words(11, 39)
+    texts = [" ".join(rest[:20] + ["".join(w)] + rest[20:]) for w in (one, other)]
+    df = documents(spark, texts).withColumn("kept", F.lit("k")).withColumn("doc", F.lit(1))
+    assert [r["n_removed"] for r in passages.remove_repeated_passages(df).collect()] == [0, 0]
+    cut = passages.cut_passages(df)
+    assert cut.columns == df.columns and {(r["text"], r["kept"], r["doc"]) for r in cut.collect()} == {(t, "k", 1) for t in texts}
+    assert passages.cut_passages(df.limit(0)).collect() == []
+
+
 def test_passages(spark):
     texts = odd_texts()
     split = [WORD.findall(t or "") for t in texts]
@@ -273,3 +287,29 @@ def test_quality_of_lines(spark):
     assert np.mean(right) > 0.95
     scores = [r[0] for r in documents(spark, ["", None, "x" * 200_000]).select(quality.score(F.col("text"), field)).collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("stretch", [2, 3, 7])
+def test_parts_of_a_long_conversation_join_up(spark, monkeypatch, stretch):
+    # Made-up turns, some of which have to be merged, so that cuts fall before new turns and inside merged ones.
+    roles = ["system", *(["user", "assistant", "user", "user", "assistant", "assistant", "assistant"] * 3)]
+    df = spark.createDataFrame([(1, i, r, f"text {i}") for i, r in enumerate(roles)], "conv_id long, turn long, role string, text string")
+    whole = [r["rendered"] for r in chat.format_conversations(df).collect()]
+    monkeypatch.setattr(chat, "STRETCH", stretch)
+    parts = sorted(chat.format_conversations(df).collect(), key=lambda r: r["part"])
+    assert len(parts) == -(-len(roles) // stretch) and ["".join(r["rendered"] for r in parts)] == whole
+
+
+def test_equal_vectors_rank_by_id(spark):
+    chance = np.random.default_rng(2)
+    kinds = chance.normal(size=(6, 64))
+    rows = [(i, kinds[i % 6].tolist()) for i in range(700)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    found: dict[int, list] = {}
+    for r in near_vectors.nearest_vectors(df, every=50, k=200).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"]))
+    scores = {i: (kinds * kinds[i % 6]).sum(axis=1) for i in found}
+    for query, got in found.items():
+        want = sorted((i for i, _ in rows if i != query), key=lambda i: (-scores[query][i % 6], i))[:116]
+        # The nearest kind has 116 other rows at least; all of them come first, by id.
+        assert [i for _, i in sorted(got)][:116] == want
