@@ -119,6 +119,34 @@ def replay_daily_refreshes(spark: SparkSession, tables_dir: str, store_root: str
     return R.replay(RawTables.load(spark, tables_dir), _store(spark, store_root, "replay"), first, last)
 
 
+def compare_refresh_modes(spark: SparkSession, tables_dir: str, store_root: str | None = None, first: dt.date = dt.date(2024, 2, 4),
+                          last: dt.date = dt.date(2024, 2, 10), hour: int = 2) -> DataFrame:
+    """The holdings and account facts that a week of nightly refreshes leaves behind in each mode, side by side.
+
+    Every store starts with a full build on ``first``.  Then each day's run sees the raw rows
+    before its ``hour``.  A full refresh keeps nothing of earlier ones, so only the last is run.
+    """
+    raw, root, out = RawTables.load(spark, tables_dir), store_root or new_run_dir(spark, "refresh-modes"), None
+    for mode in ("full", "exact", "literal"):
+        store, day = TableStore(spark, f"{root}/{mode}"), last if mode == "full" else first
+        while day <= last:
+            now = dt.datetime.combine(day, dt.time(hour))
+            seen = raw.where(lambda ts, n=now: ts < R.ts_lit(n))
+            if R.is_built(store):
+                R.incremental_refresh(seen, store, day, now, mode=mode)
+            else:
+                R.full_refresh(seen, store, now)
+            day += dt.timedelta(days=1)
+        for name, value, change in (("fact_daily_tickers_quantity", "quantity", "quantity_change"),
+                                    ("fact_daily_account_value", "wallet_value", "price_change")):
+            fact = store.read(name, MODEL_SCHEMAS[name])
+            symbol = F.col("symbol_id") if "symbol_id" in fact.columns else F.lit(None).cast("string")
+            rows = fact.select(F.lit(mode).alias("mode"), F.lit(name).alias("table_name"), "id", symbol.alias("symbol_id"), "date_id",
+                               F.col(value).alias("value"), F.col(change).alias("change"), "percentage_change")
+            out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def load_name_seed(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Replace the stored name seed with the hand-kept list, every row exactly as given."""
     store = _store(spark, store_root, "name-seed")

@@ -34,6 +34,7 @@ from marketmart.sources.responses import (
     error_message,
     filter_symbols,
     invalid_elements,
+    salvaged_rows,
     target_table,
 )
 from marketmart.sources.schemas import RAW_SCHEMAS
@@ -230,3 +231,30 @@ def validate_response_elements(spark: SparkSession, tables_dir: str) -> DataFram
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+def salvage_responses(spark: SparkSession, rejected: DataFrame, store: TableStore, quarantine: TableStore) -> DataFrame:
+    """Load the valid elements of responses that were rejected for their schedule tag or for single bad elements.
+
+    ``rejected`` has the columns of the quarantine table.  The endpoint alone names the raw
+    table.  Ids are those that a whole response would have given, so a second run, or a
+    corrected response that was loaded since, adds nothing.  Invalid elements are noted
+    with their errors in the quarantine (``lost_elements``), never repaired.  Returns for
+    each response its reason, target table, and the numbers of valid and invalid elements.
+    """
+    use_utc(spark)
+    wanted = rejected.filter(F.col("reason").isin("bad_schedule", "bad_rows")).dropDuplicates(["response_id"])
+    out = wanted.filter(~F.col("endpoint").isin(*ROUTES)).select(
+        "response_id", "reason", F.lit(None).cast("string").alias("target_table"), *[F.lit(0).cast("long").alias(c) for c in ("rows_recovered", "rows_lost")])
+    for table, part in checked(wanted).items():
+        part = part.drop("body", "bad_index", "outcome")
+        staging, new = stage_new_rows(store, table, salvaged_rows(part, table))
+        commit_rows(store, table, new)
+        store.remove_own(staging)
+        errors = part.filter("parsed_ok").select("response_id", F.posexplode("errors").alias("element_index", "errors")).filter(F.size("errors") > 0)
+        quarantine.insert_new(errors, "lost_elements", "response_id")
+        valid = F.when(F.col("parsed_ok"), F.size(F.filter("errors", lambda e: F.size(e) == 0))).otherwise(0).cast("long")
+        every = F.when(F.col("parsed_ok"), F.size("errors")).otherwise(0)
+        out = out.unionByName(part.select("response_id", "reason", F.lit(table).alias("target_table"), valid.alias("rows_recovered"),
+                                          (every - valid).cast("long").alias("rows_lost")))
+    return out

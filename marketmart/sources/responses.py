@@ -167,7 +167,18 @@ def element_rows(checked: DataFrame, table: str) -> DataFrame:
     ingesting the same response again gives the same ids.
     """
     ok = checked.filter(F.col("outcome") == "loaded")
-    ex = ok.select("response_id", "fetched_at", F.posexplode("elements").alias("pos", "e"))
+    return _typed_rows(ok.select("response_id", "fetched_at", F.posexplode("elements").alias("pos", "e")), table)
+
+
+def salvaged_rows(checked: DataFrame, table: str) -> DataFrame:
+    """The rows that ``element_rows`` would make of the valid elements of any response that parses, rejected or not."""
+    both = F.posexplode(F.arrays_zip("elements", "errors")).alias("pos", "both")
+    ex = checked.filter("parsed_ok").select("response_id", "fetched_at", both).filter(F.size("both.errors") == 0)
+    return _typed_rows(ex.select("response_id", "fetched_at", "pos", F.col("both.elements").alias("e")), table)
+
+
+def _typed_rows(ex: DataFrame, table: str) -> DataFrame:
+    """Elements (``e``) at their places (``pos``) as rows of a raw table."""
     cols = [F.md5(F.concat_ws(":", F.col("response_id"), F.col("pos").cast("string"))).alias("id")]
     for name, kind in ELEMENT_FIELDS[table]:
         v = F.col("e.v")[name]
