@@ -257,7 +257,7 @@ def dedupe_raw_tables(spark: SparkSession, tables_dir: str, store_root: str | No
     for name in ["ticker_prices", "ticker_price_change", "account_snapshot"]:
         df = scan_table(spark, tables_dir, name)
         store.replace(df.dropDuplicates(["id"]), name)
-        row = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"),
-                     F.count_distinct("id").alias("rows_after"))
+        stored = store.read(name, df.schema).count()
+        row = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_before"), F.lit(stored).cast("long").alias("rows_after"))
         out = row if out is None else out.unionByName(row)
     return out

@@ -128,7 +128,7 @@ def ingest(spark: SparkSession, responses: DataFrame, store: TableStore, tables:
     """
     use_utc(spark)
     responses = responses.persist(StorageLevel.MEMORY_AND_DISK)
-    checks = {t: c.persist(StorageLevel.MEMORY_AND_DISK) for t, c in checked(responses).items()}
+    checks = {t: c.drop("body").persist(StorageLevel.MEMORY_AND_DISK) for t, c in checked(responses).items()}
     try:
         staged, own = {}, []
         for table in tables or list(checks):
