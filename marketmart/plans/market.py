@@ -177,34 +177,42 @@ def price_vs_stats_deviation(spark: SparkSession, tables_dir: str, within_minute
                       .alias("rel_diff"))
 
 
-def _merge_intervals(df: DataFrame, part: list[str]) -> DataFrame:
-    """Merge overlapping or touching [lo, hi] intervals within each ``part`` group.
+#: Trade ids in a slice, and so the most rows of a symbol that one task orders.
+IDS_PER_SLICE = 1 << 20
 
-    Rows are ordered by lo; a new run starts where lo exceeds every earlier hi
-    plus one.  ``n`` is summed over the intervals of a run.
+
+def covered_ranges(ranges: DataFrame, ids_per_slice: int = IDS_PER_SLICE) -> DataFrame:
+    """Disjoint runs of the ids that ``ranges`` (symbol, lo, hi) cover: symbol, lo, hi and n, the ranges inside.
+
+    Ranges that start at the same id are one row from the start.  They are
+    merged within slices of ids first, so a busy symbol spreads over its slices.
+    One row per slice then tells how far earlier slices reach and where the run
+    that is open there began.
     """
-    w = Window.partitionBy(*part).orderBy("lo", "hi")
-    reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = df.withColumn("_new", F.when(reach.isNull() | (F.col("lo") > reach + 1), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy(*part, "_run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"))
+    starts = ranges.groupBy("symbol", "lo").agg(F.max("hi").alias("hi"), F.count(F.lit(1)).alias("n"))
+    in_order = Window.partitionBy("symbol", "slice").orderBy("lo")
+    reach = F.max("hi").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (starts.withColumn("slice", F.expr(f"lo div {ids_per_slice}")).withColumn("reach", reach)
+            .withColumn("first", F.when(F.col("reach").isNull() | (F.col("lo") > F.col("reach") + 1), F.col("lo")))
+            .withColumn("first", F.max("first").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("symbol", "slice", "first").agg(F.max("hi").alias("hi"), F.sum("n").alias("n")))
+    earlier = Window.partitionBy("symbol").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (runs.groupBy("symbol", "slice").agg(F.max("first").alias("last_first"), F.max("hi").alias("hi"))
+              .withColumn("reach", F.max("hi").over(earlier))
+              .withColumn("begun", F.when(F.col("reach").isNull() | (F.col("last_first") > F.col("reach") + 1), F.col("last_first")))
+              .select("symbol", "slice", "reach", F.max("begun").over(earlier).alias("open")))
+    return (runs.join(slices, ["symbol", "slice"])
+            .withColumn("lo", F.when(F.col("first") <= F.col("reach") + 1, F.col("open")).otherwise(F.col("first")))
+            .groupBy("symbol", "lo").agg(F.max("hi").alias("hi"), F.sum("n").alias("n")))
 
 
 def trade_id_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Disjoint runs of covered trade ids per symbol, with the number of windows inside each.
-
-    Union of intervals is associative, so windows are merged first per
-    (symbol, UTC day) in parallel and the resulting runs, few per day, are
-    merged per symbol.
-    """
-    s = (_stats_by_symbol_day(spark, tables_dir)
-         .filter((F.col("firstId") >= 0) & (F.col("lastId") >= 0) & (F.col("lastId") >= F.col("firstId")))
-         .select("symbol", F.col("date").alias("day"), F.col("firstId").alias("lo"),
-                 F.col("lastId").alias("hi"), F.lit(1).cast("long").alias("n")))
-    daily = _merge_intervals(s, ["symbol", "day"]).drop("_run")
-    merged = _merge_intervals(daily, ["symbol"])
-    return merged.select("symbol", F.col("lo").alias("first_id"), F.col("hi").alias("last_id"),
-                         (F.col("hi") - F.col("lo") + 1).alias("trades"), F.col("n").alias("windows"))
+    """Disjoint runs of covered trade ids per symbol, with the number of windows inside each."""
+    windows = (_stats_by_symbol_day(spark, tables_dir)
+               .filter((F.col("firstId") >= 0) & (F.col("lastId") >= F.col("firstId")))
+               .select("symbol", F.col("firstId").alias("lo"), F.col("lastId").alias("hi")))
+    return covered_ranges(windows).select("symbol", F.col("lo").alias("first_id"), F.col("hi").alias("last_id"),
+                                          (F.col("hi") - F.col("lo") + 1).alias("trades"), F.col("n").alias("windows"))
 
 
 def daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
