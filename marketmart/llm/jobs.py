@@ -23,10 +23,10 @@ def chat_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document a mix of one and a half times the corpus takes, by source weights 3, 1, 2."""
+    """How many words of each document a mix of one and a half times the corpus takes, by source weights 3, 1, 2, and from which slot on."""
     line = source_mix.lay_out(read(spark, tables, "documents"))
     return (source_mix.words_taken(line, source_mix.mixed_spans(line))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .select("doc_id", "size", "source_size", "target", "taken", "first_slot"))
 
 
 def tokenizer_path() -> str:

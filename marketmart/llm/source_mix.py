@@ -116,22 +116,27 @@ def mixed_spans(line: DataFrame, block_words: int = 4096) -> DataFrame:
 
 
 def words_taken(line: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each row of ``line`` with ``taken``: the words that the mix takes of it, repeats counted."""
+    """Each row of ``line`` with ``taken``, the words that the mix takes of it, repeats counted, and ``first_slot``.
+
+    The first slot is where the document first comes up in the mix; null if it never does.
+    """
     place = ["source_no", "start", "size"]  # unique among the documents that have words
-    return (line.join(spans.groupBy(*place).agg(F.sum("n_words").alias("taken")), place, "left")
-            .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
+    taken = spans.groupBy(*place).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
+    return line.join(taken, place, "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 
 def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: one row for each pass that uses a document, columns as in ``docs``.
+    """The documents in the order of the mix: one row for each pass that uses a document, columns as in ``docs``.
 
-    Where a source's target ends inside a document, that row keeps only the words taken.
+    A document stands where its first slot is.  Where a source's target ends
+    inside a document, that row keeps only the words taken.
     """
-    uses = (spans.groupBy("row", "source_no", "start", "pass", "size").agg(F.sum("n_words").alias("_words"))
-            .select(F.col("row").alias("_use"), "_words", F.col("size").alias("_size")))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    text = (F.when(F.col("_words") >= F.col("_size"), F.col("text"))
-            .otherwise(F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")))
-    distinct = docs.withColumn("_row", _row()).dropDuplicates(["_row"])
-    return (distinct.join(uses, F.col("_row") == F.col("_use")).withColumn("text", text)
-            .select(*docs.columns))
+    uses = (spans.groupBy("row", "source_no", "start", "pass", "size").agg(F.sum("n_words").alias("words"), F.min("slot").alias("slot"))
+            .select("row", F.struct("words", "size", "slot", "start").alias("use")))
+    once = docs.select(F.struct(*docs.columns).alias("doc"), _row().alias("row")).dropDuplicates(["row"])
+    text, use = F.col("doc.text"), F.col("use")
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    kept = (F.when(use["words"] >= use["size"], text)
+            .otherwise(F.array_join(F.slice(pieces, F.lit(1), use["words"].cast("int")), "")))
+    return (once.join(uses, "row").orderBy("use.slot", "use.start")
+            .select(*[kept.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]))

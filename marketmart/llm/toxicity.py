@@ -48,6 +48,8 @@ SEARCHED = 200
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _DOUBLED = re.compile(r"(.)\1")
 _SPACED = re.compile(r"(?<!\S)[\"'(]*\S(?:\s+\S){2,}[.,;:?!\"')]*(?!\S)")
+#: Neighbouring tokens of up to four characters: they may be the pieces of one word.
+_PIECES = re.compile(r"(?<!\S)\S{1,4}(?:\s+\S{1,4})+(?!\S)")
 _LETTER = re.compile(r"[^\W\d_]")
 _QUOTES = ".,;:?\"'()"
 
@@ -228,17 +230,24 @@ class Evidence:
             theta -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), slope)
         self.scale, self.base = map(float, theta)
 
+    def _weight(self, token: str) -> float:
+        """The weight of the words that a token, or a run of pieces, stands for."""
+        weight = self.known.get(token)
+        if weight is None:
+            words = set(_meant(token, self.letters)) if len(token) > SEARCHED or self.likely.search(token) else ()
+            weight = self.known[token] = sum(max(self.weights.get(s, 0.0) for s in _stems(word)) for word in words)
+        return weight
+
+    def _joined(self, text: str) -> float:
+        """What runs of short pieces weigh as the words they form, beyond what the pieces weigh one by one."""
+        runs = {" ".join(m[0].split()) for m in _PIECES.finditer(text)}
+        return sum(max(0.0, self._weight(run) - sum(map(self._weight, set(run.split())))) for run in runs if self.likely.search(run))
+
     def sum(self, text: str) -> float:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        total = 0.0
-        for token in _tokens(text):
-            weight = self.known.get(token)
-            if weight is None:
-                words = set(_meant(token, self.letters)) if len(token) > SEARCHED or self.likely.search(token) else ()
-                weight = self.known[token] = sum(max(self.weights.get(s, 0.0) for s in _stems(word)) for word in words)
-            total += weight
-        return min(total, 20.0)
+        text = text.lower()
+        return min(sum(map(self._weight, set(text.split()))) + self._joined(text), 20.0)
 
     def score(self, text: str) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.scale * self.sum(text) + self.base, -30, 30))))

@@ -147,12 +147,19 @@ def test_source_mix(spark):
     assert len(rows) == 302 and all(r["taken"] <= 2 * r["size"] for r in rows)
     taken = {s: (sum(r["taken"] for r in rows if r["source"] == s), next(r["target"] for r in rows if r["source"] == s)) for s in ("a", "b", None)}
     assert all(abs(t - target) <= 1 for t, target in taken.values())
+    everything = sum(t for t, _ in taken.values())
     slots = {r["slot"]: r["source_no"] for r in spans.collect()}
-    first = [slots[s] for s in sorted(slots)][:len(slots) // 2]
-    assert abs(first.count(0) / len(first) - taken["a"][0] / sum(t for t, _ in taken.values())) < 0.05
+    in_order = [slots[s] for s in sorted(slots)]
+    for begin in range(0, len(in_order) - 60, 30):  # every stretch of the mix has the shares of the whole
+        for number, source in enumerate(("a", "b", None)):
+            assert abs(in_order[begin:begin + 60].count(number) / 60 - taken[source][0] / everything) < 0.1
+    assert {r["first_slot"] for r in rows} - {None} <= set(slots) and all((r["first_slot"] is None) == (r["taken"] == 0) for r in rows)
     mixed = source_mix.mixed_documents(docs, spans)
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == sum(t for t, _ in taken.values())
+    mixed = mixed.collect()
+    assert sum(len(WORD.findall(r["text"])) for r in mixed) == everything
+    for begin in range(0, len(mixed) - 80, 40):
+        assert abs(sum(r["source"] == "a" for r in mixed[begin:begin + 80]) / 80 - taken["a"][0] / everything) < 0.15
 
 
 VECTORS = "vec_id long, embedding array<float>, block int, score string"
@@ -261,8 +268,9 @@ def test_toxicity_of_disguised_words(spark):
     evidence = toxicity.train(docs, labels)
     fresh = " ".join(words(999, 60))
     for word in ("1d10t", "m0r0n!", "i d i o t", "i.d.i.o.t", "mooooron", "WORTHLESS", "you are a m o r o n", "i  d  i  o  t", "idioot",
-                 "m o r o n,", "x" * 45 + "-1d10t"):
+                 "m o r o n,", "x" * 45 + "-1d10t", "mo ron", "id iot", "you are an id i ot", "m0 r0n"):
         assert evidence.score(f"{fresh} {word} {fresh}") >= 0.5, word
+    assert evidence.sum("such a mo ron") == evidence.sum("such a moron") == evidence.sum("he is a moron")
     scores = [r[0] for r in documents(spark, [fresh, "", None, "2024 1.5 a@b.c"]).select(toxicity.score(F.col("text"), evidence)).collect()]
     assert max(scores) < 0.5
     assert 0 <= toxicity.train(docs.limit(0), labels.limit(0)).score("x") <= 1
