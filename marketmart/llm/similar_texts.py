@@ -9,9 +9,12 @@ group holds.
 2.  The rest are put in order of the most common shingle of their heads, which
     brings near copies together, and cut into groups of equal size.  The union
     of a group's heads is its line in the token-group matrix.
-3.  A document is held against a group's line.  Only where the overlap reaches
-    the number that a link needs is the group opened for it, and its members are
-    compared exactly.
+3.  The members of a group are compared exactly.  Where near copies fill more
+    than a group, so are the second half of one and the first half of the next,
+    which joins a large cluster in time that grows with its size.
+4.  A document is held against the lines of other groups, as far as they hold
+    documents it is not joined with in a large cluster.  Only where the overlap
+    reaches the number that a link needs is the group opened for it.
 
 Everything that can prune is a bound, so no link is lost.
 """
@@ -33,6 +36,8 @@ from marketmart.llm.wordhash import hashed_windows, hashed_words, text_slices, w
 
 #: Documents in a group, as a power of two.
 GROUP_BITS = 9
+#: Documents with the same most common shingle that share a range while they are put in order, as a power of two.
+RANGE_BITS = 10
 #: Distinct shingles compared at a time.
 COLUMNS = 8192
 
@@ -160,11 +165,13 @@ def _links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
-def _grouped(sets: DataFrame) -> DataFrame:
-    """The heads' shingles that two documents or more hold, as (text_key, needed, token, grp), without documents that hold too few.
+def _grouped(sets: DataFrame, group_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The heads' shingles that two documents or more hold (text_key, needed, token), and the groups (text_key, grp, between).
 
-    The order needs one light row per document.  A document's place in it is a
-    running total over ranges, and a common shingle's documents fill several.
+    Documents that hold too few such shingles are in no group.  ``between`` numbers the
+    groups that lie half a group further on; it is null where the most common shingle's
+    documents fit in one group.  The order needs one light row per document.  A document's
+    place in it is a running total over ranges, and a common shingle's documents fill several.
     """
     tokens = sets.select("text_key", "needed", F.explode("head").alias("token"))
     common = tokens.groupBy("token").agg(F.count("text_key").alias("holders")).filter("holders > 1")
@@ -173,27 +180,42 @@ def _grouped(sets: DataFrame) -> DataFrame:
     value = F.shiftleft(F.least("holders", F.lit(2**22)), 40) + F.shiftrightunsigned("token", 24)
     docs = (tokens.groupBy("text_key", "needed").agg(F.count("token").alias("shared"), F.max(value).alias("top"))
             .filter("shared >= needed").withColumn("place", F.xxhash64("top")).withColumn("all", F.lit(0)))
-    ranges = F.least(F.lit(4096), F.shiftright("top", 40 + 16) + 1)
+    ranges = F.least(F.lit(4096), F.shiftright("top", 40 + RANGE_BITS) + 1)
     docs = docs.withColumn("range", F.shiftrightunsigned("place", 50) * 4096 + F.pmod(F.col("text_key"), ranges))
     numbered = running_total(docs, "all", "range", ["place", "text_key"], F.lit(1), "number")
-    groups = stage(numbered.select("text_key", F.shiftright("number", GROUP_BITS).alias("grp")), "groups")
-    return tokens.join(groups, "text_key").select("text_key", "needed", "token", "grp")
+    between = F.when(F.shiftright("top", 40) > 2**group_bits, F.shiftright(F.col("number") + 2**group_bits // 2, group_bits))
+    return tokens.drop("holders"), stage(numbered.select("text_key", F.shiftright("number", group_bits).alias("grp"), between.alias("between")), "groups")
 
 
-def _open_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """The links among documents, as a forest for each pair of groups opened."""
-    tokens = stage(_grouped(sets), "grouped")
-    matrix = tokens.select("token", F.col("grp").alias("other")).distinct()
-    overlap = (tokens.join(matrix, "token").filter("grp != other")
-               .groupBy("text_key", "grp", "other", "needed").agg(F.count("token").alias("shared")))
-    opened = (overlap.filter("shared >= needed")
-              .select("text_key", F.least("grp", "other").alias("one"), F.greatest("grp", "other").alias("two"))
-              .union(tokens.select("text_key", "grp", F.col("grp")).distinct()))
+def _compared(opened: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links among the documents (text_key) of each opened pair (one, two)."""
     return (opened.join(sets.select("text_key", "shingles"), "text_key")
             .groupBy("one", "two").applyInPandas(_links(percent), "a long, b long"))
 
 
-def _linked_texts(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _open_groups(sets: DataFrame, percent: int, group_bits: int) -> DataFrame:
+    """Links that join all linked documents, in steps at least."""
+    tokens, groups = _grouped(sets, group_bits)
+    near = (groups.select("text_key", F.col("grp").alias("one"), F.col("grp").alias("two"))
+            .union(groups.filter("between IS NOT NULL").select("text_key", "between", F.lit(-1).cast("long"))))
+    joined = stage(components(_compared(near, sets, percent)), "joined")
+    # Documents of a large cluster carry its name, all others 0.
+    large = joined.groupBy("component").agg(F.count("node").alias("members")).filter(F.col("members") >= 2**group_bits)
+    named = groups.join(joined.join(large, "component").select(F.col("node").alias("text_key"), F.col("component").alias("cluster")), "text_key", "left")
+    tokens = stage(tokens.join(named.select("text_key", "grp", F.coalesce("cluster", F.lit(0)).alias("cluster")), "text_key"), "grouped")
+    matrix = tokens.select("token", F.col("grp").alias("other"), F.col("cluster").alias("other_cluster")).distinct()
+    held = tokens.select("token", "cluster").distinct()
+    apart = (held.join(held.select("token", F.col("cluster").alias("other_cluster")), "token")
+             .filter("cluster != other_cluster OR cluster = 0"))
+    # A shingle that a group holds in two clusters counts twice: the bound is looser there, and still a bound.
+    overlap = (tokens.join(apart, ["token", "cluster"]).join(matrix, ["token", "other_cluster"]).filter("grp != other")
+               .groupBy("text_key", "grp", "other", "needed").agg(F.count("token").alias("shared")))
+    opened = (overlap.filter("shared >= needed")
+              .select("text_key", F.least("grp", "other").alias("one"), F.greatest("grp", "other").alias("two")))
+    return joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_compared(opened, sets, percent))
+
+
+def _linked_texts(docs: DataFrame, shingle: int, percent: int, group_bits: int = GROUP_BITS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's number of shingles, each distinct text that has any with its least doc_id, and the components of the linked ones."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = dict(docs.dtypes)["doc_id"]
@@ -206,13 +228,13 @@ def _linked_texts(docs: DataFrame, shingle: int, percent: int) -> tuple[DataFram
               .select(F.col("text_key").alias("key"), "first_id"))
     one_each = (texts.join(likely, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
                 .select("text_key", "text").mapInArrow(_members(shingle, percent), "text_key long, needed long, shingles binary, head array<long>"))
-    together = components(_open_groups(stage(one_each, "sets"), percent))
+    together = components(_open_groups(stage(one_each, "sets"), percent, group_bits))
     named = (together.join(first, F.col("node") == F.col("text_key"))
              .select("node", "component", "first_id"))
     return sizes, first, named
 
 
-def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, group_bits: int = GROUP_BITS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``: the smallest doc_id reachable by links.
 
     Two documents are linked when their sets of ``shingle``-word shingles have a
@@ -221,9 +243,10 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     A text with fewer words counts as one shingle; a null text or one without
     words has none and is alone.  Rows that repeat a document are linked.  A row
     without doc_id links like any other, and is its own null component if alone.
-    An empty table gives an empty result.
+    An empty table gives an empty result.  Groups hold 2 to the power of
+    ``group_bits`` documents; their size changes no result.
     """
-    sizes, first, named = _linked_texts(docs, shingle, percent)
+    sizes, first, named = _linked_texts(docs, shingle, percent, group_bits)
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = first.join(named.join(names, "component").select("node", "component_id"), F.col("text_key") == F.col("node"), "left").select(
         F.col("text_key").alias("class_key"), F.coalesce("component_id", "first_id").alias("component_id"))

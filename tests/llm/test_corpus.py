@@ -78,8 +78,13 @@ def test_passages(spark):
     assert passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
 
-def test_similar_documents(spark):
+@pytest.mark.parametrize("group_bits", [2, 9])
+def test_similar_documents(spark, group_bits):
     texts = odd_texts()
+    for k in range(40):  # a cluster of near copies that fills ten groups of four
+        text = words(70, 150)
+        text[3 * k + 5] = f"other{k}"
+        texts.append(" ".join(text))
     for seed in range(6):  # a chain of ever more changed copies, so that its ends are linked in steps only
         text = words(50 + seed % 2, 200)
         for k in range(8):
@@ -95,7 +100,7 @@ def test_similar_documents(spark):
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
             root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_texts.similar_documents(documents(spark, texts)).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similar_texts.similar_documents(documents(spark, texts), group_bits=group_bits).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
     assert similar_texts.similar_documents(documents(spark, [])).count() == 0
 
