@@ -3,9 +3,13 @@
 The join works on groups of similar documents and a matrix of which tokens each
 group holds.
 
-1.  A document's *head* is the part of its shingles with the least digests.  Two
-    linked documents share a known number of shingles of their heads, so a
-    document that shares fewer with all others together has no link.
+1.  A document's *head* is the first part of its shingles in an order that all
+    documents follow.  Two linked documents share a known number of shingles of
+    their heads, so a document that shares fewer with all others together has no
+    link.  The first order is that of the digests.  In the second, common shingles
+    come last: a passage that stands in many documents is then in few heads, and
+    does not hold all these documents against each other.  The number is greater
+    for partners of about the same size, so they are looked at by size, too.
 2.  The rest are put in order of the most common shingle of their heads, which
     brings near copies together, and cut into groups of equal size.  The union
     of a group's heads is its line in the token-group matrix.
@@ -40,6 +44,8 @@ GROUP_BITS = 9
 RANGE_BITS = 10
 #: Distinct shingles compared at a time.
 COLUMNS = 8192
+#: One text in so many is counted to learn which shingles are common.
+COUNTED = 16
 
 
 def _least_overlap(n, percent: int):
@@ -112,14 +118,12 @@ def _head_keys(length: int, percent: int, buckets: int) -> Callable[[Iterator[pa
 def _members(length: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sizes, keys, of, rank in _each_slice(batches, length):
-            end = np.cumsum(sizes)
             head = np.bincount(of[_in_head(rank, sizes[of], percent)], minlength=len(sizes))
-            sets = [keys[e - n:e] for e, n in zip(end, sizes)]
+            first = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [part["text_key"], pa.array(_depth(_least_overlap(sizes, percent)), pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary()),
-                 pa.array([s[:n].view(np.int64) for s, n in zip(sets, head)], pa.list_(pa.int64()))],
-                names=["text_key", "needed", "shingles", "head"])
+                [part["text_key"], pa.array(_depth(_least_overlap(sizes, percent)), pa.int64()), pa.array(head, pa.int32()),
+                 pa.ListArray.from_arrays(first, pa.array(keys.view(np.int64)))],
+                names=["text_key", "needed", "in_head", "shingles"])
     return gather
 
 
@@ -148,7 +152,7 @@ def _links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         keys = group["text_key"].to_numpy()
         if len(keys) < 2:
             return pd.DataFrame({"a": keys[:0], "b": keys[:0]})
-        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        sets = group["shingles"].tolist()
         n = np.array([len(s) for s in sets], np.float64)
         common = _overlaps(sets)
         linked = 100 * common >= percent * (n[:, None] + n[None, :] - common)
@@ -165,26 +169,61 @@ def _links(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return compare
 
 
-def _grouped(sets: DataFrame, group_bits: int) -> tuple[DataFrame, DataFrame]:
+def _heads(sets: DataFrame, group_bits: int) -> DataFrame:
+    """Each document's ``head`` in the order that puts shingles with more holders than a group last, by magnitude.
+
+    No link depends on the order, as long as it is the same for all documents, so
+    counts from a part of the texts are enough to choose it.
+    """
+    counted = sets.filter(F.pmod("text_key", F.lit(COUNTED)) == 0).select("text_key", F.explode("shingles").alias("token"))
+    common = stage(counted.groupBy("token").agg(F.count("text_key").alias("holders")).filter(F.col("holders") * COUNTED > 2**group_bits)
+                   .select("token", F.floor(F.log2("holders")).alias("magnitude")), "common")
+    last = (sets.select("text_key", F.explode("shingles").alias("token")).join(common, "token")
+            .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("magnitude", "token")))["token"].alias("last")))
+    shingles = F.when(F.col("last").isNull(), F.col("shingles")).otherwise(F.concat(F.array_except("shingles", "last"), "last"))
+    return stage(sets.join(last, "text_key", "left").select("text_key", "needed", F.size("shingles").alias("size"),
+                                                            F.slice(shingles, F.lit(1), F.col("in_head")).alias("head")), "heads")
+
+
+def _may_link(tokens: DataFrame, percent: int) -> DataFrame:
+    """The documents (text_key) whose heads share enough shingles with all documents of some range of sizes together.
+
+    Linked sets of a and b shingles share percent * (a + b) / (100 + percent) or more.
+    Those are in both heads except for as many as either set has beyond its head.
+    """
+    span = F.floor(F.log("size") * 10)
+    held = tokens.groupBy("token", span.alias("span")).agg(F.min("size").alias("least"), F.max("size").alias("most"), F.count("text_key").alias("members"))
+    alike = (tokens.withColumn("own", span).join(held, "token")
+             .filter((F.col("most") * 100 >= F.col("size") * percent) & (F.col("least") * percent <= F.col("size") * 100))
+             .filter("members > 1 OR span != own")
+             .groupBy("text_key", "size", "needed", "span").agg(F.count("token").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most")))
+    size = F.col("size")
+    partners = [F.greatest("least", size * percent / 100), F.least("most", size * 100 / percent)]
+    # Beyond the head of a set of n are at most n * percent / 100 - n / 8 + 1.875.  All this is linear, so the ends of the range decide.
+    bounds = [(size + b) * percent / (100 + percent) - n * (percent / 100 - 1 / 8) - 1.875 for b in partners for n in (size, b)]
+    return alike.filter(F.col("shared") >= F.greatest("needed", F.least(*bounds))).select("text_key").distinct()
+
+
+def _grouped(sets: DataFrame, percent: int, group_bits: int) -> tuple[DataFrame, DataFrame]:
     """The heads' shingles that two documents or more hold (text_key, needed, token), and the groups (text_key, grp, between).
 
-    Documents that hold too few such shingles are in no group.  ``between`` numbers the
+    Documents that hold too few such shingles to have a link are in no group.  ``between`` numbers the
     groups that lie half a group further on; it is null where the most common shingle's
     documents fit in one group.  The order needs one light row per document.  A document's
     place in it is a running total over ranges, and a common shingle's documents fill several.
     """
-    tokens = sets.select("text_key", "needed", F.explode("head").alias("token"))
+    tokens = _heads(sets, group_bits).select("text_key", "needed", "size", F.explode("head").alias("token"))
     common = tokens.groupBy("token").agg(F.count("text_key").alias("holders")).filter("holders > 1")
     tokens = stage(tokens.join(common, "token"), "tokens")
     # The count in the upper bits, so the greatest value names the most common shingle.
     value = F.shiftleft(F.least("holders", F.lit(2**22)), 40) + F.shiftrightunsigned("token", 24)
-    docs = (tokens.groupBy("text_key", "needed").agg(F.count("token").alias("shared"), F.max(value).alias("top"))
-            .filter("shared >= needed").withColumn("place", F.xxhash64("top")).withColumn("all", F.lit(0)))
+    docs = (tokens.join(_may_link(tokens, percent), "text_key", "left_semi").groupBy("text_key").agg(F.max(value).alias("top"))
+            .withColumn("place", F.xxhash64("top")).withColumn("all", F.lit(0)))
     ranges = F.least(F.lit(4096), F.shiftright("top", 40 + RANGE_BITS) + 1)
     docs = docs.withColumn("range", F.shiftrightunsigned("place", 50) * 4096 + F.pmod(F.col("text_key"), ranges))
     numbered = running_total(docs, "all", "range", ["place", "text_key"], F.lit(1), "number")
     between = F.when(F.shiftright("top", 40) > 2**group_bits, F.shiftright(F.col("number") + 2**group_bits // 2, group_bits))
-    return tokens.drop("holders"), stage(numbered.select("text_key", F.shiftright("number", group_bits).alias("grp"), between.alias("between")), "groups")
+    return tokens.drop("holders", "size"), stage(numbered.select("text_key", F.shiftright("number", group_bits).alias("grp"), between.alias("between")), "groups")
 
 
 def _compared(opened: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -195,7 +234,7 @@ def _compared(opened: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _open_groups(sets: DataFrame, percent: int, group_bits: int) -> DataFrame:
     """Links that join all linked documents, in steps at least."""
-    tokens, groups = _grouped(sets, group_bits)
+    tokens, groups = _grouped(sets, percent, group_bits)
     near = (groups.select("text_key", F.col("grp").alias("one"), F.col("grp").alias("two"))
             .union(groups.filter("between IS NOT NULL").select("text_key", "between", F.lit(-1).cast("long"))))
     joined = stage(components(_compared(near, sets, percent)), "joined")
@@ -227,7 +266,7 @@ def _linked_texts(docs: DataFrame, shingle: int, percent: int, group_bits: int =
     likely = (first.join(shared, F.col("text_key") == F.col("owner")).filter("shared >= needed")
               .select(F.col("text_key").alias("key"), "first_id"))
     one_each = (texts.join(likely, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-                .select("text_key", "text").mapInArrow(_members(shingle, percent), "text_key long, needed long, shingles binary, head array<long>"))
+                .select("text_key", "text").mapInArrow(_members(shingle, percent), "text_key long, needed long, in_head int, shingles array<long>"))
     together = components(_open_groups(stage(one_each, "sets"), percent, group_bits))
     named = (together.join(first, F.col("node") == F.col("text_key"))
              .select("node", "component", "first_id"))

@@ -105,6 +105,18 @@ def test_similar_documents(spark, group_bits):
     assert similar_texts.similar_documents(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("own", [40, 16])
+def test_a_common_passage_opens_no_groups(spark, monkeypatch, own):
+    """Made-up documents that share a passage of 60 words, but too little to be linked."""
+    opened, compared = [], similar_texts._compared
+    monkeypatch.setattr(similar_texts, "_compared", lambda pairs, *rest: opened.append(pairs.count()) or compared(pairs, *rest))
+    passage = " ".join(words(300, 60))
+    texts = [passage + " " + " ".join(f"{w}{k}" for w in words(301 + k, own)) for k in range(100)]
+    found = similar_texts.similar_documents(documents(spark, texts), group_bits=2).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(k, k) for k in range(100)}
+    assert opened == [0, 0]
+
+
 def test_pipeline_keeps_one_of_each_text(spark, scratch):
     """Made-up documents: a repeated row, copies without id, and one id for two texts."""
     text = [" ".join(words(200 + i, 60)) for i in range(6)]
