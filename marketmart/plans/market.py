@@ -152,29 +152,33 @@ def bid_ask_spread_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_vs_stats_deviation(spark: SparkSession, tables_dir: str, within_minutes: int = 60) -> DataFrame:
     """Each statistics row's last price against the latest price poll of its symbol within the prior hour.
 
-    An as-of join written as an equi-join: price polls are keyed by (symbol,
-    hour bucket) and each statistics row looks into its own bucket and the one
-    before, so a hot symbol spreads over all its hours instead of one task.
+    An as-of join in one ordered pass: both feeds are dealt by (symbol, hour), so a
+    hot symbol spreads over all its hours, and each row takes the latest poll so far.
+    The last poll of an hour also opens the next one.  No row meets more than one
+    poll, however many an hour holds, and copies, being neighbours, are dropped there.
     """
     if within_minutes > 60:
         raise ValueError("the lookback must fit in one hour bucket")
-    stats = _stats(spark, tables_dir).filter(F.col("lastPrice").isNotNull()).select(
-        F.col("id").alias("stats_id"), "symbol", "timestamp", F.col("lastPrice").alias("last_price"))
-    bucket = F.floor(F.unix_seconds(F.col("timestamp")) / 3600)
-    polls = (_prices(spark, tables_dir).groupBy("symbol", "timestamp").agg(F.max("price").alias("poll_price"))
-             .select("symbol", F.col("timestamp").alias("poll_timestamp"), "poll_price",
-                     F.floor(F.unix_seconds("timestamp") / 3600).alias("bucket")))
-    probes = stats.select("stats_id", "symbol", "timestamp",
-                          F.explode(F.array(bucket, bucket - 1)).alias("bucket"))
-    window_start = F.col("timestamp") - F.expr(f"INTERVAL {within_minutes} MINUTES")
-    best = (probes.join(polls, ["symbol", "bucket"])
-            .filter((F.col("poll_timestamp") <= F.col("timestamp")) & (F.col("poll_timestamp") >= window_start))
-            .groupBy("stats_id").agg(F.max(F.struct("poll_timestamp", "poll_price")).alias("m")))
-    out = stats.join(best, "stats_id", "left")
-    return out.select("stats_id", "symbol", "timestamp", "last_price", F.col("m.poll_price").alias("poll_price"),
-                      F.col("m.poll_timestamp").alias("poll_timestamp"),
-                      F.try_divide(F.col("last_price") - F.col("m.poll_price"), F.col("m.poll_price"))
-                      .alias("rel_diff"))
+    hour = F.floor(F.unix_seconds("timestamp") / 3600).alias("hour")
+    polls = (scan_columns(spark, tables_dir, "ticker_prices", ["symbol", "price", "timestamp"])
+             .filter("symbol IS NOT NULL AND price IS NOT NULL")
+             .select("symbol", hour, "timestamp", F.lit(None).cast("string").alias("stats_id"), F.col("price").alias("value")))
+    # Dealt out first: reducing a whole input split would sort all its polls in one task.
+    last = (polls.repartition("symbol", "hour").groupBy("symbol", "hour").agg(F.max(F.struct("timestamp", "value")).alias("m"))
+            .select("symbol", F.col("hour") + 1, "m.timestamp", F.lit(None).cast("string"), "m.value"))
+    stats = (scan_columns(spark, tables_dir, "ticker_price_change", ["id", "symbol", "lastPrice", "timestamp"])
+             .filter("symbol IS NOT NULL AND lastPrice IS NOT NULL")
+             .select("symbol", hour, "timestamp", F.col("id").alias("stats_id"), F.col("lastPrice").alias("value")))
+    in_order = Window.partitionBy("symbol", "hour").orderBy("timestamp", F.asc_nulls_first("stats_id"), "value")
+    poll = F.when(F.col("stats_id").isNull(), F.struct(F.col("timestamp").alias("at"), F.col("value").alias("price")))
+    found = (polls.union(last).union(stats)
+             .withColumn("m", F.last(poll, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("copy", F.lag("stats_id").over(in_order).eqNullSafe(F.col("stats_id")))
+             .filter("stats_id IS NOT NULL AND NOT copy")
+             .withColumn("m", F.when(F.col("m.at") >= F.col("timestamp") - F.expr(f"INTERVAL {within_minutes} MINUTES"), F.col("m"))))
+    return found.select("stats_id", "symbol", "timestamp", F.col("value").alias("last_price"), F.col("m.price").alias("poll_price"),
+                        F.col("m.at").alias("poll_timestamp"),
+                        F.try_divide(F.col("value") - F.col("m.price"), F.col("m.price")).alias("rel_diff"))
 
 
 #: Trade ids in a slice, and so the most rows of a symbol that one task orders.
