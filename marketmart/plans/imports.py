@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.plans.ingest import commit_rows, stage_new_rows
+from marketmart.plans.ingest import commit_rows, new_rows
 from marketmart.session import use_utc
 from marketmart.sources.checks import row_errors, text_fields, typed
 from marketmart.sources.schemas import RAW_SCHEMAS
@@ -16,13 +16,15 @@ BAD_LINES = "bad_lines"
 
 
 def checked_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Each line of JSON-lines files with its ``errors`` and its ``row``, typed as the raw table is."""
+    """Each line of JSON-lines files with its ``errors``, and its ``row``, typed as the raw table is, or the ``line`` itself if it has any."""
     schema = RAW_SCHEMAS[table]
     lines = spark.read.text(path).select(F.col("value").alias("line")).select(
         "line", F.json_object_keys("line").alias("keys"), F.from_json("line", text_fields(schema)).alias("values"))
     values = F.col("values")
-    return lines.select("line", row_errors(F.col("keys"), values, schema, REQUIRED).alias("errors"),
-                        F.struct(*[typed(values[f.name], f.dataType).alias(f.name) for f in schema]).alias("row"))
+    good = F.size("errors") == 0
+    return lines.withColumn("errors", row_errors(F.col("keys"), values, schema, REQUIRED)).select(
+        F.when(~good, F.col("line")).alias("line"), "errors",
+        F.when(good, F.struct(*[typed(values[f.name], f.dataType).alias(f.name) for f in schema])).alias("row"))
 
 
 def import_history(spark: SparkSession, exports: dict[str, str], store_root: str, quarantine_root: str) -> DataFrame:
@@ -41,13 +43,14 @@ def import_history(spark: SparkSession, exports: dict[str, str], store_root: str
         quarantine.insert_new(bad.select(F.sha2(F.concat_ws(":", F.lit(table), "line"), 256).alias("line_id"),
                                          F.lit(table).alias("table_name"), "line", "errors").dropDuplicates(["line_id"]), BAD_LINES, "line_id")
         good = lines.filter(F.size("errors") == 0).select("row.*")
-        new_folder, new = stage_new_rows(store, table, good.dropDuplicates(["id"]))
-        counts = spark.createDataFrame([("loaded", loaded := new.count()), ("repeated", good.count() - loaded)], "outcome string, lines long")
-        commit_rows(store, table, new)
+        # The checked lines are staged already, so the new rows go straight to their table.
+        written = Observation()
+        commit_rows(store, table, new_rows(store, table, good.dropDuplicates(["id"])), written)
+        loaded = written.get.get("rows") or 0
+        counts = spark.createDataFrame([("loaded", loaded), ("repeated", good.count() - loaded)], "outcome string, lines long")
         errors = bad.select(F.explode("errors").alias("outcome")).groupBy("outcome").agg(F.count("outcome").alias("lines"))
         rows = counts.filter("lines > 0").unionByName(spark.createDataFrame(errors.collect(), "outcome string, lines long")).select(
             F.lit(table).alias("table_name"), "outcome", "lines")
         out = rows if out is None else out.unionByName(rows)
-        for own in (folder, new_folder):
-            store.remove_own(own)
+        store.remove_own(folder)
     return out

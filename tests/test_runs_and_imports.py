@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketmart.plans import refresh as R
-from marketmart.plans.imports import BAD_LINES, import_history
+from marketmart.plans.imports import BAD_LINES, checked_lines, import_history
 from marketmart.plans.portfolio_run import load_and_refresh
 from marketmart.sources.raw import scan_file, scan_table
 from marketmart.sources.store import TableStore
@@ -37,6 +37,8 @@ def test_import_checks_every_line(spark, scratch):
     for table, lines in (("ticker_prices", LINES), ("ticker_price_change", STATS)):
         spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/{table}.jsonl")
     exports = {t: f"{scratch}/{t}.jsonl" for t in ("ticker_prices", "ticker_price_change")}
+    for r in checked_lines(spark, exports["ticker_prices"], "ticker_prices").collect():  # either the text or the row, never both
+        assert (r["line"] is None) == (r["row"] is not None) == (r["errors"] == [])
 
     def imported():
         return {(r["table_name"], r["outcome"]): r["lines"] for r in import_history(spark, exports, f"{scratch}/raw", f"{scratch}/bad").collect()}
