realized_gains_average_cost: deal out balances and prices once

Symptom: The report shuffled about six times as much as it read, and two single tasks did most of its work.
Evidence: On 0.06 GB it wrote 386 MB of shuffle files and read 577 MB. Both feeds were shuffled by id to drop copies, then again by time, by day and by symbol.
Fix: Both feeds go to (asset, day) in one shuffle and are read in one ordered pass, where copies repeat the total before them and change nothing. Price ids and pairs of other quotes stay behind. The costs of a day are folded once, not twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1845 -> 680 s, shuffle 4.04 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 102 -> 13 s, peak JVM execution memory of a task 344 -> 268 MB; at 6 GB of input CPU 12563 -> 2022 s, shuffle 25.07 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 4.01 GB, longest task 414 -> 34 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 2258 -> 747 s, shuffle 3.86 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.67 GB, longest task 98 -> 22 s, peak JVM execution memory of a task 310 -> 268 MB.

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketmart.functions.columns import date_key, exact_mean, in_calendar, running_product, utc_date
+from marketmart.functions.columns import base_asset, date_key, exact_mean, in_calendar, running_product, utc_date
 from marketmart.plans.refresh import DEFAULT_NOW, RawTables
 from marketmart.plans.wallet import BENCHMARK_SYMBOL, Mart, daily_returns
 
@@ -166,42 +167,57 @@ def cross_quoted_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("quantity") * F.col("pair_price") * F.col("benchmark_price")).alias("cash_value"))
 
 
-def _whole_rows(df: DataFrame) -> DataFrame:
-    """Rows without a null, dated inside the calendar, copies dropped."""
-    return df.dropna().filter(in_calendar(utc_date("timestamp"))).dropDuplicates(["id"])
+def _whole_rows(df: DataFrame, copies: bool = False) -> DataFrame:
+    """Rows without a null, dated inside the calendar.  Copies are dropped, unless they make no difference to the caller (``copies``)."""
+    rows = df.dropna().filter(in_calendar(utc_date("timestamp")))
+    return rows if copies else rows.dropDuplicates(["id"])
 
 
 def _balances(raw: RawTables) -> DataFrame:
-    return _whole_rows(raw.balance_scan).withColumn("total", F.greatest(F.round(F.col("free") + F.col("locked"), 8), F.lit(0.0)))
+    """Each snapshot's total; copies are left in, as they repeat the total before them."""
+    return _whole_rows(raw.balance_scan, copies=True).select(
+        "id", "asset", "timestamp", F.greatest(F.round(F.col("free") + F.col("locked"), 8), F.lit(0.0)).alias("total"))
 
 
-def _priced(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
-    """``snapshots`` (symbol, timestamp) with ``price``: the latest up to then, else the symbol's first; null without any.
+def _priced(snapshots: DataFrame, polls: DataFrame) -> DataFrame:
+    """The snapshots that change an asset's total, with the total ``before`` and the ``price``: the latest up to then, else the asset's first.
 
-    A price is looked up among those of the same day, then in the last price of an earlier
-    day.  Of prices at one time the greatest counts.
+    Both feeds are dealt by (asset, day) once and read in one ordered pass.  What is known
+    at the end of a day, one row, is carried to the next.  Of prices at one time the
+    greatest counts.  Assets without a price are left out.
     """
-    polls = prices.groupBy("symbol", "timestamp").agg(F.max("price").alias("price")).withColumn("day", utc_date("timestamp"))
-    snapshots = snapshots.withColumn("day", utc_date("timestamp"))
-    both = snapshots.withColumn("asks", F.lit(True)).unionByName(polls.withColumn("asks", F.lit(False)), allowMissingColumns=True)
-    up_to = Window.partitionBy("symbol", "day").orderBy("timestamp", "asks").rowsBetween(Window.unboundedPreceding, 0)
-    found = both.withColumn("_same_day", F.last("price", ignorenulls=True).over(up_to)).filter("asks").drop("price", "asks")
-    last = polls.groupBy("symbol", "day").agg(F.max_by("price", "timestamp").alias("_last"), F.min_by("price", "timestamp").alias("_first"))
-    known = snapshots.select("symbol", "day").distinct().join(last, ["symbol", "day"], "full_outer")
-    by_day = Window.partitionBy("symbol").orderBy("day")
-    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = known.select("symbol", "day", F.coalesce(
-        F.last("_last", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first("_first", ignorenulls=True).over(whole)).alias("_carried"))
-    return (found.join(carried, ["symbol", "day"]).withColumn("price", F.coalesce("_same_day", "_carried")).drop("_same_day", "_carried"))
-
-
-def _day_maps(rows: pd.DataFrame) -> pd.DataFrame:
-    """What a day does to an asset's cost: cost -> keep * cost + add."""
-    keep, add = 1.0, 0.0
-    for k, a in rows.sort_values(["timestamp", "id"])[["keep", "add"]].itertuples(index=False):
+    # The filter drops nothing.  A join by day would add it to one of the two uses of these rows, and each would then deal them out anew.
+    both = snapshots.unionByName(polls, allowMissingColumns=True).withColumn("day", utc_date("timestamp")).filter("day IS NOT NULL")
+    # Polls have no id, so they come before a snapshot of the same time.
+    in_day = Window.partitionBy("asset", "day").orderBy("timestamp", "id", "price")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    rows = both.repartition("asset", "day").select(
+        "*", F.last("total", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.last("total", ignorenulls=True).over(so_far).alias("_total"), F.last("price", ignorenulls=True).over(so_far).alias("_price"),
+        F.min(F.when(F.col("price").isNotNull(), F.struct("timestamp", (-F.col("price")).alias("negative")))).over(so_far).alias("_first"),
+        F.lead("timestamp").over(in_day).isNull().alias("_ends_day"))
+    by_day = Window.partitionBy("asset").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    opening = rows.filter("_ends_day").select(
+        "asset", "day", F.coalesce(F.last("_total", ignorenulls=True).over(earlier), F.lit(0.0)).alias("_opening_total"),
+        F.coalesce(F.last("_price", ignorenulls=True).over(earlier),
+                   -F.min("_first").over(Window.partitionBy("asset"))["negative"]).alias("_opening_price"))
+    return (rows.filter("total IS NOT NULL AND (_before IS NULL OR total != _before)").join(opening, ["asset", "day"])
+            .select("id", "asset", "timestamp", "day", "total", F.coalesce("_before", "_opening_total").alias("before"),
+                    F.coalesce("_price", "_opening_price").alias("price"))
+            .filter("total != before AND price IS NOT NULL"))
+
+
+def _day_maps(rows: pa.Table) -> pa.Table:
+    """What a day has done to an asset's cost before each of its moves: cost -> keep_before * cost + add_before."""
+    rows = rows.sort_by([("timestamp", "ascending"), ("id", "ascending")])
+    keep, add, keeps, adds = 1.0, 0.0, [], []
+    for k, a in zip(rows["keep"].to_pylist(), rows["add"].to_pylist()):
+        keeps.append(keep)
+        adds.append(add)
         keep, add = k * keep, k * add + a
-    return rows[["asset", "day"]].head(1).assign(keep=keep, add=add)
+    ends_day = [False] * (len(keeps) - 1) + [True]
+    return rows.append_column("keep_before", [keeps]).append_column("add_before", [adds]).append_column("ends_day", [ends_day])
 
 
 def _opening_costs(days: pd.DataFrame) -> pd.DataFrame:
@@ -213,15 +229,11 @@ def _opening_costs(days: pd.DataFrame) -> pd.DataFrame:
     return days[["asset", "day"]].assign(opening=found)
 
 
-def _sales(rows: pd.DataFrame) -> pd.DataFrame:
-    """The cost of what is sold on a day, sale by sale."""
-    rows = rows.sort_values(["timestamp", "id"])
-    cost, found = rows["opening"].iloc[0], []
-    for keep, add in rows[["keep", "add"]].itertuples(index=False):
-        found.append(cost * (1 - keep))
-        cost = keep * cost + add
-    rows = rows.assign(cost_sold=found)
-    return rows[rows["sold"] > 0][["id", "asset", "timestamp", "sold", "price", "cost_sold"]]
+def _sales(moves: DataFrame, opening: DataFrame) -> DataFrame:
+    """The cost of what is sold, from the cost that the day opens with and what the day has done to it so far."""
+    cost = F.col("keep_before") * F.col("opening") + F.col("add_before")
+    return moves.filter("sold > 0").join(opening, ["asset", "day"]).select(
+        "id", "asset", "timestamp", "sold", "price", (cost * (1 - F.col("keep"))).alias("cost_sold"))
 
 
 def realized_gains_average_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,25 +244,22 @@ def realized_gains_average_cost(spark: SparkSession, tables_dir: str) -> DataFra
     opens with, and the sales of all days are then worked out side by side.
     """
     raw = RawTables.load(spark, tables_dir)
-    rows = _balances(raw).select("id", "asset", "timestamp", "total", utc_date("timestamp").alias("day"))
-    last = rows.groupBy("asset", "day").agg(F.max(F.struct("timestamp", "id", "total")).alias("last"))
-    carry = last.select("asset", "day", F.lag("last.total", 1, 0.0).over(Window.partitionBy("asset").orderBy("day")).alias("opening_total"))
-    in_day = Window.partitionBy("asset", "day").orderBy("timestamp", "id")
-    steps = rows.join(carry, ["asset", "day"]).withColumn("before", F.coalesce(F.lag("total").over(in_day), F.col("opening_total")))
-    changes = steps.filter("total != before").withColumn("symbol", F.concat("asset", F.lit(CASH)))
-    priced = _priced(changes.drop("day", "opening_total"), _whole_rows(raw.price_scan).select("symbol", "timestamp", "price"))
+    polls = _whole_rows(raw.price_scan, copies=True).filter(F.endswith("symbol", F.lit(CASH))).select(
+        base_asset("symbol").alias("asset"), "timestamp", "price")
     change = F.col("total") - F.col("before")
-    moves = priced.filter("price IS NOT NULL").select(
+    steps = _priced(_balances(raw), polls).select(
         "id", "asset", "timestamp", "day", "price", F.greatest(-change, F.lit(0.0)).alias("sold"),
         F.when(change < 0, F.col("total") / F.col("before")).otherwise(1.0).alias("keep"),
-        F.when(change > 0, change * F.col("price")).otherwise(0.0).alias("add")).cache()
-    maps = moves.groupBy("asset", "day").applyInPandas(_day_maps, "asset string, day date, keep double, add double")
-    opening = maps.groupBy("asset").applyInPandas(_opening_costs, "asset string, day date, opening double")
-    sales = moves.join(opening, ["asset", "day"]).groupBy("asset", "day").applyInPandas(
-        _sales, "id string, asset string, timestamp timestamp, sold double, price double, cost_sold double")
+        F.when(change > 0, change * F.col("price")).otherwise(0.0).alias("add"))
+    moves = steps.groupBy("asset", "day").applyInArrow(
+        _day_maps, "id string, asset string, timestamp timestamp, day date, price double, sold double, keep double, add double, "
+                   "keep_before double, add_before double, ends_day boolean").cache()
+    keep, add = F.col("keep") * F.col("keep_before"), F.col("keep") * F.col("add_before") + F.col("add")
+    days = moves.filter("ends_day").select("asset", "day", keep.alias("keep"), add.alias("add"))
+    opening = days.groupBy("asset").applyInPandas(_opening_costs, "asset string, day date, opening double")
     proceeds = F.col("sold") * F.col("price")
-    return sales.select("id", "asset", "timestamp", F.col("sold").alias("quantity_sold"), proceeds.alias("proceeds"), "cost_sold",
-                        (proceeds - F.col("cost_sold")).alias("realized_gain"))
+    return _sales(moves, opening).select("id", "asset", "timestamp", F.col("sold").alias("quantity_sold"), proceeds.alias("proceeds"), "cost_sold",
+                                         (proceeds - F.col("cost_sold")).alias("realized_gain"))
 
 
 def _by_hour(rows: DataFrame, key: str, value: str, hours: DataFrame, end: Column) -> DataFrame:

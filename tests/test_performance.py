@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -221,3 +222,24 @@ def test_made_up_account(spark, scratch):
     # Two bought at 3, the later first price; 1.5 and 0.5 sold at 3, then three of four bought at 10 sold at 10.
     assert {r["id"]: round(r["cost_sold"], 9) for r in sales} == {"b2": 4.5, "b3": 1.5, "b5": 30.0}
     same(P.hourly_net_worth(spark, scratch).collect(), expected_worth(balances, polls), ["hour_start"])
+
+
+def test_gains_deal_out_each_feed_once(spark, scratch):
+    """Nulls, copies, equal times, a symbol without a base and polls of other quotes, all made up; each feed is shuffled once, not step by step."""
+    def at(day, hour=0):
+        return dt.datetime(2024, 1, day, hour)
+    polls = [("p1", "AUSDQ", 2.0, at(3)), ("p2", "AUSDQ", 5.0, at(3)), ("p3", "AUSDQ", 4.0, at(3)), ("p4", "AUSDQ", 7.0, at(4, 9)), ("p5", "AEURQ", 99.0, at(4)),
+             ("p6", "USDQ", 3.0, at(1)), ("p7", "BUSDQ", 6.0, at(8))]
+    balances = [("b1", "A", 4.0, 0.0, at(1)), ("b3", "A", 2.0, 0.0, at(4, 9)), ("b2", "A", 3.0, 0.0, at(4, 9)), ("b4", "A", 8.0, 0.0, at(4, 10)),
+                ("b5", "A", 1.0, 0.0, at(4, 11)), ("b6", "", 2.0, 0.0, at(2)), ("b7", "", 1.0, 0.0, at(2, 1)), ("b8", "B", -1.0, 0.0, at(2)), ("b9", "C", 2.0, 0.0, at(2))]
+    odd = {"ticker_prices": [("q1", None, 1.0, at(1)), ("q2", "AUSDQ", None, at(4, 9)), ("q3", "AUSDQ", 50.0, dt.datetime(2013, 1, 1))],
+           "account_snapshot": [("c1", None, 1.0, 1.0, at(4)), ("c2", "A", None, 1.0, at(4)), ("c3", "A", 9.0, None, at(4, 10)), ("c4", "A", 9.0, 0.0, dt.datetime(2013, 1, 1))]}
+    for name, rows in (("ticker_prices", polls), ("account_snapshot", balances)):
+        spark.createDataFrame(rows + rows + odd[name], RAW_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("ticker_price_change", "name_mapping"):
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    report = P.realized_gains_average_cost(spark, scratch)
+    same(report.collect(), expected_gains(balances, polls), ["id"])
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" not in plan
+    assert re.search("ReusedExchange .*REPARTITION_BY_COL", plan)
