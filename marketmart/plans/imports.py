@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmart.plans.ingest import commit_rows, new_rows
 from marketmart.session import use_utc
-from marketmart.sources.checks import row_errors, text_fields, typed
+from marketmart.sources.checks import row_errors, text_fields, typed_row
 from marketmart.sources.schemas import RAW_SCHEMAS
 from marketmart.sources.store import TableStore
 
@@ -20,11 +20,10 @@ def checked_lines(spark: SparkSession, path: str, table: str) -> DataFrame:
     schema = RAW_SCHEMAS[table]
     lines = spark.read.text(path).select(F.col("value").alias("line")).select(
         "line", F.json_object_keys("line").alias("keys"), F.from_json("line", text_fields(schema)).alias("values"))
-    values = F.col("values")
-    good = F.size("errors") == 0
-    return lines.withColumn("errors", row_errors(F.col("keys"), values, schema, REQUIRED)).select(
-        F.when(~good, F.col("line")).alias("line"), "errors",
-        F.when(good, F.struct(*[typed(values[f.name], f.dataType).alias(f.name) for f in schema])).alias("row"))
+    values, row, good = F.col("values"), F.col("row"), F.size("errors") == 0
+    rows = lines.withColumn("row", typed_row(values, schema))
+    return rows.withColumn("errors", row_errors(F.col("keys"), values, row, schema, REQUIRED)).select(
+        F.when(~good, F.col("line")).alias("line"), "errors", F.when(good, row).alias("row"))
 
 
 def import_history(spark: SparkSession, exports: dict[str, str], store_root: str, quarantine_root: str) -> DataFrame:
@@ -36,21 +35,22 @@ def import_history(spark: SparkSession, exports: dict[str, str], store_root: str
     and does not keep others from loading.
     """
     use_utc(spark)
-    store, quarantine, out = TableStore(spark, store_root), TableStore(spark, quarantine_root), None
+    store, quarantine, found = TableStore(spark, store_root), TableStore(spark, quarantine_root), []
     for table, path in exports.items():
-        folder, lines = store.staged(checked_lines(spark, path, table), f"import-{table}")
-        bad = lines.filter(F.size("errors") > 0)
+        read, written = Observation(), Observation()
+        checked = checked_lines(spark, path, table).observe(read, F.count_if(F.size("errors") == 0).alias("good"))
+        folder, lines = store.staged(checked, f"import-{table}")
+        # Kept, as both the quarantine and the report use them.
+        bad = lines.filter(F.size("errors") > 0).select("line", "errors").persist()
         quarantine.insert_new(bad.select(F.sha2(F.concat_ws(":", F.lit(table), "line"), 256).alias("line_id"),
                                          F.lit(table).alias("table_name"), "line", "errors").dropDuplicates(["line_id"]), BAD_LINES, "line_id")
+        errors = bad.select(F.explode("errors").alias("outcome")).groupBy("outcome").agg(F.count("outcome").alias("lines")).collect()
+        bad.unpersist()
         good = lines.filter(F.size("errors") == 0).select("row.*")
         # The checked lines are staged already, so the new rows go straight to their table.
-        written = Observation()
         commit_rows(store, table, new_rows(store, table, good.dropDuplicates(["id"])), written)
         loaded = written.get.get("rows") or 0
-        counts = spark.createDataFrame([("loaded", loaded), ("repeated", good.count() - loaded)], "outcome string, lines long")
-        errors = bad.select(F.explode("errors").alias("outcome")).groupBy("outcome").agg(F.count("outcome").alias("lines"))
-        rows = counts.filter("lines > 0").unionByName(spark.createDataFrame(errors.collect(), "outcome string, lines long")).select(
-            F.lit(table).alias("table_name"), "outcome", "lines")
-        out = rows if out is None else out.unionByName(rows)
+        counts = [("loaded", loaded), ("repeated", (read.get.get("good") or 0) - loaded)]
+        found += [(table, outcome, n) for outcome, n in [*counts, *errors] if n]
         store.remove_own(folder)
-    return out
+    return spark.createDataFrame(found, "table_name string, outcome string, lines long")

@@ -31,13 +31,19 @@ def text_fields(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` string" for f in schema)
 
 
-def row_errors(keys: Column, values: Column, schema: StructType, required: list[str]) -> Column:
+def typed_row(values: Column, schema: StructType) -> Column:
+    """The struct of typed values that a struct of ``text_fields(schema)`` stands for."""
+    return F.struct(*[typed(values[f.name], f.dataType).alias(f.name) for f in schema])
+
+
+def row_errors(keys: Column, values: Column, row: Column, schema: StructType, required: list[str]) -> Column:
     """What is wrong with a row: 'missing NAME', 'bad value NAME' and 'unknown field NAME', each once.
 
-    ``keys`` are the names that the row gives, ``values`` a struct of ``text_fields(schema)``.
+    ``keys`` are the names that the row gives, ``values`` a struct of ``text_fields(schema)``, and
+    ``row`` its ``typed_row``; given as a column, it is worked out once for the errors and the rows.
     Fields that are not ``required`` may be missing or null.  A row without keys is 'not an object'.
     """
     missing = [F.when(values[n].isNull(), F.lit(f"missing {n}")) for n in required]
-    bad = [F.when(values[f.name].isNotNull() & typed(values[f.name], f.dataType).isNull(), F.lit(f"bad value {f.name}")) for f in schema]
+    bad = [F.when(values[f.name].isNotNull() & row[f.name].isNull(), F.lit(f"bad value {f.name}")) for f in schema]
     unknown = F.transform(F.array_except(keys, F.array(*map(F.lit, schema.fieldNames()))), lambda k: F.concat(F.lit("unknown field "), k))
     return F.when(keys.isNull(), F.array(F.lit("not an object"))).otherwise(F.concat(F.array_compact(F.array(*missing, *bad)), unknown))

@@ -33,6 +33,28 @@ LINES = ['{"id":"a","symbol":"XUSDQ","price":"1.5","timestamp":"2024-01-01 00:00
 STATS = ['{"id":"s","count":"12","openTime":1.5,"timestamp":"2024-01-01 00:00:00"}', '{"id":"t","count":"12.0","volume":1e3,"timestamp":"2024-01-01 00:00:00"}']
 
 
+def test_an_imported_number_is_converted_once(spark, scratch):
+    """Its value serves both the check and the row."""
+    spark.createDataFrame([(LINES[0],)], "value string").write.text(f"{scratch}/prices.jsonl")
+    plan = checked_lines(spark, f"{scratch}/prices.jsonl", "ticker_prices")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("RLIKE") == plan.count("from_json(") == 1
+
+
+def test_staged_lines_are_read_twice(spark, scratch, monkeypatch):
+    """Once for the bad lines and once for the good ones, however many reports use them."""
+    spark.createDataFrame([(x,) for x in LINES], "value string").coalesce(1).write.text(f"{scratch}/prices.jsonl")
+    read, staged = spark.sparkContext.accumulator(0), TableStore.staged
+
+    def counted(store, df, name):
+        folder, lines = staged(store, df, name)
+        seen = F.udf(lambda errors: read.add(1) or errors, "array<string>").asNondeterministic()
+        return folder, lines.withColumn("errors", seen("errors"))
+
+    monkeypatch.setattr(TableStore, "staged", counted)
+    import_history(spark, {"ticker_prices": f"{scratch}/prices.jsonl"}, f"{scratch}/raw", f"{scratch}/bad")
+    assert read.value == 2 * len(LINES)
+
+
 def test_import_checks_every_line(spark, scratch):
     for table, lines in (("ticker_prices", LINES), ("ticker_price_change", STATS)):
         spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/{table}.jsonl")
