@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from marketmart.plans import refresh as R
+from marketmart.plans.ingest import commit_rows, new_rows
 from marketmart.plans.market import price_feed_gaps, top_volume_daily
 from marketmart.sources.responses import BALANCE_ENDPOINT, PRICE_ENDPOINT, check_responses
 from marketmart.sources.schemas import RAW_SCHEMAS
@@ -51,6 +53,20 @@ def test_missed_nights_are_made_up_for(spark, sf0001, scratch):
     assert_same_rows(got, R.full_refresh(raw, full))
 
 
+def test_a_refresh_leaves_out_earlier_folders(spark, scratch):
+    """Stored rows since a day: all from its midnight on, copies too, none without a time, and only from folders that can hold them."""
+    times = [None, dt.datetime(2024, 1, 1, 23), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2, 5), dt.datetime(2024, 1, 2, 5), dt.datetime(2024, 1, 3)]
+    rows = spark.createDataFrame([(str(t), None, 1.0, t) for t in times], RAW_SCHEMAS["ticker_prices"])
+    store = TableStore(spark, scratch)
+    commit_rows(store, "ticker_prices", new_rows(store, "ticker_prices", rows))
+    raw = R.RawTables.from_store(spark, store, spark.createDataFrame([], RAW_SCHEMAS["name_mapping"]))
+    assert_same_rows(raw.price_scan, rows)
+    recent = raw.since(dt.date(2024, 1, 1)).since(dt.date(2024, 1, 2)).where(lambda ts: ts < F.lit("2024-01-03").cast("timestamp")).price_scan
+    assert_same_rows(recent, rows.filter("date(timestamp) = '2024-01-02'"))
+    assert re.search(r"PartitionFilters: \[[^]]*ingest_date#\d+ >= 2024-01-02", recent._jdf.queryExecution().executedPlan().toString())
+    assert raw.since(dt.date(2024, 1, 2)).balance_scan.isEmpty()
+
+
 def _prices(spark, rows):
     return spark.createDataFrame([(i, "VEXUSDQ", p, dt.datetime(2024, 1, d, h)) for i, p, d, h in rows], RAW_SCHEMAS["ticker_prices"])
 
